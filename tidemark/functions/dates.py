@@ -41,3 +41,22 @@ def ts_literal(value: str) -> Column:
 
 def date_literal(value: str) -> Column:
     return F.lit(_dt.date.fromisoformat(value))
+
+
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def wall_clock_as_instant(ts: Column | str) -> Column:
+    """A zone-free timestamp as the TIMESTAMP instant with the same UTC wall clock.
+
+    Watermarks need TIMESTAMP event times; converting this way (instead of a cast, which applies
+    the session time zone) keeps windows aligned to the wall clock on every cluster.
+    """
+    micros = micros_between(F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), F.col(ts) if isinstance(ts, str) else ts)
+    return F.timestamp_micros(micros)
+
+
+def instant_utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a TIMESTAMP instant, independent of the session time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(MICROS_PER_DAY)).cast("int"))
