@@ -5,6 +5,10 @@ rows are range-partitioned on the sort key instead; each range is numbered and s
 the per-range counts and sums (one row per range, so bounded by the partition count) are turned into
 offsets that are added back. Ranges are contiguous in sort order, so this is exact. The sort key must
 be a total order (end it with a unique column) for positions to be deterministic.
+
+The locally numbered ranges are written once to the session's checkpoint folder: the offsets and
+the final rows both read that copy, so the input is range-partitioned exactly once and chained calls
+(several ranks of the same rows) do not re-plan each other's inputs.
 """
 
 from __future__ import annotations
@@ -14,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark import settings
+
 
 def with_global_position(
     df: DataFrame,
@@ -37,9 +43,11 @@ def with_global_position(
     local = ranged.withColumn("_local_pos", F.row_number().over(local_window))
     for out, src in running_sums.items():
         local = local.withColumn(f"_local_{out}", F.sum(src).over(cumulative))
+    settings.checkpoint_root(spark)
+    local = local.checkpoint()
 
     # One row per range: counts and sums, turned into offsets of all earlier ranges.
-    totals = ranged.groupBy("_range").agg(
+    totals = local.groupBy("_range").agg(
         F.count(F.lit(1)).alias("_cnt"), *[F.sum(src).alias(f"_tot_{out}") for out, src in running_sums.items()]
     )
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
