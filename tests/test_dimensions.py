@@ -178,3 +178,22 @@ def test_orders_outside_assignment(spark, tables_dir):
         assert (o.salesorderkey in got) == outside
         if outside:
             assert got[o.salesorderkey].assigned_territories == len({t for e, t in assignments if e == o.employeekey})
+
+
+def test_sales_by_territory_group_matches_brute_force(spark, tables_dir):
+    records = _records(spark, tables_dir)
+    places = {}
+    for key, _, country, group in _clean(records, "territory")[0]:
+        best = places.get(key)
+        places[key] = min(best, (group, country)) if best else (group, country)
+    want = {}
+    for r in orders.clean_sales_lines(spark, tables_dir).collect():
+        group, country = places.get(r.salesterritorykey, (None, None))
+        cell = want.setdefault((group, country, r.order_date.year), [0.0, set()])
+        cell[0] += r.net_amount
+        cell[1].add(r.salesorderkey)
+    got = {(r.group, r.country, r.year): (r.revenue, r.orders)
+           for r in dimensions.sales_by_territory_group(spark, tables_dir).collect()}
+    assert got.keys() == want.keys()
+    for k, (rev, orders_) in want.items():
+        assert abs(got[k][0] - rev) <= 1e-6 * max(1.0, abs(rev)) and got[k][1] == len(orders_)

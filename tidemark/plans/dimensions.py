@@ -173,14 +173,23 @@ def orders_outside_assignment(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def sales_by_territory_group(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Yearly net sales and orders per territory group and country."""
+    """Yearly net sales and orders per territory group and country.
+
+    Lines are summed per (territory, year) before the territory list is joined: a territory holds a
+    large share of all lines, so joining lines directly would make each territory one hot join key.
+    Every order has exactly one territory, so distinct orders per territory add up exactly per group.
+    """
     lines = clean_sales_lines(spark, tables_dir)
+    per_territory = lines.groupBy("salesterritorykey", F.year("order_date").alias("year")).agg(
+        F.sum("net_amount").alias("revenue"),
+        F.count_distinct("salesorderkey").alias("orders"),
+    )
     places = _clean(spark, tables_dir, TERRITORY).groupBy("salesterritorykey").agg(
         F.min(F.struct("group", "country")).alias("_g"))
     places = places.select(F.col("salesterritorykey").cast("bigint").alias("salesterritorykey"),
                            F.col("_g.group").alias("group"), F.col("_g.country").alias("country"))
-    joined = lines.join(places, "salesterritorykey", "left")
-    return joined.groupBy("group", "country", F.year("order_date").alias("year")).agg(
-        F.sum("net_amount").alias("revenue"),
-        F.count_distinct("salesorderkey").alias("orders"),
+    joined = per_territory.join(places, "salesterritorykey", "left")
+    return joined.groupBy("group", "country", "year").agg(
+        F.sum("revenue").alias("revenue"),
+        F.sum("orders").cast("bigint").alias("orders"),
     )
