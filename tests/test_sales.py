@@ -27,8 +27,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql,keys,rel", CASES, ids=[c[0].__name__ for c in CASES])
-def test_report_matches_sql(spark, tables_dir, job, sql, keys, rel):
-    assert_same_rows(job(spark, tables_dir), duckdb_frame(tables_dir, sql), keys, rel)
+@pytest.mark.parametrize("scale", ["tables_dir", "odd_tables_dir"])
+def test_report_matches_sql(spark, request, scale, job, sql, keys, rel):
+    folder = request.getfixturevalue(scale)
+    assert_same_rows(job(spark, folder), duckdb_frame(folder, sql), keys, rel)
 
 
 def test_approx_distinct_within_five_percent(spark, tables_dir):
