@@ -32,6 +32,8 @@ from tidemark.sources.tables import Tables
 log = logging.getLogger(__name__)
 
 PUBLISH_THREADS = 8
+# A dataset larger than this is spread over several write tasks (and output files).
+ROWS_PER_WRITE_TASK = 1_000_000
 
 
 def landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,15 +194,21 @@ def _winners(files: list) -> list:
     return list(chosen.values())
 
 
-def csv_dataset_frame(records: DataFrame, file_name: str, names: list[str]) -> DataFrame:
+def _spread(rows: DataFrame, count: int) -> DataFrame:
+    """Split one file's records over write tasks; a file is parsed in one task but need not be written in one."""
+    tasks = -(-count // ROWS_PER_WRITE_TASK)
+    return rows.repartition(tasks) if tasks > 1 else rows
+
+
+def csv_dataset_frame(records: DataFrame, file_name: str, names: list[str], count: int = 0) -> DataFrame:
     """The wide frame of one CSV dataset: one string column per header name, tokens as nulls."""
-    rows = records.where(F.col("file_name") == file_name)
+    rows = _spread(records.where(F.col("file_name") == file_name), count)
     return rows.select(*[null_tokens_to_null(F.try_element_at(F.col("fields"), F.lit(i + 1))).alias(n)
                          for i, n in enumerate(names)])
 
 
-def json_dataset_frame(records: DataFrame, file_name: str, names: list[str]) -> DataFrame:
-    rows = records.where(F.col("file_name") == file_name)
+def json_dataset_frame(records: DataFrame, file_name: str, names: list[str], count: int = 0) -> DataFrame:
+    rows = _spread(records.where(F.col("file_name") == file_name), count)
     wide = rows.select(*[F.try_element_at(F.col("values"), F.lit(i + 1)).alias(n) for i, n in enumerate(names)])
     return nan_to_null(wide)
 
@@ -209,7 +217,7 @@ def publish_csv_datasets(spark: SparkSession, landing: DataFrame, out_root: str,
                          jdbc_url: str | None = None) -> list[PublishResult]:
     """Replace ``staging_<dataset>`` and export ``cleaned/<clean_file_name>`` for loaded CSV files."""
     parsed = parsed_csv(landing)
-    records = csv_data_records(parsed).repartition("file_name").persist(StorageLevel.MEMORY_AND_DISK)
+    records = csv_data_records(parsed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         status = file_status_of(landing).where(F.col("error").isNull())
         meta = (with_naming(discovered_files(landing)).where(F.col("format") == CSV)
@@ -221,7 +229,7 @@ def publish_csv_datasets(spark: SparkSession, landing: DataFrame, out_root: str,
 
         def publish(f) -> PublishResult:
             names = list(f["names"])
-            frame = csv_dataset_frame(records, f["file_name"], names)
+            frame = csv_dataset_frame(records, f["file_name"], names, int(f["rows"]))
             result = PublishResult(f["file_name"], f["dataset"], f["target"], int(f["rows"]), names)
             try:
                 replace_table(frame, f["target"], jdbc_url)
@@ -252,7 +260,7 @@ def publish_json_datasets(spark: SparkSession, landing: DataFrame, out_root: str
 
         def publish(f) -> PublishResult:
             names = list(f["names"])
-            frame = json_dataset_frame(records, f["file_name"], names)
+            frame = json_dataset_frame(records, f["file_name"], names, int(f["rows"]))
             result = PublishResult(f["file_name"], f["dataset"], f["target"], int(f["rows"]), names)
             try:
                 replace_collection(frame, f"{out_root}/collections/{f['target']}", collection_format)

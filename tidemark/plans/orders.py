@@ -4,9 +4,10 @@ These three models feed almost every report, so they are built to be cheap to sh
 
 * ``current_orders`` keeps the newest delivered version of each order (hash aggregate with
   map-side combine, see :mod:`tidemark.operators.latest`).
-* ``clean_sales_lines`` deduplicates lines after hash-partitioning them on ``salesorderkey``; the
-  dedup and the join to ``current_orders`` then reuse that one partitioning, so each side is
-  shuffled once.
+* ``clean_sales_lines`` deduplicates lines with a map-side-combined aggregate on
+  ``(salesorderkey, line_number)`` -- so even an order holding a huge share of all lines is spread
+  over tasks -- then joins the current orders; adaptive execution broadcasts the orders side when
+  it is small and splits a skewed join partition when one order is hot.
 * ``customer_current_state`` keeps the newest version of each customer and tidies it.
 """
 
@@ -77,8 +78,6 @@ def clean_sales_lines_of(lines: DataFrame, current: DataFrame) -> DataFrame:
         lines.select("salesorderkey", "line_number", "productkey", "order_qty", "unit_price",
                      "unit_price_discount")
         .where(F.col("order_qty").isNotNull())
-        # One shuffle on the join key serves both the dedup and the join below.
-        .repartition("salesorderkey")
         .dropDuplicates(["salesorderkey", "line_number"])
     )
     live_orders = (
