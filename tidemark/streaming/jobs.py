@@ -114,13 +114,15 @@ def streaming_hourly_product_units(spark: SparkSession, tables_dir: str) -> Data
 
 
 def late_order_counts(spark: SparkSession, source: str, target: str, checkpoint: str,
-                      lateness: str = "2 days", max_files_per_trigger: int | None = None) -> DataFrame:
+                      lateness: str = "2 days", max_files_per_trigger: int | None = None,
+                      options: dict[str, str] | None = None) -> DataFrame:
     """Orders per order day, dropping orders that arrive after the watermark has passed their day.
 
     Each order counts once (its first arrival within the watermark). Days are appended to the target
     once the watermark closes them, so the result holds the finalised days.
     """
-    stream = file_stream(spark, source, _schema(spark, source), max_files_per_trigger=max_files_per_trigger)
+    schema = spark.read.options(**(options or {})).parquet(source).schema
+    stream = file_stream(spark, source, schema, max_files_per_trigger=max_files_per_trigger, options=options)
     orders = (stream.select("salesorderkey", wall_clock_as_instant("order_date").alias("event_time"))
               .withWatermark("event_time", lateness)
               .dropDuplicatesWithinWatermark(["salesorderkey"]))
