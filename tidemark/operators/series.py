@@ -73,11 +73,7 @@ def trend_seasonal_forecast(
     """
     by = list(by)
     if not by:
-        # A single series: give it a constant group key so every step stays an equi-join.
-        one = series.withColumn("_series", F.lit(0))
-        out = trend_seasonal_forecast(one, value_col, cutoff, horizon_last, ["_series"], month_col,
-                                      origin, forecast_col)
-        return out.drop("_series")
+        return _single_series_forecast(series, value_col, cutoff, horizon_last, month_col, origin, forecast_col)
     cutoff_d = _dt.date.fromisoformat(cutoff)
     last_d = _dt.date.fromisoformat(horizon_last)
     t = month_index(month_col, *origin).cast("double")
@@ -116,3 +112,37 @@ def trend_seasonal_forecast(
         (F.col("_icpt") + F.col("_slope") * F.col("_t") + F.coalesce(F.col("_season"), F.lit(0.0)))
         .alias(forecast_col),
     )
+
+
+def _single_series_forecast(series: DataFrame, value_col: str, cutoff: str, horizon_last: str,
+                            month_col: str, origin: tuple[int, int], forecast_col: str) -> DataFrame:
+    """One series: the fit is three numbers, so it is computed once and applied as literals."""
+    spark = series.sparkSession
+    cutoff_d = _dt.date.fromisoformat(cutoff)
+    last_d = _dt.date.fromisoformat(horizon_last)
+    t = month_index(month_col, *origin).cast("double")
+    train = series.where(F.col(month_col) < F.lit(cutoff_d)).withColumn("_t", t)
+    fit = train.agg(
+        F.regr_slope(F.col(value_col), F.col("_t")).alias("slope"),
+        F.regr_intercept(F.col(value_col), F.col("_t")).alias("icpt"),
+        F.avg(value_col).alias("mean"),
+    ).first()
+    first = series.agg(F.min(month_col)).first()[0]
+    schema = f"{month_col} DATE, {value_col} DOUBLE, {forecast_col} DOUBLE"
+    if fit["mean"] is None or first is None:
+        return spark.createDataFrame([], schema)
+    slope = fit["slope"] if fit["slope"] is not None else 0.0
+    icpt = fit["icpt"] if fit["slope"] is not None else fit["mean"]
+    trend = F.lit(icpt) + F.lit(slope) * F.col("_t")
+    seasonal = train.groupBy(F.month(month_col).alias("_moy")).agg(
+        F.avg(F.col(value_col) - trend).alias("_season"))
+    spine = spark.range(1).select(
+        F.explode(F.sequence(F.lit(first), F.lit(last_d), F.expr("INTERVAL 1 MONTH"))).alias(month_col)
+    ).withColumn("_t", t).withColumn("_moy", F.month(month_col))
+    actual = series.select(month_col, F.col(value_col).cast("double").alias("_actual"))
+    out = spine.join(seasonal, "_moy", "left").join(actual, month_col, "left")
+    return out.select(
+        month_col,
+        F.col("_actual").alias(value_col),
+        (trend + F.coalesce(F.col("_season"), F.lit(0.0))).alias(forecast_col),
+    )
