@@ -85,3 +85,11 @@ def test_features_ignore_orders_after_end(spark):
 
     assert feats(base) == feats(late)
     assert feats(base)[0]["recency_days"] == 31 and feats(base)[0]["churned"] is False
+
+
+def test_components_long_chain_converges(spark):
+    # made-up chain of 64 accounts, each sharing an address with the next one
+    edges = [(i, f"m{i}") for i in range(64)] + [(i + 1, f"m{i}") for i in range(63)] + [(500, "solo")]
+    got = {r.node: r.component for r in connected_components(
+        spark.createDataFrame(edges, "node long, link string"), "node", "link").collect()}
+    assert got == {**{i: 0 for i in range(64)}, 500: 500}
