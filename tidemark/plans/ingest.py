@@ -427,7 +427,7 @@ def csv_export_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# The same jobs stated in SQL (DuckDB dialect), compared with the Spark jobs by the tests
 # ---------------------------------------------------------------------------------------------
 
 FILE_DISCOVERY_SQL = """

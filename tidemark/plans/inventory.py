@@ -191,7 +191,7 @@ def stock_value_by_warehouse_monthly(spark: SparkSession, tables_dir: str) -> Da
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# The same jobs stated in SQL (DuckDB dialect), compared with the Spark jobs by the tests
 # ---------------------------------------------------------------------------------------------
 
 LATEST_STOCK_POSITION_SQL = """

@@ -125,7 +125,7 @@ def clean_sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB), used by the tests as an independent statement of each model
+# The same models stated in SQL (DuckDB dialect): an independent statement the tests compare with
 # ---------------------------------------------------------------------------------------------
 
 CURRENT_ORDERS_SQL = """
