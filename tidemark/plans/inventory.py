@@ -97,7 +97,7 @@ def stockout_risk_report(spark: SparkSession, tables_dir: str, level: str = "Hig
     write_csv(stockout_risk(spark, tables_dir), path)
     raw = spark.read.options(header="true", quote='"', escape='"', multiLine="true",
                              ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
-                             nullValue=None, emptyValue="", inferSchema="false").csv(path)
+                             emptyValue="", inferSchema="false").csv(path)
     named = raw.toDF(*normalize_header_names(raw.columns))
     typed = named.select(
         F.col("product_id").cast("bigint").alias("product_id"),
