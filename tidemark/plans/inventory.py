@@ -93,8 +93,13 @@ def stockout_risk_report(spark: SparkSession, tables_dir: str, level: str = "Hig
     The rows returned are read back from the published file: its header is normalised and the
     standard missing-value tokens become nulls, then ``risk`` is matched exactly (case-sensitive).
     """
+    return publish_stockout_report(spark, stockout_risk(spark, tables_dir), level)
+
+
+def publish_stockout_report(spark: SparkSession, risk: DataFrame, level: str = "High") -> DataFrame:
+    """Write ``stockout_predictions.csv`` and return its rows at ``level`` as read back."""
     path = settings.output_path(spark, "stockout_predictions.csv")
-    write_csv(stockout_risk(spark, tables_dir), path)
+    write_csv(risk, path)
     raw = spark.read.options(header="true", quote='"', escape='"', multiLine="true",
                              ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
                              emptyValue="", inferSchema="false").csv(path)

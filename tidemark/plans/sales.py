@@ -62,7 +62,11 @@ def sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     The series is written to ``<output>/monthly_forecast.csv`` (header ``Month,Actual,Forecast``)
     and the published file is what the job returns.
     """
-    series = sales_forecast_of(monthly_sales(spark, tables_dir))
+    return publish_sales_forecast(spark, sales_forecast_of(monthly_sales(spark, tables_dir)))
+
+
+def publish_sales_forecast(spark: SparkSession, series: DataFrame) -> DataFrame:
+    """Write the monthly series (a few dozen rows) as one CSV file and return it as read back."""
     path = settings.output_path(spark, "monthly_forecast.csv")
     write_csv(series.coalesce(1).orderBy("Month"), path)
     return read_csv(spark, path, FORECAST_SCHEMA)
