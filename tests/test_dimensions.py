@@ -197,3 +197,22 @@ def test_sales_by_territory_group_matches_brute_force(spark, tables_dir):
     assert got.keys() == want.keys()
     for k, (rev, orders_) in want.items():
         assert abs(got[k][0] - rev) <= 1e-6 * max(1.0, abs(rev)) and got[k][1] == len(orders_)
+
+
+def test_salesperson_territory_compliance_matches_brute_force(spark, tables_dir):
+    assignments, _ = _clean(_records(spark, tables_dir), "assignment")
+    want = {}
+    for r in orders.clean_sales_lines(spark, tables_dir).collect():
+        if r.employeekey is None or r.salesterritorykey is None:
+            continue
+        key = (r.employeekey, r.order_date.date().replace(day=1))
+        cell = want.setdefault(key, [0.0, 0.0])
+        cell[0 if (r.employeekey, r.salesterritorykey) in assignments else 1] += r.net_amount
+    got = {(r.employeekey, r.Month): (r.revenue_inside, r.revenue_outside, r.outside_share)
+           for r in dimensions.salesperson_territory_compliance(spark, tables_dir).collect()}
+    assert got.keys() == want.keys()
+    for k, (i, o) in want.items():
+        gi, go, share = got[k]
+        assert abs(gi - i) <= 1e-6 * max(1, abs(i)) and abs(go - o) <= 1e-6 * max(1, abs(o))
+        if i + o != 0:
+            assert abs(share - o / (i + o)) <= 1e-9

@@ -193,3 +193,28 @@ def sales_by_territory_group(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("revenue").alias("revenue"),
         F.sum("orders").cast("bigint").alias("orders"),
     )
+
+
+def salesperson_territory_compliance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue each salesperson books inside and outside their assigned territories.
+
+    Lines are summed per (salesperson, territory, month) first, so the join with the assignment list
+    sees one row per combination rather than every line. A salesperson with no assignments books
+    everything outside.
+    """
+    lines = clean_sales_lines(spark, tables_dir).where(
+        F.col("employeekey").isNotNull() & F.col("salesterritorykey").isNotNull())
+    per = lines.groupBy("employeekey", "salesterritorykey", F.trunc(F.to_date("order_date"), "month").alias("Month")
+                        ).agg(F.sum("net_amount").alias("revenue"))
+    assigned = _clean(spark, tables_dir, ASSIGNMENT).select(
+        F.col("employeekey").cast("bigint").alias("employeekey"),
+        F.col("salesterritorykey").cast("bigint").alias("salesterritorykey"),
+        F.lit(True).alias("_assigned")).distinct()
+    flagged = per.join(assigned, ["employeekey", "salesterritorykey"], "left")
+    inside = F.col("_assigned").isNotNull()
+    out = flagged.groupBy("employeekey", "Month").agg(
+        F.coalesce(F.sum(F.when(inside, F.col("revenue"))), F.lit(0.0)).alias("revenue_inside"),
+        F.coalesce(F.sum(F.when(~inside, F.col("revenue"))), F.lit(0.0)).alias("revenue_outside"),
+    )
+    total = F.col("revenue_inside") + F.col("revenue_outside")
+    return out.withColumn("outside_share", F.when(total != 0, F.col("revenue_outside") / total))
