@@ -20,8 +20,8 @@ from tidemark.functions.nulls import null_tokens_to_null
 from tidemark.plans.orders import CUSTOMER_COLUMNS, ORDER_COLUMNS, tidy_customers
 from tidemark.sources.delimited import HEADER_RECORD, parse_csv_files
 from tidemark.sources.tables import table_path
-from tidemark.streaming.sources import file_stream
-from tidemark.streaming.upsert import VersionedTable, read_current, upsert_stream
+from tidemark.streaming.sources import exists, file_stream
+from tidemark.streaming.upsert import VersionedTable, upsert_stream
 
 RESELLER_FILES = r"^Reseller_Sales_dirty_[^/]*\.csv$"
 RESELLER_FIELDS = [
@@ -31,11 +31,29 @@ RESELLER_FIELDS = [
 
 
 def _state(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
-    """Target and checkpoint folders of one job over one source."""
-    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    """Target and checkpoint folders of one job over one source and one output root.
+
+    The checkpoint is keyed by the output root as well, so pointing a session at a new output
+    folder starts a new stream instead of resuming one whose target is elsewhere.
+    """
+    key = f"{source.rstrip('/')}|{settings.output_root(spark)}"
+    tag = hashlib.sha1(key.encode()).hexdigest()[:12]
     return settings.output_path(spark, "streams", job, tag), settings.checkpoint_path(spark, "streams", job, tag)
 
 
+def _current_or_empty(spark: SparkSession, target: str, schema: StructType | str) -> DataFrame:
+    """The target's current version, or an empty frame of ``schema`` before the first batch."""
+    current = VersionedTable(spark, target).read()
+    return current if current is not None else spark.createDataFrame([], schema)
+
+
+def _files_or_empty(spark: SparkSession, target: str, schema: str) -> DataFrame:
+    """Rows of a Parquet folder written by a stream, or an empty frame before it holds any."""
+    if not exists(spark, target):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(target)
+
+
 def _schema(spark: SparkSession, path: str) -> StructType:
     return spark.read.parquet(path).schema
 
@@ -47,19 +65,21 @@ def _schema(spark: SparkSession, path: str) -> StructType:
 def order_upsert(spark: SparkSession, source: str, target: str, checkpoint: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Merge the order feed at ``source`` into ``target``, newest ``loaded_at`` winning per order."""
-    stream = file_stream(spark, source, _schema(spark, source), max_files_per_trigger=max_files_per_trigger)
+    schema = _schema(spark, source)
+    stream = file_stream(spark, source, schema, max_files_per_trigger=max_files_per_trigger)
     upsert_stream(stream.select(*ORDER_COLUMNS), target, checkpoint, ["salesorderkey"], "loaded_at").awaitTermination()
-    return read_current(spark, target)
+    return _current_or_empty(spark, target, StructType([schema[c] for c in ORDER_COLUMNS]))
 
 
 def customer_upsert(spark: SparkSession, source: str, target: str, checkpoint: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Merge the customer change feed into ``target``, newest ``updated_at`` winning, rows tidied."""
-    stream = file_stream(spark, source, _schema(spark, source), max_files_per_trigger=max_files_per_trigger)
+    schema = _schema(spark, source)
+    stream = file_stream(spark, source, schema, max_files_per_trigger=max_files_per_trigger)
     query = upsert_stream(stream.select(*CUSTOMER_COLUMNS), target, checkpoint, ["customerkey"], "updated_at",
                           prepare=tidy_customers)
     query.awaitTermination()
-    return read_current(spark, target)
+    return _current_or_empty(spark, target, StructType([schema[c] for c in CUSTOMER_COLUMNS]))
 
 
 def streaming_order_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,7 +123,7 @@ def hourly_product_units(spark: SparkSession, source: str, target: str, checkpoi
              .foreachBatch(lambda batch, batch_id: table.write(batch, batch_id))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return table.read()
+    return _current_or_empty(spark, target, "window_start TIMESTAMP_NTZ, productkey BIGINT, lines BIGINT, units BIGINT")
 
 
 def streaming_hourly_product_units(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,7 +151,7 @@ def late_order_counts(spark: SparkSession, source: str, target: str, checkpoint:
     query = (out.writeStream.outputMode("append").format("parquet").option("path", target)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.schema("order_day DATE, orders BIGINT").parquet(target)
+    return _files_or_empty(spark, target, "order_day DATE, orders BIGINT")
 
 
 def streaming_late_order_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,7 +199,7 @@ def ingest_landing_stream(spark: SparkSession, source: str, target: str, checkpo
     query.awaitTermination()
     schema = ", ".join(["file_name STRING", "record_no INT"] + [f"{n} STRING" for n in RESELLER_FIELDS]
                        + ["ingest_batch INT"])
-    return spark.read.schema(schema).parquet(target).select(*INGEST_COLUMNS)
+    return _files_or_empty(spark, target, schema).select(*INGEST_COLUMNS)
 
 
 def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
