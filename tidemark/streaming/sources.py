@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create (or replace) an empty marker file."""
+    p, fs = _path(spark, path)
+    fs.create(p, True).close()
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     p, fs = _path(spark, path)
     if not fs.exists(p):

@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators.latest import latest_per_key
-from tidemark.streaming.sources import child_names, exists
+from tidemark.streaming.sources import child_names, exists, touch
 
 VERSION_PREFIX = "v="
+# Written after a version's data, so readers never see a half-written version.
+COMMIT_MARKER = "_COMMITTED"
 
 
 class VersionedTable:
@@ -33,7 +35,7 @@ class VersionedTable:
         found = []
         for name in child_names(self.spark, self.path):
             if name.startswith(VERSION_PREFIX) and name[len(VERSION_PREFIX):].isdigit():
-                if exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+                if exists(self.spark, f"{self.path}/{name}/{COMMIT_MARKER}"):
                     found.append(int(name[len(VERSION_PREFIX):]))
         return sorted(found)
 
@@ -47,7 +49,9 @@ class VersionedTable:
         return self.spark.read.parquet(self.version_path(candidates[-1]))
 
     def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(self.version_path(version))
+        path = self.version_path(version)
+        df.write.mode("overwrite").parquet(path)
+        touch(self.spark, f"{path}/{COMMIT_MARKER}")
 
 
 def merge_newest(batch: DataFrame, target: VersionedTable, batch_id: int, keys: Sequence[str],
