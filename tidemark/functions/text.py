@@ -26,11 +26,11 @@ def _nfc(values: pd.Series) -> pd.Series:
 def nfc(c: Column | str) -> Column:
     """Unicode NFC normalisation (composes decomposed accents).
 
-    Spark SQL has no normalisation function, so this is an Arrow-batched pandas UDF; strings
-    that are pure ASCII are already in NFC and bypass Python entirely.
+    Spark SQL has no normalisation function, so this is an Arrow-batched pandas UDF: values travel
+    to Python in column batches, never row by row. Jobs apply it after reducing to one row per
+    customer, so it runs once per current record rather than once per delivered version.
     """
-    col = _col(c)
-    return F.when(col.rlike(r"^[\x00-\x7F]*$"), col).otherwise(_nfc(col))
+    return _nfc(_col(c))
 
 
 def strip_whitespace(c: Column | str) -> Column:
