@@ -27,8 +27,8 @@ def nfc(c: Column | str) -> Column:
     """Unicode NFC normalisation (composes decomposed accents).
 
     Spark SQL has no normalisation function, so this is an Arrow-batched pandas UDF: values travel
-    to Python in column batches, never row by row. Jobs apply it after reducing to one row per
-    customer, so it runs once per current record rather than once per delivered version.
+    to Python in column batches, never row by row. The batch customer model applies it after
+    reducing to one row per customer, so it runs once per current record there.
     """
     return _nfc(_col(c))
 
