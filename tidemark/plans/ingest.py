@@ -139,13 +139,19 @@ def normalize_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return normalize_columns_of(landing_files(spark, tables_dir))
 
 
-def file_status_of(landing: DataFrame) -> DataFrame:
-    """``(file_name, error, rows)`` per discovered file; ``error`` is null for files that load."""
-    csv_stats = parsed_csv(landing).groupBy("file_name").agg(
+def file_status_of(landing: DataFrame, csv_parsed: DataFrame | None = None,
+                   json_parsed: DataFrame | None = None) -> DataFrame:
+    """``(file_name, error, rows)`` per discovered file; ``error`` is null for files that load.
+
+    Pass already parsed frames to reuse one parse for statuses, publishing and the manifest.
+    """
+    csv_parsed = parsed_csv(landing) if csv_parsed is None else csv_parsed
+    json_parsed = parsed_json(landing) if json_parsed is None else json_parsed
+    csv_stats = csv_parsed.groupBy("file_name").agg(
         F.max("error").alias("error"),
         F.count_if(F.col("record_no") > HEADER_RECORD).alias("rows"),
     )
-    json_stats = parsed_json(landing).select("file_name", "error", F.size("records").cast("bigint").alias("rows"))
+    json_stats = json_parsed.select("file_name", "error", F.size("records").cast("bigint").alias("rows"))
     return csv_stats.unionByName(json_stats)
 
 
@@ -159,9 +165,10 @@ def skip_bad_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return skip_bad_files_of(landing_files(spark, tables_dir))
 
 
-def manifest_of(landing: DataFrame) -> DataFrame:
+def manifest_of(landing: DataFrame, csv_parsed: DataFrame | None = None,
+                json_parsed: DataFrame | None = None) -> DataFrame:
     named = with_naming(discovered_files(landing)).select("file_name", "dataset", "format")
-    status = file_status_of(landing)
+    status = file_status_of(landing, csv_parsed, json_parsed)
     joined = named.join(status, "file_name", "left")
     loaded = F.col("error").isNull()
     return joined.select(
@@ -214,12 +221,18 @@ def json_dataset_frame(records: DataFrame, file_name: str, names: list[str], cou
 
 
 def publish_csv_datasets(spark: SparkSession, landing: DataFrame, out_root: str,
-                         jdbc_url: str | None = None) -> list[PublishResult]:
-    """Replace ``staging_<dataset>`` and export ``cleaned/<clean_file_name>`` for loaded CSV files."""
-    parsed = parsed_csv(landing)
-    records = csv_data_records(parsed).persist(StorageLevel.MEMORY_AND_DISK)
+                         jdbc_url: str | None = None, parsed: DataFrame | None = None) -> list[PublishResult]:
+    """Replace ``staging_<dataset>`` and export ``cleaned/<clean_file_name>`` for loaded CSV files.
+
+    ``parsed`` is the output of :func:`parsed_csv`; when omitted the files are parsed (once) here.
+    """
+    own = parsed is None
+    parsed = parsed_csv(landing).persist(StorageLevel.MEMORY_AND_DISK) if own else parsed
+    records = csv_data_records(parsed)
     try:
-        status = file_status_of(landing).where(F.col("error").isNull())
+        status = parsed.groupBy("file_name").agg(
+            F.max("error").alias("error"), F.count_if(F.col("record_no") > HEADER_RECORD).alias("rows")
+        ).where(F.col("error").isNull()).drop("error")
         meta = (with_naming(discovered_files(landing)).where(F.col("format") == CSV)
                 .join(status, "file_name")
                 .join(parsed.where(F.col("record_no") == HEADER_RECORD)
@@ -243,13 +256,15 @@ def publish_csv_datasets(spark: SparkSession, landing: DataFrame, out_root: str,
         with ThreadPoolExecutor(max_workers=PUBLISH_THREADS) as pool:
             return list(pool.map(publish, _winners(meta)))
     finally:
-        records.unpersist()
+        if own:
+            parsed.unpersist()
 
 
 def publish_json_datasets(spark: SparkSession, landing: DataFrame, out_root: str,
-                          collection_format: str = "text") -> list[PublishResult]:
+                          collection_format: str = "text", parsed: DataFrame | None = None) -> list[PublishResult]:
     """Replace the collection ``<dataset>`` and export ``json/<clean_file_name>`` for loaded JSON files."""
-    parsed = parsed_json(landing).persist(StorageLevel.MEMORY_AND_DISK)
+    own = parsed is None
+    parsed = parsed_json(landing).persist(StorageLevel.MEMORY_AND_DISK) if own else parsed
     try:
         records = json_records(parsed)
         meta = (with_naming(discovered_files(landing)).where(F.col("format") == JSON)
@@ -274,16 +289,22 @@ def publish_json_datasets(spark: SparkSession, landing: DataFrame, out_root: str
         with ThreadPoolExecutor(max_workers=PUBLISH_THREADS) as pool:
             return list(pool.map(publish, _winners(meta)))
     finally:
-        parsed.unpersist()
+        if own:
+            parsed.unpersist()
 
 
 def ingest_landing(spark: SparkSession, landing: DataFrame, out_root: str | None = None,
                    jdbc_url: str | None = None) -> DataFrame:
     """Full refresh of a landing zone; returns the manifest (one row per discovered file)."""
     out_root = out_root or settings.output_path(spark, "landing")
-    publish_csv_datasets(spark, landing, out_root, jdbc_url)
-    publish_json_datasets(spark, landing, out_root)
-    return manifest_of(landing)
+    # One parse per run: publishing and the manifest read the same checkpointed copy, which also
+    # keeps the Python CSV pass from being repeated after an executor loss.
+    settings.checkpoint_root(spark)
+    csv_parsed = parsed_csv(landing).checkpoint()
+    json_parsed = parsed_json(landing).checkpoint()
+    publish_csv_datasets(spark, landing, out_root, jdbc_url, parsed=csv_parsed)
+    publish_json_datasets(spark, landing, out_root, parsed=json_parsed)
+    return manifest_of(landing, csv_parsed, json_parsed)
 
 
 def ingest_landing_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
