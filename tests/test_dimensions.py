@@ -216,3 +216,34 @@ def test_salesperson_territory_compliance_matches_brute_force(spark, tables_dir)
         assert abs(gi - i) <= 1e-6 * max(1, abs(i)) and abs(go - o) <= 1e-6 * max(1, abs(o))
         if i + o != 0:
             assert abs(share - o / (i + o)) <= 1e-9
+
+
+@pytest.mark.parametrize("job,sql,keys", [
+    (dimensions.trim_values, dimensions.TRIM_VALUES_SQL, ["file_name", "record_no"]),
+    (dimensions.deduplicate_records, dimensions.DEDUPLICATE_RECORDS_SQL, ["dataset", "record"]),
+    (dimensions.unpack_delimited, dimensions.UNPACK_DELIMITED_SQL, ["file_name", "record_no", "field_no"]),
+    (dimensions.cast_and_quarantine, dimensions.CAST_AND_QUARANTINE_SQL, ["file_name", "record_no"]),
+    (dimensions.repair_transpositions, dimensions.REPAIR_TRANSPOSITIONS_SQL, ["dataset", "record"]),
+], ids=["trim_values", "deduplicate_records", "unpack_delimited", "cast_and_quarantine", "repair_transpositions"])
+def test_packed_jobs_match_sql(spark, folder, job, sql, keys):
+    from oracle import assert_same_rows, duckdb_frame
+
+    assert_same_rows(job(spark, folder), duckdb_frame(folder, sql), keys)
+
+
+@pytest.mark.parametrize("job,sql,keys", [
+    (dimensions.clean_territories, dimensions.CLEAN_TERRITORIES_SQL, ["salesterritorykey", "region", "country", "group"]),
+    (dimensions.clean_salespersons, dimensions.CLEAN_SALESPERSONS_SQL, ["employeekey", "employeeid", "salesperson"]),
+    (dimensions.clean_assignments, dimensions.CLEAN_ASSIGNMENTS_SQL, ["employeekey", "salesterritorykey"]),
+    (dimensions.orphan_keys, dimensions.ORPHAN_KEYS_SQL, ["employeekey", "salesterritorykey"]),
+    (dimensions.territory_coverage, dimensions.TERRITORY_COVERAGE_SQL, ["group"]),
+    (dimensions.orders_outside_assignment, dimensions.ORDERS_OUTSIDE_ASSIGNMENT_SQL, ["salesorderkey"]),
+    (dimensions.sales_by_territory_group, dimensions.SALES_BY_TERRITORY_GROUP_SQL, ["group", "country", "year"]),
+    (dimensions.salesperson_territory_compliance, dimensions.SALESPERSON_TERRITORY_COMPLIANCE_SQL,
+     ["employeekey", "Month"]),
+], ids=["clean_territories", "clean_salespersons", "clean_assignments", "orphan_keys", "territory_coverage",
+        "orders_outside_assignment", "sales_by_territory_group", "salesperson_territory_compliance"])
+def test_dimension_tables_match_sql(spark, folder, job, sql, keys):
+    from oracle import assert_same_rows, duckdb_frame
+
+    assert_same_rows(job(spark, folder), duckdb_frame(folder, sql), keys)

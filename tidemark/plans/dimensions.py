@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.quarantine import cast_and_reject
 from tidemark.operators.transpositions import record_support, repair_map
-from tidemark.plans.orders import clean_sales_lines, current_orders
+from tidemark.plans.orders import CLEAN_SALES_LINES_SQL, CURRENT_ORDERS_SQL, clean_sales_lines, current_orders
 from tidemark.sinks.catalog import replace_table
 from tidemark.sources.packed import ASSIGNMENT, SALESPERSON, TERRITORY, packed_records
 from tidemark.sources.tables import Tables
@@ -218,3 +218,154 @@ def salesperson_territory_compliance(spark: SparkSession, tables_dir: str) -> Da
     )
     total = F.col("revenue_inside") + F.col("revenue_outside")
     return out.withColumn("outside_share", F.when(total != 0, F.col("revenue_outside") / total))
+
+
+# ---------------------------------------------------------------------------------------------
+# The same jobs stated in SQL (DuckDB dialect), compared with the Spark jobs by the tests
+# ---------------------------------------------------------------------------------------------
+
+PACKED_RECORDS_SQL = r"""
+WITH f AS (
+  SELECT file_name,
+         CASE WHEN regexp_matches(file_name, '^Region_dirty\.json$') THEN 'territory'
+              WHEN regexp_matches(file_name, '^Salesperson_dirty_[^/]*\.json$') THEN 'salesperson'
+              WHEN regexp_matches(file_name, '^SalespersonRegion_dirty_[^/]*\.json$') THEN 'assignment'
+         END AS dataset,
+         CAST(content AS JSON) AS doc
+  FROM landing_files WHERE json_valid(content)
+),
+e AS (
+  SELECT dataset, file_name, CAST(i AS INTEGER) AS record_no, json_extract(doc, '$[' || i || ']') AS elem
+  FROM f, range(CAST(json_array_length(doc) AS BIGINT)) t(i)
+  WHERE dataset IS NOT NULL AND json_type(doc) = 'ARRAY'
+)
+SELECT dataset, file_name, record_no, json_keys(elem)[1] AS header,
+       trim(elem ->> json_keys(elem)[1], ' ') AS record
+FROM e
+"""
+
+TRIM_VALUES_SQL = f"SELECT dataset, file_name, record_no, record FROM ({PACKED_RECORDS_SQL})"
+
+DEDUPLICATE_RECORDS_SQL = f"""
+SELECT dataset, record, count(*) AS support FROM ({PACKED_RECORDS_SQL}) WHERE record IS NOT NULL GROUP BY 1, 2
+"""
+
+UNPACK_DELIMITED_SQL = f"""
+WITH p AS ({PACKED_RECORDS_SQL}),
+k AS (SELECT *, unnest(range(1, len(string_split(header, chr(9))) + 1)) AS k FROM p)
+SELECT dataset, file_name, record_no, CAST(k AS INTEGER) AS field_no,
+       lower(string_split(header, chr(9))[k]) AS field_name,
+       string_split(record, chr(9))[k] AS value
+FROM k
+"""
+
+CAST_AND_QUARANTINE_SQL = f"""
+WITH p AS (SELECT file_name, record_no, record, string_split(record, chr(9)) AS parts
+           FROM ({PACKED_RECORDS_SQL}) WHERE dataset = 'salesperson'),
+f AS (SELECT file_name, record_no, record, parts[1] AS ek, parts[2] AS eid, parts[3] AS salesperson,
+             parts[4] AS title, parts[5] AS upn FROM p),
+t AS (SELECT *, CASE WHEN regexp_full_match(ek, '-?[0-9]+') THEN TRY_CAST(ek AS INTEGER) END AS employeekey,
+                CASE WHEN regexp_full_match(eid, '-?[0-9]+') THEN TRY_CAST(eid AS BIGINT) END AS employeeid
+      FROM f)
+SELECT file_name, record_no, employeekey, employeeid, salesperson, title, upn,
+       CASE WHEN record IS NULL OR record = '' THEN 'blank'
+            WHEN ek IS NULL OR ek = '' OR eid IS NULL OR eid = '' THEN 'missing_required'
+            WHEN employeekey IS NULL OR employeeid IS NULL THEN 'bad_type' END AS reject_reason
+FROM t
+"""
+
+REPAIR_TRANSPOSITIONS_SQL = f"""
+WITH s AS (SELECT dataset, record, count(*) AS support FROM ({PACKED_RECORDS_SQL})
+           WHERE record IS NOT NULL GROUP BY 1, 2),
+reals AS (SELECT dataset, record AS candidate FROM s WHERE support >= 3),
+sw AS (SELECT dataset, record,
+              substring(record, 1, p - 1) || substring(record, p + 1, 1) || substring(record, p, 1)
+              || substring(record, p + 2) AS candidate
+       FROM (SELECT dataset, record, unnest(range(1, length(record))) AS p FROM s
+             WHERE support < 3 AND length(record) >= 2)),
+m AS (SELECT sw.dataset, sw.record, count(DISTINCT reals.candidate) AS n, min(reals.candidate) AS hit
+      FROM sw JOIN reals ON reals.dataset = sw.dataset AND reals.candidate = sw.candidate GROUP BY 1, 2)
+SELECT s.dataset, s.record, s.support,
+       CASE WHEN s.support >= 3 THEN s.record WHEN m.n = 1 THEN m.hit ELSE s.record END AS repaired,
+       CASE WHEN s.support >= 3 THEN 'real' WHEN m.n = 1 THEN 'repaired' WHEN m.n > 1 THEN 'ambiguous'
+            ELSE 'unmatched' END AS status
+FROM s LEFT JOIN m ON m.dataset = s.dataset AND m.record = s.record
+"""
+
+
+def _clean_sql(dataset: str) -> str:
+    """SQL of one cleaned dimension: trimmed, repaired, split, typed, rejects removed, distinct."""
+    fields = FIELDS[dataset]
+    sql_type = {"int": "INTEGER", "bigint": "BIGINT"}
+    raw = ", ".join(f"parts[{i + 1}] AS raw_{name}" for i, (name, _) in enumerate(fields))
+    typed = ", ".join(
+        (f"CASE WHEN regexp_full_match(raw_{name}, '-?[0-9]+') THEN TRY_CAST(raw_{name} AS {sql_type[t]}) END"
+         if t in sql_type else f"raw_{name}") + f' AS "{name}"'
+        for name, t in fields)
+    missing = " OR ".join(f"raw_{name} IS NULL OR raw_{name} = ''" for name in REQUIRED[dataset])
+    bad = " OR ".join(f'(raw_{name} IS NOT NULL AND "{name}" IS NULL)' for name, t in fields if t in sql_type)
+    names = ", ".join(f'"{name}"' for name, _ in fields)
+    return f"""
+WITH p AS (SELECT * FROM ({PACKED_RECORDS_SQL}) WHERE dataset = '{dataset}'),
+r AS (SELECT * FROM ({REPAIR_TRANSPOSITIONS_SQL}) WHERE dataset = '{dataset}'),
+x AS (SELECT coalesce(r.repaired, p.record) AS record FROM p LEFT JOIN r ON r.record = p.record),
+s AS (SELECT record, {raw} FROM (SELECT record, string_split(record, chr(9)) AS parts FROM x)),
+t AS (SELECT *, {typed} FROM s)
+SELECT DISTINCT {names} FROM t
+WHERE NOT (record IS NULL OR record = '') AND NOT ({missing}) AND NOT ({bad})
+"""
+
+
+CLEAN_TERRITORIES_SQL = _clean_sql(TERRITORY)
+CLEAN_SALESPERSONS_SQL = _clean_sql(SALESPERSON)
+CLEAN_ASSIGNMENTS_SQL = _clean_sql(ASSIGNMENT)
+
+ORPHAN_KEYS_SQL = f"""
+WITH a AS ({CLEAN_ASSIGNMENTS_SQL}), sp AS ({CLEAN_SALESPERSONS_SQL}), te AS ({CLEAN_TERRITORIES_SQL}),
+f AS (SELECT a.employeekey, a.salesterritorykey,
+             a.employeekey IN (SELECT employeekey FROM sp) AS has_p,
+             a.salesterritorykey IN (SELECT salesterritorykey FROM te) AS has_t FROM a)
+SELECT employeekey, salesterritorykey,
+       CASE WHEN NOT has_p AND NOT has_t THEN 'both' WHEN NOT has_p THEN 'salesperson' ELSE 'territory' END AS missing
+FROM f WHERE NOT (has_p AND has_t)
+"""
+
+TERRITORY_COVERAGE_SQL = f"""
+WITH a AS ({CLEAN_ASSIGNMENTS_SQL}), sp AS ({CLEAN_SALESPERSONS_SQL}), te AS ({CLEAN_TERRITORIES_SQL}),
+l AS (SELECT DISTINCT a.employeekey, a.salesterritorykey, te."group"
+      FROM a JOIN (SELECT DISTINCT employeekey FROM sp) p USING (employeekey)
+             JOIN (SELECT DISTINCT salesterritorykey, "group" FROM te) te USING (salesterritorykey))
+SELECT "group", count(DISTINCT salesterritorykey) AS territories, count(DISTINCT employeekey) AS salespersons,
+       count(*) AS assignments
+FROM l GROUP BY 1
+"""
+
+ORDERS_OUTSIDE_ASSIGNMENT_SQL = f"""
+WITH o AS ({CURRENT_ORDERS_SQL}), a AS ({CLEAN_ASSIGNMENTS_SQL}),
+per AS (SELECT employeekey, count(DISTINCT salesterritorykey) AS n FROM a GROUP BY 1)
+SELECT o.salesorderkey, o.employeekey, o.salesterritorykey, o.order_date,
+       coalesce(per.n, 0) AS assigned_territories
+FROM o LEFT JOIN per ON per.employeekey = o.employeekey
+WHERE o.employeekey IS NOT NULL AND o.salesterritorykey IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM a WHERE a.employeekey = o.employeekey AND a.salesterritorykey = o.salesterritorykey)
+"""
+
+SALES_BY_TERRITORY_GROUP_SQL = f"""
+WITH l AS ({CLEAN_SALES_LINES_SQL}), te AS ({CLEAN_TERRITORIES_SQL}),
+g AS (SELECT salesterritorykey, min(struct_pack(g := "group", c := country)) AS gc FROM te GROUP BY 1)
+SELECT g.gc.g AS "group", g.gc.c AS country, year(l.order_date) AS year, sum(l.net_amount) AS revenue,
+       count(DISTINCT l.salesorderkey) AS orders
+FROM l LEFT JOIN g ON g.salesterritorykey = l.salesterritorykey GROUP BY 1, 2, 3
+"""
+
+SALESPERSON_TERRITORY_COMPLIANCE_SQL = f"""
+WITH l AS ({CLEAN_SALES_LINES_SQL}), a AS ({CLEAN_ASSIGNMENTS_SQL}),
+f AS (SELECT l.employeekey, CAST(date_trunc('month', l.order_date) AS DATE) AS Month, l.net_amount,
+             EXISTS (SELECT 1 FROM a WHERE a.employeekey = l.employeekey
+                     AND a.salesterritorykey = l.salesterritorykey) AS inside
+      FROM l WHERE l.employeekey IS NOT NULL AND l.salesterritorykey IS NOT NULL),
+m AS (SELECT employeekey, Month, coalesce(sum(net_amount) FILTER (WHERE inside), 0.0) AS revenue_inside,
+             coalesce(sum(net_amount) FILTER (WHERE NOT inside), 0.0) AS revenue_outside FROM f GROUP BY 1, 2)
+SELECT *, CASE WHEN revenue_inside + revenue_outside <> 0
+               THEN revenue_outside / (revenue_inside + revenue_outside) END AS outside_share FROM m
+"""
