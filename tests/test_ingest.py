@@ -177,3 +177,10 @@ def test_schema_drift_flags_odd_headers(spark, tables_dir):
     rows = ingest.schema_drift_report(spark, tables_dir).collect()
     for r in rows:
         assert r.header != r.expected
+
+
+def test_json_roundtrip_matches_sql(spark, tables_dir):
+    from oracle import assert_same_rows, duckdb_frame
+
+    assert_same_rows(exports.json_export_roundtrip(spark, tables_dir),
+                     duckdb_frame(tables_dir, exports.JSON_EXPORT_ROUNDTRIP_SQL), ["customerkey"])

@@ -78,3 +78,8 @@ def test_staging_views_are_views(spark, tables_dir):
         table = [t for t in spark.catalog.listTables() if t.name == name][0]
         assert table.isTemporary
     assert sizes["current_orders"] == sales.current_orders(spark, tables_dir).count()
+
+
+def test_staging_view_sizes_match_sql(spark, tables_dir):
+    assert_same_rows(sales.staging_views(spark, tables_dir), duckdb_frame(tables_dir, sales.STAGING_VIEWS_SQL),
+                     ["view_name"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark import settings
-from tidemark.plans.orders import customer_current_state
+from tidemark.plans.orders import CUSTOMER_CURRENT_STATE_SQL, customer_current_state
 from tidemark.sinks.catalog import documents_of
 from tidemark.sinks.files import read_json, write_json
 
@@ -26,3 +26,7 @@ def json_export_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rows_to_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One JSON document per current customer, every column present and nulls explicit."""
     return documents_of(customer_current_state(spark, tables_dir), key="customerkey")
+
+
+# Reading the export back must give exactly the current customers, so its SQL is theirs.
+JSON_EXPORT_ROUNDTRIP_SQL = CUSTOMER_CURRENT_STATE_SQL

@@ -21,6 +21,7 @@ from tidemark.operators.series import fill_month_gaps, trend_seasonal_forecast
 from tidemark.plans.orders import (
     CLEAN_SALES_LINES_SQL,
     CURRENT_ORDERS_SQL,
+    CUSTOMER_CURRENT_STATE_SQL,
     clean_sales_lines,
     clean_sales_lines_of,
     current_orders,
@@ -366,6 +367,12 @@ def staging_views(spark: SparkSession, tables_dir: str) -> DataFrame:
 # The same jobs stated in SQL (DuckDB dialect), compared with the Spark jobs by the tests
 # ---------------------------------------------------------------------------------------------
 
+STAGING_VIEWS_SQL = f"""
+SELECT 'current_orders' AS view_name, (SELECT count(*) FROM ({CURRENT_ORDERS_SQL})) AS rows
+UNION ALL SELECT 'customer_current_state', (SELECT count(*) FROM ({CUSTOMER_CURRENT_STATE_SQL}))
+UNION ALL SELECT 'clean_sales_lines', (SELECT count(*) FROM ({CLEAN_SALES_LINES_SQL}))
+"""
+
 MONTHLY_SALES_SQL = f"""
 WITH lines AS ({CLEAN_SALES_LINES_SQL}),
 m AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS Month, sum(net_amount) AS Actual
