@@ -8,6 +8,7 @@ would erase the repeat counts the repair relies on.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,11 +105,15 @@ def accepted_rows(typed: DataFrame, dataset: str) -> DataFrame:
 
 
 def _publish(spark: SparkSession, tables_dir: str, dataset: str) -> DataFrame:
-    typed = cleaned_dimension(_landing(spark, tables_dir), dataset)
-    table, quarantine = TABLES[dataset]
-    replace_table(accepted_rows(typed, dataset), table)
-    replace_table(typed.where(F.col("reject_reason").isNotNull())
-                  .select("file_name", "record_no", "record", "reject_reason"), quarantine)
+    """Write the accepted rows and the quarantine from one computation of the typed records."""
+    typed = cleaned_dimension(_landing(spark, tables_dir), dataset).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        table, quarantine = TABLES[dataset]
+        replace_table(accepted_rows(typed, dataset), table)
+        replace_table(typed.where(F.col("reject_reason").isNotNull())
+                      .select("file_name", "record_no", "record", "reject_reason"), quarantine)
+    finally:
+        typed.unpersist()
     return spark.table(table)
 
 
