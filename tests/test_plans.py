@@ -27,3 +27,23 @@ def test_plan_has_no_forbidden_operators(spark, small_tables_dir, job):
     plan = df._jdf.queryExecution().executedPlan().toString()
     for op in FORBIDDEN:
         assert op not in plan, f"{op} in plan of {job.__name__}"
+
+
+def _formatted(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def _read_schemas(plan):
+    return [part.split("\n")[0].split(", ")[0] for part in plan.split("ReadSchema: ")[1:]]
+
+
+def test_filters_and_columns_reach_the_scan(spark, small_tables_dir):
+    positions = inventory.latest_stock_position(spark, small_tables_dir)
+    plan = _formatted(positions)
+    assert "LessThan(snapshot_date" in plan
+    assert all("units_in" not in schema for schema in _read_schemas(plan))
+    lines = orders.clean_sales_lines(spark, small_tables_dir)
+    plan = _formatted(lines)
+    assert "IsNotNull(order_qty)" in plan
+    schemas = _read_schemas(plan)
+    assert schemas and all("line_note" not in schema for schema in schemas)
