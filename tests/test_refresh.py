@@ -16,3 +16,21 @@ def test_daily_refresh_reruns_to_the_same_manifest(spark, small_tables_dir):
     steps = {r.step for r in first}
     assert {"ingest_landing_directory", "clean_sales_lines", "sales_forecast", "clv_predictions",
             "stockout_risk_report"} <= steps
+
+
+def test_reports_can_read_the_materialised_fact(spark, small_tables_dir):
+    from tidemark.plans import orders, sales
+    from tidemark.sinks.catalog import replace_table
+
+    derived = orders.clean_sales_lines(spark, small_tables_dir)
+    replace_table(derived, "fact_lines_for_test", bucket_by=(4, "salesorderkey"))
+    want = sorted(sales.monthly_sales(spark, small_tables_dir).collect())
+    spark.conf.set(orders.SALES_FACT_TABLE_KEY, "fact_lines_for_test")
+    try:
+        fact = orders.clean_sales_lines(spark, small_tables_dir)
+        plan = sales.orders_of(fact)._jdf.queryExecution().executedPlan().toString()
+        got = sorted(sales.monthly_sales(spark, small_tables_dir).collect())
+    finally:
+        spark.conf.unset(orders.SALES_FACT_TABLE_KEY)
+    assert [(r.Month, round(r.Actual, 6)) for r in got] == [(r.Month, round(r.Actual, 6)) for r in want]
+    assert "Exchange hashpartitioning(salesorderkey" not in plan

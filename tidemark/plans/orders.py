@@ -118,8 +118,19 @@ def customer_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customer_current_state_of(Tables(spark, tables_dir).customer_accounts)
 
 
+SALES_FACT_TABLE_KEY = "spark.tidemark.salesFactTable"
+
+
 def clean_sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sales fact: distinct lines of non-cancelled current orders with net amounts."""
+    """Sales fact: distinct lines of non-cancelled current orders with net amounts.
+
+    When the session names a materialised fact table in ``spark.tidemark.salesFactTable`` (the
+    nightly refresh writes one, bucketed by order), every report reads that table instead of
+    re-deduplicating lines and re-picking order versions. Unset, the fact is derived from the sources.
+    """
+    table = spark.conf.get(SALES_FACT_TABLE_KEY, None)
+    if table and spark.catalog.tableExists(table):
+        return spark.table(table).select(*SALES_LINE_COLUMNS)
     t = Tables(spark, tables_dir)
     return clean_sales_lines_of(t.sales_order_lines, current_orders_of(t.sales_orders))
 

@@ -2,11 +2,12 @@
 
 Order of steps: full landing ingest; clean dimensions; incremental upserts of orders and customers
 (streams resume from their checkpoints, so a nightly run reads only newly delivered files);
-publish the model views; materialise the sales fact once as a table; then forecasts, model scores
-and stock risk, all computed from that table. Writing the fact cuts the lineage: the five
-downstream steps read it instead of re-deduplicating lines and re-picking order versions from the
-raw feeds each time, and a lost executor only recomputes from the written table. The result is a
-step manifest: one row per published output with the rows it holds.
+publish the model views; materialise the sales fact once as a table bucketed by order; then
+forecasts, model scores and stock risk, all computed from that table. Writing the fact cuts the
+lineage: the five downstream steps read it instead of re-deduplicating lines and re-picking order
+versions from the raw feeds each time, and a lost executor only recomputes from the written table.
+Set ``spark.tidemark.salesFactTable=fact_sales_lines`` to point every other report at it as well.
+The result is a step manifest: one row per published output with the rows it holds.
 """
 
 from __future__ import annotations
@@ -40,7 +41,8 @@ def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     for row in sales.staging_views(spark, tables_dir).collect():
         steps.append(("staging_views", row["view_name"], int(row["rows"])))
 
-    replace_table(clean_sales_lines(spark, tables_dir), FACT_TABLE)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    replace_table(clean_sales_lines(spark, tables_dir), FACT_TABLE, bucket_by=(buckets, "salesorderkey"))
     fact = spark.table(FACT_TABLE)
     record("clean_sales_lines", FACT_TABLE, fact)
 

@@ -19,12 +19,21 @@ def quote_identifier(name: str) -> str:
 
 
 def replace_table(df: DataFrame, table: str, jdbc_url: str | None = None,
-                  jdbc_properties: dict[str, str] | None = None) -> None:
-    """Drop and recreate ``table`` with the rows of ``df`` (no positional index column)."""
+                  jdbc_properties: dict[str, str] | None = None,
+                  bucket_by: tuple[int, str] | None = None) -> None:
+    """Drop and recreate ``table`` with the rows of ``df`` (no positional index column).
+
+    ``bucket_by=(n, column)`` writes the catalog table in ``n`` buckets on ``column`` (sorted within
+    buckets), so later aggregations and joins on that column read it without a shuffle.
+    """
     if jdbc_url:
         df.write.jdbc(jdbc_url, table, mode="overwrite", properties=jdbc_properties or {})
-    else:
-        df.write.mode("overwrite").saveAsTable(quote_identifier(table))
+        return
+    writer = df.write.mode("overwrite")
+    if bucket_by:
+        n, column = bucket_by
+        writer = writer.bucketBy(n, column).sortBy(column)
+    writer.saveAsTable(quote_identifier(table))
 
 
 def documents_of(df: DataFrame, key: str | None = None) -> DataFrame:
