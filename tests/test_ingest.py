@@ -30,6 +30,7 @@ FILES = {
     "Truncated.json": '[{"a": 1}, {"a"',
     "Scalar.json": '"NA"',
     "Packed_dirty.json": '[{"K\\tName": null}, {"K\\tName": "1\\tAb\\u00e9"}]',
+    "Numbers.json": '[{"p": 1.50, "q": 1e3, "r": {"s": [2.50, false]}}]',
 }
 
 
@@ -96,6 +97,8 @@ def test_json_scan_values(spark, landing):
     assert rows[("Recs_dirty.json", 2, "d")] == "true"
     assert rows[("Cols.json", 1, "rate")] is None and rows[("Cols.json", 1, "code")] == "EUR"
     assert rows[("Packed_dirty.json", 1, "kname")] == "1\tAbé"
+    assert rows[("Numbers.json", 0, "p")] == "1.50" and rows[("Numbers.json", 0, "q")] == "1e3"
+    assert rows[("Numbers.json", 0, "r")] == '{"s":[2.50,false]}'
     cols = [(r.position, r.original, r.normalized) for r in ingest.normalize_columns_of(landing)
             .where(F.col("file_name") == "Recs_dirty.json").orderBy("position").collect()]
     assert cols == [(1, "Key A", "key_a"), (2, "B", "b"), (3, "C", "c"), (4, "D", "d")]
