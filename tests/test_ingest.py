@@ -48,6 +48,13 @@ def test_split_records_rules():
     assert split_records('a\n"x""y"\n') == ([["a"], ['x"y']], None)
 
 
+def test_byte_order_mark_is_not_data():
+    from tidemark.sources.json_text import decode_document
+
+    assert split_records("\ufeffa,b\n1,2\n") == ([["a", "b"], ["1", "2"]], None)
+    assert decode_document('\ufeff[{"a": 1}]') == (["a"], [["1"]], None)
+
+
 def test_header_names():
     assert normalize_header_names(["Unit Price ($)", "Unit  Price ($)", "a", "a", "%", "A B", "a_b"]) == [
         "unit_price_", "unit__price_", "a", "a_2", "col_5", "a_b", "a_b_2"]
