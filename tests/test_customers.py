@@ -93,3 +93,10 @@ def test_components_long_chain_converges(spark):
     got = {r.node: r.component for r in connected_components(
         spark.createDataFrame(edges, "node long, link string"), "node", "link").collect()}
     assert got == {**{i: 0 for i in range(64)}, 500: 500}
+
+
+@pytest.mark.parametrize("scale", ["tables_dir", "odd_tables_dir"])
+def test_identity_clusters_match_sql(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    assert_same_rows(customers.customer_identity_clusters(spark, folder),
+                     duckdb_frame(folder, customers.CUSTOMER_IDENTITY_CLUSTERS_SQL), ["customerkey"])
