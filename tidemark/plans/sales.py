@@ -277,7 +277,10 @@ def product_affinity_pairs(spark: SparkSession, tables_dir: str, min_share: floa
 
     Support and lift are over orders with at least one positive-quantity line. Pairs are counted
     only among products that themselves reach the threshold (a pair can never be more frequent
-    than either of its products), which bounds the self-join to frequent products.
+    than either of its products), which bounds the self-join to frequent products. Baskets are
+    distinct (order, product) rows, so one order yields at most f * (f - 1) / 2 pairs for f frequent
+    products -- bounded by the product catalog, not by how many lines the order has; a join key
+    (order) that is still large is split by adaptive skew-join handling.
     """
     lines = clean_sales_lines(spark, tables_dir)
     baskets = (lines.where(F.col("productkey").isNotNull() & (F.col("order_qty") > 0))
