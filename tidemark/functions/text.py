@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
+from tidemark.workers import ship_with_tasks
+
 # Java regex: leading or trailing white space (space, tab, newline, CR, form feed, vertical tab).
 _OUTER_WHITESPACE = r"^\s+|\s+$"
 
@@ -49,3 +51,6 @@ def tidy_email(c: Column | str) -> Column:
 def tidy_label(c: Column | str) -> Column:
     """Trimmed and lower-cased category label, e.g. `` Shipped `` -> ``shipped``."""
     return F.lower(F.trim(_col(c)))
+
+
+ship_with_tasks(__name__)

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark import settings
+
 
 def quote_identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -20,16 +22,21 @@ def quote_identifier(name: str) -> str:
 
 def replace_table(df: DataFrame, table: str, jdbc_url: str | None = None,
                   jdbc_properties: dict[str, str] | None = None,
-                  bucket_by: tuple[int, str] | None = None) -> None:
+                  bucket_by: tuple[int, str] | None = None,
+                  location: str | None = None) -> None:
     """Drop and recreate ``table`` with the rows of ``df`` (no positional index column).
 
-    ``bucket_by=(n, column)`` writes the catalog table in ``n`` buckets on ``column`` (sorted within
-    buckets), so later aggregations and joins on that column read it without a shuffle.
+    Catalog tables are external tables at ``location`` (default ``<output>/tables/<table>``): a new
+    session, whose catalog may not know the table yet, can still replace it, because writing over
+    its own path is allowed where creating a managed table over an existing folder is not.
+    ``bucket_by=(n, column)`` writes ``n`` buckets on ``column`` (sorted within buckets), so later
+    aggregations and joins on that column read the table without a shuffle.
     """
     if jdbc_url:
         df.write.jdbc(jdbc_url, table, mode="overwrite", properties=jdbc_properties or {})
         return
-    writer = df.write.mode("overwrite")
+    path = location or settings.output_path(df.sparkSession, "tables", table.lower())
+    writer = df.write.mode("overwrite").option("path", path)
     if bucket_by:
         n, column = bucket_by
         writer = writer.bucketBy(n, column).sortBy(column)
