@@ -10,8 +10,9 @@ blocks in chunks, so a task holds one block and one chunk whatever the size of t
 are one entry with its smallest ids, so a vector that is repeated endlessly neither fills the
 candidates nor slows its block.
 
-``CANDIDATE_SHARE`` and ``CANDIDATES_PER_TREE`` trade speed for recall. The default suits embeddings without much structure, where
-near and far vectors hardly differ in distance; clustered ones need far less.
+``CANDIDATE_SHARE`` and ``CANDIDATES_PER_TREE`` trade speed for recall. The defaults suit embeddings
+without much structure, where near and far vectors hardly differ in distance; clustered ones need far
+less.
 
 Defined results for odd input: vectors that are null, zero, or hold null or non-finite components take
 no part; vectors are compared only with vectors of their length; rows with equal ids are separate
@@ -33,7 +34,7 @@ N_TREES = 48
 #: Tree entries looked at per query: a share of the block, and so many more for each tree.
 CANDIDATE_SHARE = 0.6
 CANDIDATES_PER_TREE = 64
-BLOCK_ROWS = 1 << 16
+BLOCK_ROWS = 1 << 14
 CHUNK_QUERIES = 1 << 12
 
 ship_with_tasks(__name__)
