@@ -56,13 +56,31 @@ RULES = (
 )
 
 
-def measured(documents: DataFrame, text: str = "text") -> DataFrame:
-    """``row`` (the document) and the counts that the rules are made of.
+def _bound(name: str, value: str, body: str) -> str:
+    """SQL for ``body`` with ``name`` standing for ``value``, which is computed once."""
+    return f"element_at(transform(array({value}), {name} -> {body}), 1)"
+
+
+def repeated_words(words: str) -> str:
+    """SQL for the number of words that lie in a window of words found at least twice.
 
-    Long texts stay cheap: windows of words are compared by 64-bit hashes, and only texts that
-    repeat a window at all go on to locate the repeats.
+    Windows are compared by 64-bit hashes, and only texts that repeat one go on to locate the repeats.
     """
-    counted = (
+    window = ", ".join(f"get(hashes, i + {k})" for k in range(WINDOW))
+    starts = ("sort_array(transform(filter(sorted, (x, k) -> x.h <=> get(sorted, k - 1).h or x.h <=> get(sorted, k + 1).h),"
+              " x -> x.i))")
+    covered = (f"aggregate({starts}, struct(-{WINDOW} as last, 0L as covered), (seen, start) -> struct(start as last,"
+               f" seen.covered + least({WINDOW}, start - seen.last) as covered), seen -> seen.covered)")
+    located = _bound("sorted", "sort_array(transform(windows, (h, i) -> struct(h, i)))", covered)
+    counted = f"if(size(array_distinct(windows)) = size(windows), 0L, {located})"
+    windows = _bound("windows", f"transform(sequence(0, size(hashes) - {WINDOW}), i -> xxhash64({window}))", counted)
+    hashed = _bound("hashes", f"transform({words}, word -> xxhash64(word))", windows)
+    return f"if(size({words}) < {WINDOW}, 0L, {hashed})"
+
+
+def measured(documents: DataFrame, text: str = "text") -> DataFrame:
+    """``row`` (the document) and the counts that the rules are made of."""
+    return (
         boxed(documents)
         .withColumn("_text", F.coalesce(F.col("row")[text], F.lit("")))
         .withColumn("_words", words(F.col("_text")))
@@ -76,30 +94,9 @@ def measured(documents: DataFrame, text: str = "text") -> DataFrame:
             F.size(F.filter("_words", lambda word: F.lower(word).isin(*STOP_WORDS))).cast("long").alias("n_stop_words"),
             F.size("_lines").cast("long").alias("n_text_lines"),
             (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-            F.transform("_words", lambda word: F.xxhash64(word)).alias("_hashes"),
+            F.expr(repeated_words("_words")).alias("n_repeat_words"),
         )
     )
-    window_hash = ", ".join(f"get(_hashes, i + {k})" for k in range(WINDOW))
-    return (
-        counted
-        .withColumn("_windows", F.when(
-            F.col("n_words") >= WINDOW,
-            F.expr(f"transform(sequence(0, size(_hashes) - {WINDOW}), i -> xxhash64({window_hash}))")))
-        .drop("_hashes")
-        .withColumn("_sorted", F.when(
-            F.size(F.array_distinct("_windows")) < F.size("_windows"),
-            F.expr("sort_array(transform(_windows, (h, i) -> struct(h, i)))")))
-        .drop("_windows")
-        .withColumn("_starts", F.expr(
-            "sort_array(transform(filter(_sorted, (x, k) ->"
-            " x.h <=> get(_sorted, k - 1).h or x.h <=> get(_sorted, k + 1).h), x -> x.i))"))
-        .drop("_sorted")
-        .withColumn("n_repeat_words", F.coalesce(F.expr(
-            f"aggregate(_starts, struct(-{WINDOW} as last, 0L as covered), (seen, start) ->"
-            f" struct(start as last, seen.covered + least({WINDOW}, start - seen.last) as covered), seen -> seen.covered)"),
-            F.lit(0).cast("long")))
-        .drop("_starts")
-    )
 
 
 def base_failed() -> Column:
@@ -127,7 +124,10 @@ def verdict(rules: tuple[Rule, ...] = RULES) -> Column:
 
 def keep_good(documents: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The documents that pass every rule, with their columns as they came."""
-    return measured(documents, text).where(verdict(rules)).select("row.*")
+    # Spark would repeat the counting for every rule in a filter that it pushes down; a column that is
+    # only known at run time keeps the filter above the counts.
+    counted = measured(documents, text).withColumn("_number", F.monotonically_increasing_id())
+    return counted.where(verdict(rules) & (F.col("_number") >= 0)).select("row.*")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
