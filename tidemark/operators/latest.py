@@ -1,9 +1,9 @@
 """Latest version per key: the upsert rule "newest version wins".
 
-Implemented as a hash aggregate of ``max(struct(version, row...))`` rather than a window
+Implemented as an aggregate of ``max(struct(version, row...))`` rather than a window
 ``row_number``: the aggregate combines map-side before the shuffle, so a key with many versions
-(or one hot key) ships one partial row per map task instead of all of its versions, and no sort
-is needed. Comparing the whole struct also makes the pick deterministic when versions tie.
+(or one hot key) ships one partial row per map task instead of all of its versions. Spark sorts by
+key to aggregate rows with text columns, so select only the columns needed before picking. Comparing the whole struct also makes the pick deterministic when versions tie.
 """
 
 from __future__ import annotations

@@ -17,7 +17,7 @@ BLANK = "blank"
 MISSING_REQUIRED = "missing_required"
 BAD_TYPE = "bad_type"
 
-_INTEGER_TEXT = r"^-?[0-9]+$"
+_INTEGER_TEXT = r"^-?[0-9]+\z"
 
 
 def strict_integer(text: Column, sql_type: str) -> Column:

@@ -336,9 +336,9 @@ RESELLER_FIELDS = [
     "discount_pct", "ship_city", "sales_territory_key", "comment",
 ]
 RESELLER_COLUMNS = ["file_name", "record_no"] + RESELLER_FIELDS
-_INT_TEXT = r"^-?[0-9]+$"
-_DECIMAL_TEXT = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+_INT_TEXT = r"^-?[0-9]+\z"
+_DECIMAL_TEXT = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
 
 
 def reseller_records(landing: DataFrame) -> DataFrame:

@@ -30,6 +30,11 @@ CUSTOMER_COLUMNS = [
     "address_line", "city", "country", "created_at", "updated_at",
 ]
 
+#: What the sales fact takes from an order; fewer columns make picking the newest version cheaper.
+FACT_ORDER_COLUMNS = [
+    "salesorderkey", "customerkey", "employeekey", "salesterritorykey", "channel", "order_date", "status", "loaded_at",
+]
+
 SALES_LINE_COLUMNS = [
     "salesorderkey", "line_number", "productkey", "customerkey", "employeekey", "salesterritorykey",
     "channel", "order_date", "status", "order_qty", "unit_price", "discount", "net_amount",
@@ -132,7 +137,8 @@ def clean_sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     if table and spark.catalog.tableExists(table):
         return spark.table(table).select(*SALES_LINE_COLUMNS)
     t = Tables(spark, tables_dir)
-    return clean_sales_lines_of(t.sales_order_lines, current_orders_of(t.sales_orders))
+    current = latest_per_key(t.sales_orders.select(*FACT_ORDER_COLUMNS), ["salesorderkey"], "loaded_at")
+    return clean_sales_lines_of(t.sales_order_lines, current)
 
 
 # ---------------------------------------------------------------------------------------------

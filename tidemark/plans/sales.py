@@ -250,8 +250,8 @@ def product_abc_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     ranked = with_global_position(
         catalog, [F.desc("revenue"), F.asc("productkey")], "_pos", running_sums={"_running": "revenue"}
     )
-    share = F.col("_running") / F.lit(total)
-    before = (F.col("_running") - F.col("revenue")) / F.lit(total)
+    share = F.try_divide("_running", F.lit(total))
+    before = F.try_divide(F.col("_running") - F.col("revenue"), F.lit(total))
     klass = (F.when(F.col("revenue") <= 0, "C").when(before < 0.8, "A").when(before < 0.95, "B")
              .otherwise("C"))
     return ranked.select("productkey", "revenue", share.alias("cumulative_share"),

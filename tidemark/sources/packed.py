@@ -42,7 +42,7 @@ def packed_records(landing: DataFrame) -> DataFrame:
     files = landing.withColumn("dataset", dataset_of(F.col("file_name"))).where(F.col("dataset").isNotNull())
     elements = files.select(
         "dataset", "file_name",
-        F.posexplode(F.from_json("content", "array<map<string,string>>")).alias("record_no", "element"),
+        F.posexplode(F.from_json(F.ltrim("content", F.lit("\ufeff")), "array<map<string,string>>")).alias("record_no", "element"),
     )
     return elements.select(
         "dataset", "file_name", F.col("record_no").cast("int").alias("record_no"),
