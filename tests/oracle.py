@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 TABLES = [
     "landing_files", "products", "warehouses", "customer_accounts", "sales_orders",
-    "sales_order_lines", "inventory_snapshots",
+    "sales_order_lines", "inventory_snapshots", "reseller_exports",
 ]
 
 

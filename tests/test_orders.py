@@ -39,3 +39,21 @@ def test_latest_version_wins_on_odd_rows(spark):
     got = {r.salesorderkey: (r.status, r.loaded_at)
            for r in orders.current_orders_of(spark.createDataFrame(rows, schema)).collect()}
     assert got == {1: ("Shipped", 9), 2: ("Cancelled", 1)}
+
+
+def test_customer_history_matches_sql(spark, tables_dir, odd_tables_dir):
+    for folder in (tables_dir, odd_tables_dir):
+        assert_same_rows(orders.customer_history(spark, folder), duckdb_frame(folder, orders.CUSTOMER_HISTORY_SQL), ["customerkey", "valid_from"])
+
+
+def test_deliveries_in_any_order_leave_the_same_tables(spark, tables_dir, tmp_path):
+    jobs = {"sales_orders": (orders.current_orders, orders.CURRENT_ORDERS_SQL, "loaded_at", ["salesorderkey"]),
+            "customer_accounts": (orders.customer_history, orders.CUSTOMER_HISTORY_SQL, "updated_at", ["customerkey", "valid_from"])}
+    for name, (job, sql, version, keys) in jobs.items():
+        feed = spark.read.parquet(f"{tables_dir}/{name}.parquet")
+        middle = feed.selectExpr(f"percentile_approx(cast({version} as timestamp), 0.5)::timestamp_ntz").first()[0]
+        newer, older = feed[version] >= middle, feed[version] < middle
+        for part in (newer, older, newer):  # the older half comes late, and the newer half again
+            feed.where(part).write.mode("overwrite").parquet(str(tmp_path / f"{name}.parquet"))
+            result = job(spark, str(tmp_path))
+        assert_same_rows(result, duckdb_frame(tables_dir, sql), keys)

@@ -1,7 +1,7 @@
 import pytest
 from oracle import assert_same_rows, duckdb_frame
 
-from tidemark.plans import sales
+from tidemark.plans import orders, sales
 
 CASES = [
     (sales.monthly_sales, sales.MONTHLY_SALES_SQL, ["Month"], 1e-9),
@@ -77,7 +77,7 @@ def test_staging_views_are_views(spark, tables_dir):
     for name in sizes:
         table = [t for t in spark.catalog.listTables() if t.name == name][0]
         assert table.isTemporary
-    assert sizes["current_orders"] == sales.current_orders(spark, tables_dir).count()
+    assert sizes["current_orders"] == orders.current_orders(spark, tables_dir).count()
 
 
 def test_staging_view_sizes_match_sql(spark, tables_dir):

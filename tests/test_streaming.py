@@ -99,3 +99,28 @@ def test_late_order_drop_counts_at_most_all_orders(spark, tables_dir):
     assert rows
     for r in rows:
         assert r.orders <= per_day[r.order_day]
+
+
+def test_streams_read_a_replaced_file(spark, tables_dir, small_tables_dir, tmp_path):
+    import shutil
+
+    def run(folder):
+        for name in ("sales_orders", "sales_order_lines", "landing_files"):
+            shutil.copyfile(f"{folder}/{name}.parquet", tmp_path / f"{name}.parquet")
+        return [job(spark, str(tmp_path)) for job in (
+            jobs.streaming_hourly_product_units, jobs.incremental_ingest, jobs.streaming_late_order_drop, jobs.streaming_order_upsert)]
+
+    run(small_tables_dir)
+    hourly, ingested, late, current = run(tables_dir)
+    _same(hourly, jobs.streaming_hourly_product_units(spark, tables_dir))
+    _same(ingested, jobs.incremental_ingest(spark, tables_dir))
+    _same(late, jobs.streaming_late_order_drop(spark, tables_dir))
+    both = spark.read.parquet(*[f"{folder}/sales_orders.parquet" for folder in (small_tables_dir, tables_dir)])
+    _same(current, orders.current_orders_of(both))
+    _same(jobs.streaming_order_upsert(spark, str(tmp_path)), current)
+
+
+def test_hourly_units_with_bounded_lateness(spark, tables_dir, tmp_path):
+    source = f"{tables_dir}/sales_order_lines.parquet"
+    got = jobs.hourly_product_units(spark, source, str(tmp_path / "t"), str(tmp_path / "c"), lateness="2 days")
+    _same(got, jobs.streaming_hourly_product_units(spark, tables_dir))

@@ -20,17 +20,20 @@ from tidemark.plans import (
     customers,
     dimensions,
     exports,
+    fulfilment,
     ingest,
     inventory,
     models,
     orders,
     quality,
     refresh,
+    revenue,
     sales,
 )
 from tidemark.streaming import jobs as streams
 
-JOB_MODULES = [orders, sales, customers, inventory, ingest, dimensions, exports, quality, models, refresh, streams]
+JOB_MODULES = [orders, sales, customers, inventory, ingest, dimensions, exports, quality, models, refresh,
+               revenue, fulfilment, streams]
 
 
 def available_jobs() -> dict:

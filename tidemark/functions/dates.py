@@ -60,3 +60,9 @@ def instant_utc_date(ts: Column | str) -> Column:
     """The UTC calendar date of a TIMESTAMP instant, independent of the session time zone."""
     c = F.col(ts) if isinstance(ts, str) else ts
     return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
+def instant_wall_clock(ts: Column | str) -> Column:
+    """The zone-free UTC wall clock of a TIMESTAMP instant; the reverse of :func:`wall_clock_as_instant`."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_add("MICROSECOND", F.unix_micros(c), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.quarantine import cast_and_reject
 from tidemark.operators.transpositions import record_support, repair_map
-from tidemark.plans.orders import CLEAN_SALES_LINES_SQL, CURRENT_ORDERS_SQL, clean_sales_lines, current_orders
+from tidemark.plans.orders import CLEAN_SALES_LINES_SQL, CURRENT_ORDERS_SQL, clean_sales_lines, current_orders_of
 from tidemark.sinks.catalog import replace_table
 from tidemark.sources.packed import ASSIGNMENT, SALESPERSON, TERRITORY, packed_records
 from tidemark.sources.tables import Tables
@@ -164,7 +164,7 @@ def territory_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def orders_outside_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders booked by a salesperson in a territory that salesperson is not assigned to."""
-    orders = current_orders(spark, tables_dir).where(
+    orders = current_orders_of(Tables(spark, tables_dir).sales_orders).where(
         F.col("employeekey").isNotNull() & F.col("salesterritorykey").isNotNull())
     assignments = _clean(spark, tables_dir, ASSIGNMENT).select(
         F.col("employeekey").cast("bigint").alias("employeekey"),

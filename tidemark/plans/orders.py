@@ -13,12 +13,15 @@ These three models feed almost every report, so they are built to be cheap to sh
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark import settings
 from tidemark.functions.text import nfc, tidy_email, tidy_label
 from tidemark.operators.latest import latest_per_key
+from tidemark.sinks.catalog import quote_identifier, replace_table
 from tidemark.sources.tables import Tables
+from tidemark.streaming.upsert import VersionedTable, merge_delivery
 
 ORDER_COLUMNS = [
     "salesorderkey", "order_number", "customerkey", "employeekey", "salesterritorykey", "channel",
@@ -114,28 +117,69 @@ def clean_sales_lines_of(lines: DataFrame, current: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 
 def current_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current state of every sales order: the newest arrival of each order wins."""
-    return current_orders_of(Tables(spark, tables_dir).sales_orders)
+    """Merge the delivered orders into the table of current orders: the newest arrival of each order wins."""
+    return merge_delivery(current_orders_of(Tables(spark, tables_dir).sales_orders),
+                          _target(spark, tables_dir, "orders"), ["salesorderkey"], "loaded_at")
 
 
 def customer_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One current, tidied record per customer from the customer change feed."""
-    return customer_current_state_of(Tables(spark, tables_dir).customer_accounts)
+    """Merge the customer change feed into the table of current customers: one tidied record per customer."""
+    return merge_delivery(customer_current_state_of(Tables(spark, tables_dir).customer_accounts),
+                          _target(spark, tables_dir, "customers"), ["customerkey"], "updated_at")
+
+
+def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the customer change feed into a table of all versions with the period in which each was valid.
+
+    A late version takes its place between its neighbours; a delivery without new versions changes nothing.
+    """
+    versions = tidy_customers(Tables(spark, tables_dir).customer_accounts.select(*CUSTOMER_COLUMNS)
+                              .dropDuplicates(["customerkey", "updated_at"])).withColumnRenamed("updated_at", "valid_from")
+    table = _target(spark, tables_dir, "customer_history")
+    held = table.read()
+    if held is not None:
+        new = versions.join(held.select("customerkey", "valid_from"), ["customerkey", "valid_from"], "left_anti")
+        if new.isEmpty():
+            return held
+        versions = held.select(*versions.columns).union(new.select(*versions.columns))
+    next_from = F.lead("valid_from").over(Window.partitionBy("customerkey").orderBy("valid_from"))
+    table.write(versions.withColumn("valid_to", next_from).withColumn("is_current", F.col("valid_to").isNull()), table.next_version())
+    return table.read()
+
+
+def _target(spark: SparkSession, tables_dir: str, name: str) -> VersionedTable:
+    return VersionedTable(spark, settings.output_path(spark, "current", name, settings.source_tag(tables_dir)))
 
 
 SALES_FACT_TABLE_KEY = "spark.tidemark.salesFactTable"
+#: Table property that names the folder a fact table was derived from.
+FACT_SOURCE = "tidemark.tablesDir"
 
 
 def clean_sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales fact: distinct lines of non-cancelled current orders with net amounts.
 
     When the session names a materialised fact table in ``spark.tidemark.salesFactTable`` (the
-    nightly refresh writes one, bucketed by order), every report reads that table instead of
-    re-deduplicating lines and re-picking order versions. Unset, the fact is derived from the sources.
+    nightly refresh writes one, bucketed by order), reports on the same ``tables_dir`` read that table
+    instead of re-deduplicating lines and re-picking order versions. Otherwise the fact is derived.
     """
     table = spark.conf.get(SALES_FACT_TABLE_KEY, None)
     if table and spark.catalog.tableExists(table):
-        return spark.table(table).select(*SALES_LINE_COLUMNS)
+        source = spark.sql(f"SHOW TBLPROPERTIES {quote_identifier(table)} ('{FACT_SOURCE}')").first()["value"]
+        if source == settings.source_tag(tables_dir):
+            return spark.table(table).select(*SALES_LINE_COLUMNS)
+    return derive_sales_lines(spark, tables_dir)
+
+
+def write_sales_fact(spark: SparkSession, tables_dir: str, table: str, buckets: int) -> DataFrame:
+    """Derive the sales fact from its sources and write it as ``table``, bucketed by order."""
+    replace_table(derive_sales_lines(spark, tables_dir), table, bucket_by=(buckets, "salesorderkey"))
+    spark.sql(f"ALTER TABLE {quote_identifier(table)} SET TBLPROPERTIES ('{FACT_SOURCE}' = '{settings.source_tag(tables_dir)}')")
+    return spark.table(table)
+
+
+def derive_sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sales fact from order lines and orders, whatever fact table the session names."""
     t = Tables(spark, tables_dir)
     current = latest_per_key(t.sales_orders.select(*FACT_ORDER_COLUMNS), ["salesorderkey"], "loaded_at")
     return clean_sales_lines_of(t.sales_order_lines, current)
@@ -180,3 +224,16 @@ FROM (
   FROM customer_accounts
 ) WHERE rn = 1
 """
+
+CUSTOMER_HISTORY_SQL = """
+SELECT customerkey, nfc_normalize(first_name) AS first_name, nfc_normalize(last_name) AS last_name,
+       CASE WHEN length(e) - length(replace(e, '@', '')) = 1 AND NOT regexp_matches(e, '\\s')
+            THEN e END AS email,
+       birth_date, yearly_income, lower(trim(segment)) AS segment, address_line, city, country,
+       created_at, updated_at AS valid_from, valid_to, valid_to IS NULL AS is_current
+FROM (
+  SELECT *, lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS e,
+         lead(updated_at) OVER (PARTITION BY customerkey ORDER BY updated_at) AS valid_to
+  FROM (SELECT DISTINCT ON (customerkey, updated_at) * FROM customer_accounts)
+)
+"""

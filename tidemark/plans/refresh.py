@@ -6,7 +6,7 @@ publish the model views; materialise the sales fact once as a table bucketed by
 forecasts, model scores and stock risk, all computed from that table. Writing the fact cuts the
 lineage: the five downstream steps read it instead of re-deduplicating lines and re-picking order
 versions from the raw feeds each time, and a lost executor only recomputes from the written table.
-Set ``spark.tidemark.salesFactTable=fact_sales_lines`` to point every other report at it as well.
+Set ``spark.tidemark.salesFactTable=fact_sales_lines`` to let the other reports on the same tables read it as well.
 The result is a step manifest: one row per published output with the rows it holds.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.plans import dimensions, ingest, inventory, models, sales
 from tidemark.plans.customers import customer_features_of
-from tidemark.plans.orders import clean_sales_lines
+from tidemark.plans.orders import write_sales_fact
 from tidemark.sinks.catalog import replace_table
 from tidemark.sources.tables import Tables
 from tidemark.streaming import jobs as streams
@@ -42,8 +42,7 @@ def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
         steps.append(("staging_views", row["view_name"], int(row["rows"])))
 
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    replace_table(clean_sales_lines(spark, tables_dir), FACT_TABLE, bucket_by=(buckets, "salesorderkey"))
-    fact = spark.table(FACT_TABLE)
+    fact = write_sales_fact(spark, tables_dir, FACT_TABLE, buckets)
     record("clean_sales_lines", FACT_TABLE, fact)
 
     record("sales_forecast", "monthly_forecast.csv",

@@ -24,7 +24,6 @@ from tidemark.plans.orders import (
     CUSTOMER_CURRENT_STATE_SQL,
     clean_sales_lines,
     clean_sales_lines_of,
-    current_orders,
     current_orders_of,
     customer_current_state_of,
 )
@@ -191,7 +190,7 @@ def salesperson_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_fulfillment_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly mean days to ship and share shipped after the due date."""
-    shipped = current_orders(spark, tables_dir).where(
+    shipped = current_orders_of(Tables(spark, tables_dir).sales_orders).where(
         (tidy_label("status") == "shipped") & F.col("ship_date").isNotNull()
     )
     return shipped.groupBy(month_start("order_date").alias("Month")).agg(

@@ -11,6 +11,8 @@ storage through configuration alone:
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_KEY = "spark.tidemark.outputDir"
@@ -34,6 +36,11 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark), *parts])
 
 
+def source_tag(*parts: str) -> str:
+    """Short name for a source (and whatever else tells two targets apart), for use in a path."""
+    return hashlib.sha1("|".join(part.rstrip("/") for part in parts).encode()).hexdigest()[:12]
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared checkpoint folder named by the session; set one only when it is missing."""
     configured = spark.conf.get(CHECKPOINT_DIR_KEY, None)

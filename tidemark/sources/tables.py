@@ -16,6 +16,7 @@ SOURCE_TABLES = (
     "sales_orders",
     "sales_order_lines",
     "inventory_snapshots",
+    "reseller_exports",
 )
 
 

@@ -8,20 +8,18 @@ not read again, and a micro-batch replayed after a failure rewrites the same out
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark import settings
-from tidemark.functions.dates import instant_utc_date, wall_clock_as_instant
+from tidemark.functions.dates import instant_utc_date, instant_wall_clock, wall_clock_as_instant
 from tidemark.functions.nulls import null_tokens_to_null
 from tidemark.plans.orders import CUSTOMER_COLUMNS, ORDER_COLUMNS, tidy_customers
 from tidemark.sources.delimited import HEADER_RECORD, parse_csv_files
 from tidemark.sources.tables import table_path
-from tidemark.streaming.sources import exists, file_stream
-from tidemark.streaming.upsert import VersionedTable, upsert_stream
+from tidemark.streaming.sources import exists, file_stream, source_generation
+from tidemark.streaming.upsert import VersionedTable, upsert_stream, version_number
 
 RESELLER_FILES = r"^Reseller_Sales_dirty_[^/]*\.csv$"
 RESELLER_FIELDS = [
@@ -36,8 +34,7 @@ def _state(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
     The checkpoint is keyed by the output root as well, so pointing a session at a new output
     folder starts a new stream instead of resuming one whose target is elsewhere.
     """
-    key = f"{source.rstrip('/')}|{settings.output_root(spark)}"
-    tag = hashlib.sha1(key.encode()).hexdigest()[:12]
+    tag = settings.source_tag(source, settings.output_root(spark))
     return settings.output_path(spark, "streams", job, tag), settings.checkpoint_path(spark, "streams", job, tag)
 
 
@@ -67,7 +64,9 @@ def order_upsert(spark: SparkSession, source: str, target: str, checkpoint: str,
     """Merge the order feed at ``source`` into ``target``, newest ``loaded_at`` winning per order."""
     schema = _schema(spark, source)
     stream = file_stream(spark, source, schema, max_files_per_trigger=max_files_per_trigger)
-    upsert_stream(stream.select(*ORDER_COLUMNS), target, checkpoint, ["salesorderkey"], "loaded_at").awaitTermination()
+    generation, checkpoint = source_generation(spark, source, checkpoint)
+    upsert_stream(stream.select(*ORDER_COLUMNS), target, checkpoint, ["salesorderkey"], "loaded_at",
+                  generation=generation).awaitTermination()
     return _current_or_empty(spark, target, StructType([schema[c] for c in ORDER_COLUMNS]))
 
 
@@ -76,8 +75,9 @@ def customer_upsert(spark: SparkSession, source: str, target: str, checkpoint: s
     """Merge the customer change feed into ``target``, newest ``updated_at`` winning, rows tidied."""
     schema = _schema(spark, source)
     stream = file_stream(spark, source, schema, max_files_per_trigger=max_files_per_trigger)
+    generation, checkpoint = source_generation(spark, source, checkpoint)
     query = upsert_stream(stream.select(*CUSTOMER_COLUMNS), target, checkpoint, ["customerkey"], "updated_at",
-                          prepare=tidy_customers)
+                          prepare=tidy_customers, generation=generation)
     query.awaitTermination()
     return _current_or_empty(spark, target, StructType([schema[c] for c in CUSTOMER_COLUMNS]))
 
@@ -110,17 +110,18 @@ def hourly_product_units(spark: SparkSession, source: str, target: str, checkpoi
     stream = file_stream(spark, source, _schema(spark, source), max_files_per_trigger=max_files_per_trigger)
     lines = stream.where(F.col("productkey").isNotNull())
     if lateness:
-        lines = lines.withWatermark("loaded_at", lateness).dropDuplicatesWithinWatermark(
+        lines = lines.withColumn("loaded_at", wall_clock_as_instant("loaded_at")).withWatermark("loaded_at", lateness).dropDuplicatesWithinWatermark(
             ["salesorderkey", "line_number"])
     else:
         lines = lines.dropDuplicates(["salesorderkey", "line_number"])
     hourly = lines.groupBy(F.window("loaded_at", "1 hour").alias("w"), "productkey").agg(
         F.count(F.lit(1)).alias("lines"),
         F.coalesce(F.sum("order_qty"), F.lit(0)).cast("bigint").alias("units"),
-    ).select(F.col("w.start").alias("window_start"), "productkey", "lines", "units")
+    ).select((instant_wall_clock("w.start") if lateness else F.col("w.start")).alias("window_start"), "productkey", "lines", "units")
+    generation, checkpoint = source_generation(spark, source, checkpoint)
     table = VersionedTable(spark, target)
     query = (hourly.writeStream.outputMode("complete")
-             .foreachBatch(lambda batch, batch_id: table.write(batch, batch_id))
+             .foreachBatch(lambda batch, batch_id: table.write(batch, version_number(generation, batch_id)))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return _current_or_empty(spark, target, "window_start TIMESTAMP_NTZ, productkey BIGINT, lines BIGINT, units BIGINT")
@@ -147,6 +148,10 @@ def late_order_counts(spark: SparkSession, source: str, target: str, checkpoint:
               .withWatermark("event_time", lateness)
               .dropDuplicatesWithinWatermark(["salesorderkey"]))
     daily = orders.groupBy(F.window("event_time", "1 day").alias("w")).agg(F.count(F.lit(1)).alias("orders"))
+    generation, checkpoint = source_generation(spark, source, checkpoint)
+    if generation:
+        # A file sink remembers the batches it holds, so each content of a single file has its own folder.
+        target = f"{target}/{generation}"
     out = daily.select(instant_utc_date(F.col("w.start")).alias("order_day"), "orders")
     query = (out.writeStream.outputMode("append").format("parquet").option("path", target)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -194,6 +199,8 @@ def ingest_landing_stream(spark: SparkSession, source: str, target: str, checkpo
         (reseller_rows(batch).withColumn("ingest_batch", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("ingest_batch").parquet(target))
 
+    # A replaced single file is one batch again and takes the place of the earlier one.
+    _, checkpoint = source_generation(spark, source, checkpoint)
     query = (stream.select("file_name", "landed_at", "content").writeStream.foreachBatch(append)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -35,6 +37,24 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def source_generation(spark: SparkSession, source: str, checkpoint: str) -> tuple[int, str]:
+    """Number of the content now at ``source``, and the checkpoint folder that follows it.
+
+    A folder only gains files, so it has one generation. A single file that was replaced keeps its
+    name, and a stream would take it for the one it has read; each content of such a file (told by
+    its time and length) is therefore followed by a checkpoint of its own and read from the start.
+    """
+    path, fs = _path(spark, source)
+    status = fs.getFileStatus(path)
+    if status.isDirectory():
+        return 0, checkpoint
+    content = f"{status.getModificationTime()}-{status.getLen()}"
+    names = [re.fullmatch(r"(\d+)-(\d+-\d+)", name) for name in child_names(spark, checkpoint)]
+    number, newest = max([(int(name[1]), name[2]) for name in names if name], default=(0, ""))
+    number += newest != content
+    return number, f"{checkpoint}/{number}-{content}"
+
+
 def file_stream(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
                 max_files_per_trigger: int | None = None, options: dict[str, str] | None = None) -> DataFrame:
     """A streaming read of the files at ``path`` (a folder, or a single file watched in its folder).

@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators.latest import latest_per_key
@@ -39,6 +40,9 @@ class VersionedTable:
                     found.append(int(name[len(VERSION_PREFIX):]))
         return sorted(found)
 
+    def next_version(self) -> int:
+        return max(self.versions(), default=-1) + 1
+
     def version_path(self, version: int) -> str:
         return f"{self.path}/{VERSION_PREFIX}{version}"
 
@@ -54,6 +58,11 @@ class VersionedTable:
         touch(self.spark, f"{path}/{COMMIT_MARKER}")
 
 
+def version_number(generation: int, batch_id: int) -> int:
+    """Version that a micro-batch writes; those of a later generation of the source come later."""
+    return (generation << 32) + batch_id
+
+
 def merge_newest(batch: DataFrame, target: VersionedTable, batch_id: int, keys: Sequence[str],
                  version: str) -> None:
     """Write version ``batch_id`` of ``target``: newest row per key of the previous version and ``batch``."""
@@ -63,22 +72,35 @@ def merge_newest(batch: DataFrame, target: VersionedTable, batch_id: int, keys:
 
 
 def upsert_stream(stream: DataFrame, target_path: str, checkpoint: str, keys: Sequence[str], version: str,
-                  prepare: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
+                  prepare: Callable[[DataFrame], DataFrame] | None = None, generation: int = 0) -> StreamingQuery:
     """Start a query that merges every micro-batch of ``stream`` into the versioned target.
 
-    ``prepare`` tidies each batch before the merge (it must not change keys or versions). The query
-    processes what is available and stops; run it again to pick up new files.
+    ``prepare`` tidies each batch before the merge (it must not change keys or versions). A source
+    that starts over with a new checkpoint needs a higher ``generation``, so that its batches come
+    after those already merged. The query processes what is available and stops; run it again to
+    pick up new files.
     """
     spark = stream.sparkSession
     target = VersionedTable(spark, target_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = prepare(batch) if prepare else batch
-        merge_newest(rows, target, batch_id, keys, version)
+        merge_newest(rows, target, version_number(generation, batch_id), keys, version)
 
     return (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
-def read_current(spark: SparkSession, target_path: str) -> DataFrame | None:
-    return VersionedTable(spark, target_path).read()
+def merge_delivery(delivery: DataFrame, target: VersionedTable, keys: Sequence[str], version: str) -> DataFrame:
+    """Merge one delivered batch into ``target`` and return what it now holds.
+
+    A delivery without newer rows leaves the target as it is.
+    """
+    held = target.read()
+    if held is not None:
+        known = held.select(*keys, F.col(version).alias("_held"))
+        newer = F.col("_held").isNull() | (F.col("_held") < F.col(version))
+        if delivery.join(known, list(keys), "left").where(newer).isEmpty():
+            return held
+    merge_newest(delivery, target, target.next_version(), keys, version)
+    return target.read()
