@@ -194,3 +194,45 @@ def test_json_roundtrip_matches_sql(spark, tables_dir):
 
     assert_same_rows(exports.json_export_roundtrip(spark, tables_dir),
                      duckdb_frame(tables_dir, exports.JSON_EXPORT_ROUNDTRIP_SQL), ["customerkey"])
+
+
+def _landed(spark, files):
+    return spark.createDataFrame(files, "file_name string, content string").selectExpr(
+        "file_name", "timestamp_ntz'2024-01-01' AS landed_at", "content")
+
+
+def test_columns_get_the_type_that_fits_every_value(spark, tmp_path):
+    header = "a,b,c,d,e,f,g,h\n"
+    rows = ["1, 2.5,TRUE,x,,9223372036854775808,1.5, true\n", "-7,1e3,false,NA,NA,1,99999999999999999999,false\n", "NA,-inf,,1,,2,3,true\n"]
+    landing = _landed(spark, [("T_dirty.csv", header + "".join(rows)), ("H_dirty.csv", "only,header\n")])
+    types = {(r.file_name, r.column_name): r.type for r in ingest.column_types_of(ingest.parsed_csv(landing)).collect()}
+    assert [types["T_dirty.csv", name] for name in "abcdefgh"] == [
+        "bigint", "double", "boolean", "string", "double", "string", "string", "string"]
+    assert types["H_dirty.csv", "only"] == "string"
+    results = ingest.publish_csv_datasets(spark, landing, str(tmp_path))
+    assert all(r.table_error is None and r.file_error is None for r in results)
+    table = spark.table("staging_T_cleaned")
+    assert [kind for _, kind in table.dtypes] == ["bigint", "double", "boolean", "string", "double", "string", "string", "string"]
+    assert {(r.a, r.b, r.c, r.h) for r in table.collect()} == {
+        (1, 2.5, True, " true"), (-7, 1000.0, False, "false"), (None, float("-inf"), None, "true")}
+
+
+def test_documents_keep_their_types(spark, tmp_path):
+    content = '[{"A b": 1.50, "t": "1", "n": null, "o": {"k": [1, "é\\"", true]}, "i": Infinity, "x": NaN}, null]'
+    results = ingest.publish_json_datasets(spark, _landed(spark, [("D_dirty.json", content)]), str(tmp_path))
+    assert [(r.rows, r.table_error, r.file_error) for r in results] == [(2, None, None)]
+    for folder in ("collections/D_cleaned", "json/D_cleaned.json"):
+        lines = [line for path in glob.glob(f"{tmp_path}/{folder}/part-*") for line in open(path, encoding="utf-8")]
+        assert [json.loads(line) for line in lines] == [
+            {"a_b": 1.5, "t": "1", "n": None, "o": {"k": [1, 'é"', True]}, "i": "Infinity", "x": None}, dict.fromkeys(["a_b", "t", "n", "o", "i", "x"])]
+
+
+def test_a_failed_output_stops_nothing_else(spark, tmp_path):
+    (tmp_path / "cleaned").write_text("a file where the folder of exports should be")
+    landing = _landed(spark, [("F_dirty.csv", "a\n1\n"), ("V.v1.csv", "a\n1\n"), ("V.v2.csv", "a\n1\n2\n"), ("G_dirty.json", '[{"a": 1}]')])
+    log = {(r.file_name, r.output): (r.status, r.rows) for r in ingest.publishing_log_of(spark, landing, str(tmp_path)).collect()}
+    assert log == {
+        ("F_dirty.csv", "table"): ("written", 1), ("F_dirty.csv", "csv_file"): ("failed", None),
+        ("V.v1.csv", "table"): ("written", 1), ("V.v1.csv", "csv_file"): ("failed", None),
+        ("V.v2.csv", "table"): ("written", 2), ("V.v2.csv", "csv_file"): ("failed", None),
+        ("G_dirty.json", "collection"): ("written", 1), ("G_dirty.json", "json_file"): ("written", 1)}

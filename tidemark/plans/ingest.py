@@ -5,35 +5,39 @@ A run treats every landed file as its own dataset. Parsing is one distributed jo
 only per-file metadata (names, headers, counts) is collected to the driver, which then publishes
 each dataset: CSV datasets replace ``staging_<dataset>`` and are exported as CSV under ``cleaned/``;
 JSON datasets replace the document collection ``<dataset>`` and are exported as JSON records under
-``json/``. Publishing jobs run concurrently from a small thread pool, and a failed table write is
-reported without stopping the file export or the other datasets.
+``json/``. Publishing jobs run concurrently from a small thread pool, and a failed write is reported
+(``publishing_log``) without stopping the dataset's other output or the other datasets.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
+from collections import defaultdict
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark import settings
 from tidemark.functions.names import normalize_name_array
-from tidemark.functions.nulls import nan_to_null, null_tokens_to_null
-from tidemark.sinks.catalog import replace_collection, replace_table
-from tidemark.sinks.files import read_csv, write_csv, write_json
+from tidemark.functions.nulls import null_tokens_to_null
+from tidemark.sinks.catalog import replace_table
+from tidemark.sinks.files import read_csv, write_csv
 from tidemark.sources.delimited import HEADER_RECORD, parse_csv_files
-from tidemark.sources.json_text import json_records, parse_json_files
+from tidemark.sources.json_text import json_documents, json_records, parse_json_files
 from tidemark.sources.landing import CSV, JSON, discovered_files, with_naming
 from tidemark.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
 PUBLISH_THREADS = 8
-# A dataset larger than this is spread over several write tasks (and output files).
-ROWS_PER_WRITE_TASK = 1_000_000
+# A landed file is parsed in one task; its records are kept in files of this size, which later tasks share.
+RECORDS_PER_FILE = 1_000_000
 
 
 def landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,119 +182,135 @@ def manifest_of(landing: DataFrame, csv_parsed: DataFrame | None = None,
     )
 
 
+# ---------------------------------------------------------------------------------------------
+# Column types
+# ---------------------------------------------------------------------------------------------
+
+_WHOLE = r"^ *[+-]?[0-9]+ *\z"
+_NUMBER = r"^ *[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity)) *\z"
+
+
+def column_types_of(parsed: DataFrame) -> DataFrame:
+    """``file_name``, ``position``, ``column_name`` and ``type`` of every column of the CSV files that load.
+
+    The type is the first of bigint, double and boolean that fits every value, else string. One
+    aggregate over all cells, combined before the shuffle, types all files at once.
+    """
+    # The header record takes part without a value, so that columns without data records are typed too.
+    cells = parsed.where(F.col("error").isNull() & (F.col("record_no") >= HEADER_RECORD)).select(
+        "file_name", (F.col("record_no") > HEADER_RECORD).alias("is_data"), "fields",
+        F.posexplode(normalize_name_array(F.col("header"))).alias("at", "column_name"),
+    ).select("file_name", "is_data", (F.col("at") + 1).cast("int").alias("position"), "column_name",
+             F.when(F.col("is_data"), null_tokens_to_null(F.try_element_at("fields", (F.col("at") + 1).cast("int")))).alias("value"))
+    value, whole = F.col("value"), F.col("value").rlike(_WHOLE)
+    fits = F.trim(value).try_cast("bigint").isNotNull()
+    counted = cells.groupBy("file_name", "position", "column_name").agg(
+        F.count_if("is_data").alias("records"), F.count("value").alias("filled"),
+        F.count_if(whole & fits).alias("whole"), F.count_if(whole & ~fits).alias("too_long"),
+        F.count_if(value.rlike(_NUMBER)).alias("numbers"), F.count_if(F.lower(value).isin("true", "false")).alias("truths"))
+    filled = F.col("filled")
+    kind = (F.when(F.col("records") == 0, "string").when(filled == 0, "double")
+            .when(F.col("whole") == filled, "bigint").when((F.col("numbers") == filled) & (F.col("too_long") == 0), "double")
+            .when(F.col("truths") == filled, "boolean").otherwise("string"))
+    return counted.select("file_name", "position", "column_name", kind.alias("type"))
+
+
 # ---------------------------------------------------------------------------------------------
 # Publishing
 # ---------------------------------------------------------------------------------------------
 
 @dataclass
 class PublishResult:
+    """What became of one landed file: its table or collection, and its exported file."""
+
     file_name: str
-    dataset: str
+    format: str
     target: str
+    clean_file_name: str
     rows: int
     columns: list[str]
     table_error: str | None = None
-    extra: dict = field(default_factory=dict)
-
-
-def _winners(files: list) -> list:
-    """One file per dataset name (compared ignoring case, as catalogs do): the latest landed."""
-    chosen: dict[str, object] = {}
-    for f in sorted(files, key=lambda r: (r["landed_at"] is None, r["landed_at"], r["file_name"])):
-        chosen[f["dataset"].lower()] = f
-    return list(chosen.values())
+    file_error: str | None = None
 
 
-def _spread(rows: DataFrame, count: int) -> DataFrame:
-    """Split one file's records over write tasks; a file is parsed in one task but need not be written in one."""
-    tasks = -(-count // ROWS_PER_WRITE_TASK)
-    return rows.repartition(tasks) if tasks > 1 else rows
+def _attempt(write: Callable[[], None], output: str) -> str | None:
+    """Run one write; a failure is logged and returned, so that the other outputs still get written."""
+    try:
+        write()
+    except Exception as exc:
+        log.warning("%s not written: %s", output, exc)
+        return (str(exc).splitlines() or [""])[0] or type(exc).__name__
+    return None
 
 
-def csv_dataset_frame(records: DataFrame, file_name: str, names: list[str], count: int = 0) -> DataFrame:
-    """The wide frame of one CSV dataset: one string column per header name, tokens as nulls."""
-    rows = _spread(records.where(F.col("file_name") == file_name), count)
-    return rows.select(*[null_tokens_to_null(F.try_element_at(F.col("fields"), F.lit(i + 1))).alias(n)
-                         for i, n in enumerate(names)])
+def _by_file(spark: SparkSession, records: DataFrame) -> DataFrame:
+    """The records written once, one folder per landed file, so that publishing a file reads only its own."""
+    path = settings.checkpoint_path(spark, "landing", uuid.uuid4().hex)
+    records.write.option("maxRecordsPerFile", str(RECORDS_PER_FILE)).partitionBy("file_name").parquet(path)
+    fields = [field for field in records.schema if field.name != "file_name"] + [records.schema["file_name"]]
+    return spark.read.schema(StructType(fields)).parquet(path)
 
 
-def json_dataset_frame(records: DataFrame, file_name: str, names: list[str], count: int = 0) -> DataFrame:
-    rows = _spread(records.where(F.col("file_name") == file_name), count)
-    wide = rows.select(*[F.try_element_at(F.col("values"), F.lit(i + 1)).alias(n) for i, n in enumerate(names)])
-    return nan_to_null(wide)
+def _publish_all(files: list, publish: Callable[[Row], PublishResult]) -> list[PublishResult]:
+    """Publish datasets side by side; files that share a dataset name go in landing order, so the latest stays."""
+    datasets = defaultdict(list)
+    for file in sorted(files, key=lambda f: (f["landed_at"] is None, f["landed_at"], f["file_name"])):
+        datasets[file["dataset"].lower()].append(file)
+    with ThreadPoolExecutor(max_workers=PUBLISH_THREADS) as pool:
+        return [result for results in pool.map(lambda group: [publish(file) for file in group], datasets.values()) for result in results]
 
 
 def publish_csv_datasets(spark: SparkSession, landing: DataFrame, out_root: str,
                          jdbc_url: str | None = None, parsed: DataFrame | None = None) -> list[PublishResult]:
-    """Replace ``staging_<dataset>`` and export ``cleaned/<clean_file_name>`` for loaded CSV files.
+    """Replace the typed table ``staging_<dataset>`` and export ``cleaned/<clean_file_name>`` for loaded CSV files.
 
-    ``parsed`` is the output of :func:`parsed_csv`; when omitted the files are parsed (once) here.
+    ``parsed`` is the output of :func:`parsed_csv`; when omitted the files are parsed (once) here. The
+    exported file keeps every value as it was landed.
     """
-    own = parsed is None
-    parsed = parsed_csv(landing).persist(StorageLevel.MEMORY_AND_DISK) if own else parsed
-    records = csv_data_records(parsed)
-    try:
-        status = parsed.groupBy("file_name").agg(
-            F.max("error").alias("error"), F.count_if(F.col("record_no") > HEADER_RECORD).alias("rows")
-        ).where(F.col("error").isNull()).drop("error")
-        meta = (with_naming(discovered_files(landing)).where(F.col("format") == CSV)
-                .join(status, "file_name")
-                .join(parsed.where(F.col("record_no") == HEADER_RECORD)
-                      .select("file_name", normalize_name_array(F.col("fields")).alias("names")), "file_name")
-                .select("file_name", "landed_at", "dataset", "clean_file_name", "target", "rows", "names")
-                .collect())
-
-        def publish(f) -> PublishResult:
-            names = list(f["names"])
-            frame = csv_dataset_frame(records, f["file_name"], names, int(f["rows"]))
-            result = PublishResult(f["file_name"], f["dataset"], f["target"], int(f["rows"]), names)
-            try:
-                replace_table(frame, f["target"], jdbc_url)
-            except Exception as exc:
-                # Keep going: the file export below still runs and the failure is reported.
-                log.warning("staging table %s not written: %s", f["target"], exc)
-                result.table_error = str(exc).splitlines()[0] if str(exc) else type(exc).__name__
-            write_csv(frame, f"{out_root}/cleaned/{f['clean_file_name']}")
-            return result
-
-        with ThreadPoolExecutor(max_workers=PUBLISH_THREADS) as pool:
-            return list(pool.map(publish, _winners(meta)))
-    finally:
-        if own:
-            parsed.unpersist()
+    settings.checkpoint_root(spark)
+    parsed = parsed_csv(landing).checkpoint() if parsed is None else parsed
+    records = _by_file(spark, csv_data_records(parsed).select("file_name", "fields"))
+    rows = parsed.groupBy("file_name").agg(F.count_if(F.col("record_no") > HEADER_RECORD).alias("rows"))
+    columns = column_types_of(parsed).groupBy("file_name").agg(
+        F.array_sort(F.collect_list(F.struct("position", "column_name", "type"))).alias("columns"))
+    files = (with_naming(discovered_files(landing)).join(rows, "file_name").join(columns, "file_name")
+             .select("file_name", "landed_at", "dataset", "clean_file_name", "target", "rows", "columns").collect())
+
+    def publish(f: Row) -> PublishResult:
+        own = records.where(F.col("file_name") == f["file_name"])
+        texts = [null_tokens_to_null(F.try_element_at("fields", F.lit(c["position"]))) for c in f["columns"]]
+        names = [c["column_name"] for c in f["columns"]]
+        typed = [text if c["type"] == "string" else F.trim(text).try_cast(c["type"]) for text, c in zip(texts, f["columns"])]
+        table = own.select(*[value.alias(name) for value, name in zip(typed, names)])
+        export = own.select(*[text.alias(name) for text, name in zip(texts, names)])
+        return PublishResult(
+            f["file_name"], CSV, f["target"], f["clean_file_name"], int(f["rows"]), names,
+            _attempt(lambda: replace_table(table, f["target"], jdbc_url), f["target"]),
+            _attempt(lambda: write_csv(export, f"{out_root}/cleaned/{f['clean_file_name']}"), f["clean_file_name"]))
+
+    return _publish_all(files, publish)
 
 
 def publish_json_datasets(spark: SparkSession, landing: DataFrame, out_root: str,
-                          collection_format: str = "text", parsed: DataFrame | None = None) -> list[PublishResult]:
-    """Replace the collection ``<dataset>`` and export ``json/<clean_file_name>`` for loaded JSON files."""
-    own = parsed is None
-    parsed = parsed_json(landing).persist(StorageLevel.MEMORY_AND_DISK) if own else parsed
-    try:
-        records = json_records(parsed)
-        meta = (with_naming(discovered_files(landing)).where(F.col("format") == JSON)
-                .join(parsed.where(F.col("error").isNull())
-                      .select("file_name", "names", F.size("records").alias("rows")), "file_name")
-                .select("file_name", "landed_at", "dataset", "clean_file_name", "target", "rows", "names")
-                .collect())
-
-        def publish(f) -> PublishResult:
-            names = list(f["names"])
-            frame = json_dataset_frame(records, f["file_name"], names, int(f["rows"]))
-            result = PublishResult(f["file_name"], f["dataset"], f["target"], int(f["rows"]), names)
-            try:
-                replace_collection(frame, f"{out_root}/collections/{f['target']}", collection_format)
-            except Exception as exc:
-                # Keep going: the JSON export below still runs and the failure is reported.
-                log.warning("collection %s not written: %s", f["target"], exc)
-                result.table_error = str(exc).splitlines()[0] if str(exc) else type(exc).__name__
-            write_json(frame, f"{out_root}/json/{f['clean_file_name']}")
-            return result
-
-        with ThreadPoolExecutor(max_workers=PUBLISH_THREADS) as pool:
-            return list(pool.map(publish, _winners(meta)))
-    finally:
-        if own:
-            parsed.unpersist()
+                          parsed: DataFrame | None = None) -> list[PublishResult]:
+    """Replace the collection ``<dataset>`` and export ``json/<clean_file_name>`` for loaded JSON files.
+
+    Both hold one JSON object per record, with numbers, booleans and nested values as they were landed.
+    """
+    settings.checkpoint_root(spark)
+    parsed = parsed_json(landing).checkpoint() if parsed is None else parsed
+    documents = _by_file(spark, json_documents(parsed))
+    loaded = parsed.where(F.col("error").isNull()).select("file_name", "names", F.size("records").alias("rows"))
+    files = (with_naming(discovered_files(landing)).join(loaded, "file_name")
+             .select("file_name", "landed_at", "dataset", "clean_file_name", "target", "rows", "names").collect())
+
+    def publish(f: Row) -> PublishResult:
+        own = documents.where(F.col("file_name") == f["file_name"]).select("document")
+        write = lambda folder, name: _attempt(lambda: own.write.mode("overwrite").text(f"{out_root}/{folder}/{name}"), name)
+        return PublishResult(f["file_name"], JSON, f["target"], f["clean_file_name"], int(f["rows"]), list(f["names"]),
+                             write("collections", f["target"]), write("json", f["clean_file_name"]))
+
+    return _publish_all(files, publish)
 
 
 def ingest_landing(spark: SparkSession, landing: DataFrame, out_root: str | None = None,
@@ -312,18 +332,46 @@ def ingest_landing_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_landing(spark, landing_files(spark, tables_dir))
 
 
+def _held(results: list[PublishResult]) -> list[PublishResult]:
+    """The result that each table or collection now holds: the last one written to it."""
+    return list({result.target.lower(): result for result in results if result.table_error is None}.values())
+
+
 def staging_table_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace each CSV dataset's staging table and report what each table now holds."""
     results = publish_csv_datasets(spark, landing_files(spark, tables_dir), settings.output_path(spark, "landing"))
-    rows = [(r.target, r.rows, r.columns) for r in results if r.table_error is None]
-    return spark.createDataFrame(rows, "table_name STRING, rows BIGINT, columns ARRAY<STRING>")
+    return spark.createDataFrame([(r.target, r.rows, r.columns) for r in _held(results)],
+                                 "table_name STRING, rows BIGINT, columns ARRAY<STRING>")
+
+
+def typed_staging_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace each CSV dataset's staging table and report the column types found in each file."""
+    landing = landing_files(spark, tables_dir)
+    settings.checkpoint_root(spark)
+    parsed = parsed_csv(landing).checkpoint()
+    publish_csv_datasets(spark, landing, settings.output_path(spark, "landing"), parsed=parsed)
+    return column_types_of(parsed)
 
 
 def document_collection_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace each JSON dataset's document collection and report its document count."""
     results = publish_json_datasets(spark, landing_files(spark, tables_dir), settings.output_path(spark, "landing"))
-    rows = [(r.target, r.rows) for r in results if r.table_error is None]
-    return spark.createDataFrame(rows, "collection STRING, documents BIGINT")
+    return spark.createDataFrame([(r.target, r.rows) for r in _held(results)], "collection STRING, documents BIGINT")
+
+
+def publishing_log_of(spark: SparkSession, landing: DataFrame, out_root: str) -> DataFrame:
+    results = publish_csv_datasets(spark, landing, out_root) + publish_json_datasets(spark, landing, out_root)
+    rows = []
+    for r in results:
+        table, file = ("table", "csv_file") if r.format == CSV else ("collection", "json_file")
+        for output, target, error in ((table, r.target, r.table_error), (file, r.clean_file_name, r.file_error)):
+            rows.append((r.file_name, output, target, "failed" if error else "written", None if error else r.rows, error))
+    return spark.createDataFrame(rows, "file_name STRING, output STRING, target STRING, status STRING, rows BIGINT, error STRING")
+
+
+def publishing_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish every landed dataset and report for each output whether it was written or why it failed."""
+    return publishing_log_of(spark, landing_files(spark, tables_dir), settings.output_path(spark, "landing"))
 
 
 # ---------------------------------------------------------------------------------------------
