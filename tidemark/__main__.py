@@ -29,11 +29,12 @@ from tidemark.plans import (
     refresh,
     revenue,
     sales,
+    warehouse,
 )
 from tidemark.streaming import jobs as streams
 
 JOB_MODULES = [orders, sales, customers, inventory, ingest, dimensions, exports, quality, models, refresh,
-               revenue, fulfilment, streams]
+               revenue, fulfilment, warehouse, streams]
 
 
 def available_jobs() -> dict:
