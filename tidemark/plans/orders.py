@@ -171,7 +171,7 @@ def clean_sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return derive_sales_lines(spark, tables_dir)
 
 
-def write_sales_fact(spark: SparkSession, tables_dir: str, table: str, buckets: int) -> DataFrame:
+def write_sales_fact(spark: SparkSession, table: str, tables_dir: str, buckets: int) -> DataFrame:
     """Derive the sales fact from its sources and write it as ``table``, bucketed by order."""
     replace_table(derive_sales_lines(spark, tables_dir), table, bucket_by=(buckets, "salesorderkey"))
     spark.sql(f"ALTER TABLE {quote_identifier(table)} SET TBLPROPERTIES ('{FACT_SOURCE}' = '{settings.source_tag(tables_dir)}')")

@@ -42,7 +42,7 @@ def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
         steps.append(("staging_views", row["view_name"], int(row["rows"])))
 
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    fact = write_sales_fact(spark, tables_dir, FACT_TABLE, buckets)
+    fact = write_sales_fact(spark, FACT_TABLE, tables_dir, buckets)
     record("clean_sales_lines", FACT_TABLE, fact)
 
     record("sales_forecast", "monthly_forecast.csv",
