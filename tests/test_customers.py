@@ -13,6 +13,7 @@ CASES = [
     (customers.customer_rfm_segments, customers.CUSTOMER_RFM_SEGMENTS_SQL, ["customerkey"]),
     (customers.customer_cohort_retention, customers.CUSTOMER_COHORT_RETENTION_SQL,
      ["cohort_month", "months_since"]),
+    (customers.customer_segment_migration, customers.CUSTOMER_SEGMENT_MIGRATION_SQL, ["Month", "from_segment", "to_segment"]),
     (customers.new_vs_returning_monthly, customers.NEW_VS_RETURNING_MONTHLY_SQL, ["Month"]),
 ]
 

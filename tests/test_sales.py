@@ -12,6 +12,7 @@ CASES = [
     (sales.sales_forecast_by_territory, sales.SALES_FORECAST_BY_TERRITORY_SQL,
      ["salesterritorykey", "Month"], 1e-7),
     (sales.product_demand_forecast, sales.PRODUCT_DEMAND_FORECAST_SQL, ["productkey", "Month"], 1e-7),
+    (sales.demand_forecast_backtest, sales.DEMAND_FORECAST_BACKTEST_SQL, ["productkey", "horizon"], 1e-6),
     (sales.sales_yoy_growth, sales.SALES_YOY_GROWTH_SQL, ["Month"], 1e-9),
     (sales.channel_mix_monthly, sales.CHANNEL_MIX_MONTHLY_SQL, ["Month", "channel"], 1e-9),
     (sales.sales_performance_rollup, sales.SALES_PERFORMANCE_ROLLUP_SQL,

@@ -54,8 +54,8 @@ def fill_month_gaps(series: DataFrame, value_cols: Sequence[str], by: Sequence[s
 def trend_seasonal_forecast(
     series: DataFrame,
     value_col: str,
-    cutoff: str,
-    horizon_last: str,
+    cutoff: str | Column,
+    horizon_last: str | Column,
     by: Sequence[str] = (),
     month_col: str = "Month",
     origin: tuple[int, int] = (2021, 1),
@@ -69,16 +69,15 @@ def trend_seasonal_forecast(
     months of that calendar month (0 if none); the forecast is their sum. A single training month
     gives a flat trend at its value. Output: one row per group with a training month and per month
     from its first month through ``horizon_last``, with the actual value (null where the series has
-    no row) and the forecast.
+    no row) and the forecast. With ``by``, both dates may be expressions over the grouping columns.
     """
     by = list(by)
     if not by:
         return _single_series_forecast(series, value_col, cutoff, horizon_last, month_col, origin, forecast_col)
-    cutoff_d = _dt.date.fromisoformat(cutoff)
-    last_d = _dt.date.fromisoformat(horizon_last)
+    cutoff, horizon_last = (F.lit(_dt.date.fromisoformat(day)) if isinstance(day, str) else day for day in (cutoff, horizon_last))
     t = month_index(month_col, *origin).cast("double")
     with_t = series.withColumn("_t", t)
-    train = with_t.where(F.col(month_col) < F.lit(cutoff_d))
+    train = with_t.where(F.col(month_col) < cutoff)
     fit = train.groupBy(*by).agg(
         F.regr_slope(F.col(value_col), F.col("_t")).alias("_slope"),
         F.regr_intercept(F.col(value_col), F.col("_t")).alias("_icpt"),
@@ -99,7 +98,7 @@ def trend_seasonal_forecast(
 
     spine = fit.select(
         *by, "_slope", "_icpt",
-        F.explode(F.sequence(F.col("_series_first"), F.lit(last_d), F.expr("INTERVAL 1 MONTH")))
+        F.explode(F.sequence(F.col("_series_first"), horizon_last, F.expr("INTERVAL 1 MONTH")))
         .alias(month_col),
     ).withColumn("_t", t).withColumn("_moy", F.month(month_col))
     with_season = spine.join(seasonal, by + ["_moy"], "left")

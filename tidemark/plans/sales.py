@@ -110,13 +110,15 @@ def sales_forecast_by_territory(spark: SparkSession, tables_dir: str) -> DataFra
                                    by=["salesterritorykey"])
 
 
+def monthly_product_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units sold per product and month with lines."""
+    lines = clean_sales_lines(spark, tables_dir).where(F.col("productkey").isNotNull())
+    return lines.groupBy("productkey", month_start("order_date").alias("Month")).agg(F.sum("order_qty").alias("units"))
+
+
 def product_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly unit forecast per product for January to June 2024."""
-    lines = clean_sales_lines(spark, tables_dir).where(F.col("productkey").isNotNull())
-    per_month = lines.groupBy("productkey", month_start("order_date").alias("Month")).agg(
-        F.sum("order_qty").alias("units")
-    )
-    series = fill_month_gaps(per_month, ["units"], by=["productkey"])
+    series = fill_month_gaps(monthly_product_units(spark, tables_dir), ["units"], by=["productkey"])
     forecast = trend_seasonal_forecast(series, "units", FORECAST_CUTOFF, FORECAST_LAST_MONTH,
                                        by=["productkey"], forecast_col="forecast_units")
     return forecast.where(F.col("Month") >= F.lit(FORECAST_CUTOFF).cast("date")).select(
@@ -124,6 +126,29 @@ def product_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def demand_forecast_backtest(spark: SparkSession, tables_dir: str, first_origin: str = "2022-01-01",
+                             last_origin: str = FORECAST_CUTOFF, horizon: int = 6) -> DataFrame:
+    """Mean error of the product demand forecast by how many months ahead it looks.
+
+    The forecast is replayed from every month between the two origins. Each replay fits only what was
+    sold before its origin, gaps included: a month without sales counts as zero only if the product had
+    sold again by then. Everything after the first aggregate is months of products, not sales.
+    """
+    settings.checkpoint_root(spark)
+    sold = monthly_product_units(spark, tables_dir).checkpoint()
+    origins = F.expr(f"sequence(DATE '{first_origin}', DATE '{last_origin}', INTERVAL 1 MONTH)")
+    known = sold.withColumn("origin", F.explode(origins)).where(F.col("Month") < F.col("origin"))
+    by = ["productkey", "origin"]
+    forecast = trend_seasonal_forecast(
+        fill_month_gaps(known, ["units"], by=by), "units", F.col("origin"), F.add_months("origin", horizon - 1),
+        by=by, forecast_col="forecast_units").where(F.col("Month") >= F.col("origin")).drop("units")
+    actual = fill_month_gaps(sold, ["units"], by=["productkey"])
+    ahead = (F.months_between("Month", "origin") + 1).cast("int")
+    return (forecast.join(actual, ["productkey", "Month"])
+            .groupBy("productkey", ahead.alias("horizon"))
+            .agg(F.count(F.lit(1)).alias("forecasts"), F.round(F.avg(F.abs(F.col("forecast_units") - F.col("units"))), 6).alias("mae")))
+
+
 def sales_yoy_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each month's net sales against the same month one year earlier."""
     monthly = monthly_sales(spark, tables_dir)
@@ -465,6 +490,31 @@ SELECT s.productkey, s.Month,
 FROM spine s LEFT JOIN seas ON seas.productkey = s.productkey AND month(s.Month) = seas.moy
 """
 
+DEMAND_FORECAST_BACKTEST_SQL = f"""
+WITH m AS (SELECT productkey, CAST(date_trunc('month', order_date) AS DATE) AS Month, sum(order_qty) AS units
+           FROM ({CLEAN_SALES_LINES_SQL}) WHERE productkey IS NOT NULL GROUP BY 1, 2),
+o AS (SELECT CAST(unnest(generate_series(DATE '2022-01-01', DATE '2024-01-01', INTERVAL 1 MONTH)) AS DATE) AS origin),
+b AS (SELECT productkey, origin, min(Month) AS lo, max(Month) AS hi FROM m JOIN o ON Month < origin GROUP BY 1, 2),
+train AS (SELECT s.productkey, origin, s.Month, coalesce(units, 0) AS units,
+                 CAST(date_diff('month', DATE '2021-01-01', s.Month) AS DOUBLE) AS t
+          FROM (SELECT productkey, origin, CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS Month FROM b) s
+          LEFT JOIN m USING (productkey, Month)),
+fit AS (SELECT productkey, origin, CASE WHEN count(*) > 1 THEN regr_slope(units, t) ELSE 0.0 END AS slope,
+               CASE WHEN count(*) > 1 THEN regr_intercept(units, t) ELSE avg(units) END AS icpt
+        FROM train GROUP BY 1, 2),
+season AS (SELECT productkey, origin, month(Month) AS moy, avg(units - icpt - slope * t) AS season
+           FROM train JOIN fit USING (productkey, origin) GROUP BY 1, 2, 3),
+ahead AS (SELECT *, CAST(origin + to_months(CAST(horizon - 1 AS INTEGER)) AS DATE) AS Month
+          FROM fit, (SELECT CAST(unnest(range(1, 7)) AS INTEGER) AS horizon)),
+last AS (SELECT productkey, max(Month) AS last_month FROM m GROUP BY 1)
+SELECT a.productkey, horizon, count(*) AS forecasts,
+       round(avg(abs(icpt + slope * date_diff('month', DATE '2021-01-01', a.Month) + coalesce(season, 0.0) - coalesce(units, 0))), 6) AS mae
+FROM ahead a JOIN last ON last.productkey = a.productkey AND a.Month <= last_month
+LEFT JOIN season s ON s.productkey = a.productkey AND s.origin = a.origin AND s.moy = month(a.Month)
+LEFT JOIN m ON m.productkey = a.productkey AND m.Month = a.Month
+GROUP BY 1, 2
+"""
+
 SALES_YOY_GROWTH_SQL = f"""
 WITH ms AS ({MONTHLY_SALES_SQL})
 SELECT a.Month, a.Actual AS revenue, p.Actual AS prior_revenue,
