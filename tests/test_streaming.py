@@ -1,6 +1,8 @@
 import os
 import tempfile
 
+import pytest
+from oracle import assert_same_rows, duckdb_frame
 from pyspark.sql import functions as F
 
 from tidemark.plans import orders
@@ -96,7 +98,8 @@ def test_late_order_drop_counts_at_most_all_orders(spark, tables_dir):
     per_day = {r.d: r.n for r in raw.groupBy(F.to_date("order_date").alias("d"))
                .agg(F.count_distinct("salesorderkey").alias("n")).collect()}
     rows = got.collect()
-    assert rows
+    # Days still open at the end of the feed are counted as well.
+    assert {r.order_day for r in rows} == set(per_day)
     for r in rows:
         assert r.orders <= per_day[r.order_day]
 
@@ -124,3 +127,31 @@ def test_hourly_units_with_bounded_lateness(spark, tables_dir, tmp_path):
     source = f"{tables_dir}/sales_order_lines.parquet"
     got = jobs.hourly_product_units(spark, source, str(tmp_path / "t"), str(tmp_path / "c"), lateness="2 days")
     _same(got, jobs.streaming_hourly_product_units(spark, tables_dir))
+
+
+@pytest.mark.parametrize("scale", ["tables_dir", "odd_tables_dir"])
+def test_daily_revenue_matches_sql(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    expected = duckdb_frame(folder, jobs.DAILY_REVENUE_SQL)
+    assert_same_rows(jobs.streaming_daily_revenue(spark, folder), expected, ["order_day", "channel"])
+    assert_same_rows(jobs.streaming_daily_revenue(spark, folder), expected, ["order_day", "channel"])
+
+
+def test_daily_revenue_follows_corrections_in_any_order(spark, small_tables_dir, tmp_path):
+    feeds = {}
+    for name, column in (("sales_orders", "loaded_at"), ("sales_order_lines", "line_number")):
+        parts = _split(spark.read.parquet(f"{small_tables_dir}/{name}.parquet"), str(tmp_path / name / "parts"), column, 3)
+        feeds[name] = (tmp_path / name / "feed", parts)
+        feeds[name][0].mkdir()
+
+    def run():
+        return jobs.daily_revenue(spark, *[str(feed) for feed, _ in feeds.values()], str(tmp_path / "t"), str(tmp_path / "c"), 1)
+
+    # The newest order versions come first and the first lines last, with a stop in between.
+    for feed, parts in feeds.values():
+        _feed(spark, parts[:2], feed)
+    run()
+    for feed, parts in feeds.values():
+        _feed(spark, parts[2:], feed)
+    run()
+    assert_same_rows(run(), duckdb_frame(small_tables_dir, jobs.DAILY_REVENUE_SQL), ["order_day", "channel"], 1e-7)

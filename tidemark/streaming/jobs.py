@@ -10,12 +10,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tidemark import settings
 from tidemark.functions.dates import instant_utc_date, instant_wall_clock, wall_clock_as_instant
 from tidemark.functions.nulls import null_tokens_to_null
-from tidemark.plans.orders import CUSTOMER_COLUMNS, ORDER_COLUMNS, tidy_customers
+from tidemark.operators.latest import latest_per_key
+from tidemark.plans.orders import (
+    CLEAN_SALES_LINES_SQL,
+    CUSTOMER_COLUMNS,
+    FACT_ORDER_COLUMNS,
+    ORDER_COLUMNS,
+    clean_sales_lines_of,
+    tidy_customers,
+)
 from tidemark.sources.delimited import HEADER_RECORD, parse_csv_files
 from tidemark.sources.tables import table_path
 from tidemark.streaming.sources import exists, file_stream, source_generation
@@ -139,8 +147,8 @@ def late_order_counts(spark: SparkSession, source: str, target: str, checkpoint:
                       options: dict[str, str] | None = None) -> DataFrame:
     """Orders per order day, dropping orders that arrive after the watermark has passed their day.
 
-    Each order counts once (its first arrival within the watermark). Days are appended to the target
-    once the watermark closes them, so the result holds the finalised days.
+    Each order counts once (its first arrival within the watermark). Every micro-batch brings the days
+    it changed up to date in the target, so days that the watermark has not closed yet are there too.
     """
     schema = spark.read.options(**(options or {})).parquet(source).schema
     stream = file_stream(spark, source, schema, max_files_per_trigger=max_files_per_trigger, options=options)
@@ -149,14 +157,20 @@ def late_order_counts(spark: SparkSession, source: str, target: str, checkpoint:
               .dropDuplicatesWithinWatermark(["salesorderkey"]))
     daily = orders.groupBy(F.window("event_time", "1 day").alias("w")).agg(F.count(F.lit(1)).alias("orders"))
     generation, checkpoint = source_generation(spark, source, checkpoint)
-    if generation:
-        # A file sink remembers the batches it holds, so each content of a single file has its own folder.
-        target = f"{target}/{generation}"
-    out = daily.select(instant_utc_date(F.col("w.start")).alias("order_day"), "orders")
-    query = (out.writeStream.outputMode("append").format("parquet").option("path", target)
+    # Counts start over with each content of a single file.
+    table = VersionedTable(spark, f"{target}/{generation}" if generation else target)
+
+    def update(changed: DataFrame, batch_id: int) -> None:
+        held = table.read(before=batch_id)
+        days = changed if held is None else held.unionByName(changed)
+        # A day's count only grows, so its greatest count is its newest.
+        table.write(days.groupBy("order_day").agg(F.max("orders").alias("orders")), batch_id)
+
+    query = (daily.select(instant_utc_date(F.col("w.start")).alias("order_day"), "orders")
+             .writeStream.outputMode("update").foreachBatch(update)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return _files_or_empty(spark, target, "order_day DATE, orders BIGINT")
+    return _current_or_empty(spark, table.path, "order_day DATE, orders BIGINT")
 
 
 def streaming_late_order_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -166,6 +180,76 @@ def streaming_late_order_drop(spark: SparkSession, tables_dir: str) -> DataFrame
     return late_order_counts(spark, source, target, checkpoint)
 
 
+# ---------------------------------------------------------------------------------------------
+# Two streams, one report
+# ---------------------------------------------------------------------------------------------
+
+REVENUE_LINE_COLUMNS = ["salesorderkey", "line_number", "productkey", "order_qty", "unit_price", "unit_price_discount"]
+
+
+def daily_revenue_of(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Orders and revenue per day and channel from order versions and lines as delivered."""
+    current = latest_per_key(orders, ["salesorderkey"], "loaded_at")
+    return (clean_sales_lines_of(lines, current)
+            .groupBy("salesorderkey", F.to_date("order_date").alias("order_day"), "channel").agg(F.sum("net_amount").alias("revenue"))
+            .groupBy("order_day", "channel").agg(F.count(F.lit(1)).alias("orders"), F.sum("revenue").alias("revenue")))
+
+
+def daily_revenue(spark: SparkSession, orders: str, lines: str, target: str, checkpoint: str,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep revenue per day and channel current from an order feed and a line feed, in any order of arrival.
+
+    Each micro-batch is appended to a log of both feeds. Only the orders it touches are looked up there:
+    what they gave before the batch is taken off the report and what they give now is added. The log is
+    never rewritten, and the report has a row per day and channel. A replayed batch writes the same again.
+    """
+    sources = {"orders": (orders, FACT_ORDER_COLUMNS), "lines": (lines, REVENUE_LINE_COLUMNS)}
+    schemas = {name: StructType([_schema(spark, path)[c] for c in columns]) for name, (path, columns) in sources.items()}
+    feeds = [file_stream(spark, path, _schema(spark, path), max_files_per_trigger=max_files_per_trigger).select(
+        *[(F.struct(*columns) if other == name else F.lit(None).cast(schemas[other])).alias(other) for other in sources])
+        for name, (path, columns) in sources.items()]
+    order_generation, checkpoint = source_generation(spark, orders, checkpoint)
+    line_generation, checkpoint = source_generation(spark, lines, checkpoint)
+    report = VersionedTable(spark, f"{target}/report")
+
+    def logged(name: str) -> DataFrame:
+        return spark.read.schema(StructType([*schemas[name], StructField("batch", LongType())])).parquet(f"{target}/{name}")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        # Order files and line files are replaced independently; either makes later batches newer.
+        number = version_number((order_generation << 15) + line_generation, batch_id)
+        for name in sources:
+            batch.where(F.col(name).isNotNull()).select(f"{name}.*").write.mode("overwrite").parquet(f"{target}/{name}/batch={number}")
+        touched = (logged("orders").where(F.col("batch") == number).select("salesorderkey")
+                   .union(logged("lines").where(F.col("batch") == number).select("salesorderkey")).distinct())
+        changes = []
+        for sign, known in ((-1, F.col("batch") < number), (1, F.col("batch") <= number)):
+            found = daily_revenue_of(*[logged(name).where(known).join(touched, "salesorderkey", "left_semi") for name in sources])
+            changes.append(found.select("order_day", "channel", (sign * F.col("orders")).alias("orders"), (sign * F.col("revenue")).alias("revenue")))
+        held = report.read(before=number)
+        rows = changes[0].unionByName(changes[1])
+        report.write((rows if held is None else rows.unionByName(held)).groupBy("order_day", "channel")
+                     .agg(F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue")).where("orders > 0"), number)
+
+    query = (feeds[0].unionByName(feeds[1]).writeStream.foreachBatch(update)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+    return _current_or_empty(spark, report.path, "order_day DATE, channel STRING, orders BIGINT, revenue DOUBLE")
+
+
+def streaming_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per day and channel, kept current while orders, corrections and lines arrive as streams."""
+    orders, lines = table_path(tables_dir, "sales_orders"), table_path(tables_dir, "sales_order_lines")
+    target, checkpoint = _state(spark, "daily_revenue", orders)
+    return daily_revenue(spark, orders, lines, target, checkpoint)
+
+
+DAILY_REVENUE_SQL = f"""
+SELECT CAST(order_date AS DATE) AS order_day, channel, count(DISTINCT salesorderkey) AS orders, sum(net_amount) AS revenue
+FROM ({CLEAN_SALES_LINES_SQL}) GROUP BY 1, 2
+"""
+
+
 # ---------------------------------------------------------------------------------------------
 # Incremental landing ingest
 # ---------------------------------------------------------------------------------------------
