@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidemark import settings
 from tidemark.functions.names import normalize_header_names
 from tidemark.plans import exports, ingest, orders
+from tidemark.sinks.files import read_csv, write_csv
 from tidemark.sources.delimited import split_records
 
 # Made-up landed files covering the shapes a landing zone receives.
@@ -183,10 +184,20 @@ def test_documents_restore_rows(spark, tables_dir):
     assert list(sample) == orders.CUSTOMER_COLUMNS
 
 
-def test_schema_drift_flags_odd_headers(spark, tables_dir):
-    rows = ingest.schema_drift_report(spark, tables_dir).collect()
-    for r in rows:
-        assert r.header != r.expected
+def test_schema_drift_flags_odd_headers(spark, tmp_path):
+    texts = ["A,B\n1,2\n", "a,b\n", "b,a\n1,2\n", "\nx,y\n1,2\n", "\ufeff\r\nx,y\n", "", "\ufeffa,b,c\n"]
+    landed = _landed(spark, [(f"Reseller_Sales_dirty_{k:03}_0001.csv", text) for k, text in enumerate(texts)])
+    landed.write.parquet(str(tmp_path / "landing_files.parquet"))
+    rows = {r.file_name[21:24]: (r.header, r.expected) for r in ingest.schema_drift_report(spark, str(tmp_path)).collect()}
+    assert rows == {"002": (["b", "a"], ["a", "b"]), "006": (["a", "b", "c"], ["a", "b"])}
+
+
+def test_csv_keeps_empty_strings_apart_from_nulls(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "", None), (2, None, ""), (3, ' "x", ', "\n"), (4, '""', ","), (None, "", "")], "k int, a string, b string")
+    write_csv(rows, str(tmp_path / "csv"))
+    back = read_csv(spark, str(tmp_path / "csv"), rows.schema)
+    assert back.schema == rows.schema
+    assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0
 
 
 def test_json_roundtrip_matches_sql(spark, tables_dir):

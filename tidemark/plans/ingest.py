@@ -469,8 +469,12 @@ def reseller_export_monthly_sales(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reseller exports whose normalised header differs from the most common one."""
-    exports = landing_files(spark, tables_dir).where(F.col("file_name").rlike(RESELLER_FILES))
+    """Reseller exports whose normalised header differs from the most common one.
+
+    The header is the first line; files that start with an empty line have none and take no part.
+    """
+    exports = landing_files(spark, tables_dir).where(
+        F.col("file_name").rlike(RESELLER_FILES) & ~F.col("content").rlike(r"\A\x{FEFF}?([\r\n]|\z)"))
     headers = parsed_csv(exports).where(F.col("record_no") == HEADER_RECORD).select(
         "file_name", normalize_name_array(F.col("fields")).alias("header"))
     counts = headers.groupBy("header").agg(F.count(F.lit(1)).alias("files"))
