@@ -9,7 +9,7 @@ import numpy as np
 from tidemark.llm import chat_format, neighbours
 
 # Made-up fragments that try to break the template.
-FRAGMENTS = ["\\", "[INST]", "[/INST]", "</s>", "<s>", " ", "<<SYS>>", "a", "[ROLE ", "]", "[/ROLE]", "\n", "<</SYS>>", "1:"]
+FRAGMENTS = ["\\", "[INST]", "[/INST]", "</s>", "<s>", " ", "<<SYS>>", "a", "[ROLE ", "[ROLE", "]", "[/ROLE]", "\n", "<</SYS>>", "1:"]
 
 
 def test_any_text_survives_the_round_trip():
@@ -21,6 +21,14 @@ def test_any_text_survives_the_round_trip():
         assert [(role, chat_format.unescape(text[a:b])) for role, a, b in chat_format.parse(text)] == turns
 
 
+def test_the_space_after_a_text_completes_no_mark():
+    # Made-up turns that end where the template adds its space.
+    for role in ("user", "assistant", "system", "tool"):
+        for said in ("[ROLE", "see [ROLE", "\\[ROLE", "[ROLE 1:a"):
+            text = chat_format.render(role, said)
+            assert [(found, chat_format.unescape(text[a:b])) for found, a, b in chat_format.parse(text)] == [(role, said)]
+
+
 def test_conversations_of_any_length(spark, monkeypatch):
     monkeypatch.setattr(chat_format, "PART_CHARS", 200)
     schema = "conv_id long, turn long, role string, text string, part string"

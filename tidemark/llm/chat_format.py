@@ -36,7 +36,7 @@ PART_CHARS = 1 << 20
 
 MARKS = {"system": ("<<SYS>>", "<</SYS>>"), "user": ("[INST]", "[/INST]"), "assistant": ("<s>", "</s>")}
 OTHER_END = "[/ROLE]"
-ANY_MARK = r"<<SYS>>|<</SYS>>|\[INST\]|\[/INST\]|<s>|</s>|\[ROLE |\[/ROLE\]"
+ANY_MARK = r"<<SYS>>|<</SYS>>|\[INST\]|\[/INST\]|<s>|</s>|\[ROLE|\[/ROLE\]"
 FREE_MARK = re.compile(rf"(?<!\\)(?:{ANY_MARK})")
 HIDDEN_MARK = re.compile(rf"\\(\\*(?:{ANY_MARK}))")
 MARK_IN_TEXT = re.compile(rf"(\\*(?:{ANY_MARK}))")
@@ -68,8 +68,8 @@ def parse(rendered: str) -> list[tuple[str, int, int]] | None:
         mark = FREE_MARK.match(rendered, at)
         if mark is None:
             return None
-        if mark[0] == "[ROLE ":
-            length = re.compile(r"(\d+):").match(rendered, mark.end())
+        if mark[0] == "[ROLE":
+            length = re.compile(r" (\d+):").match(rendered, mark.end())
             if length is None:
                 return None
             after = length.end() + int(length[1])
@@ -91,14 +91,11 @@ def parse(rendered: str) -> list[tuple[str, int, int]] | None:
 
 def render(role: str, text: str) -> str:
     """One turn as text that ``parse`` and ``unescape`` turn back into exactly this turn."""
-    inside = text
-    while True:
+    for inside in (text, escape(text)):
         rendered = _written(role, inside)
         if [(found, unescape(rendered[start:end])) for found, start, end in parse(rendered) or []] == [(role, text)]:
             return rendered
-        if inside != text:
-            raise ValueError("a turn does not survive the round trip")
-        inside = escape(text)
+    raise ValueError("a turn does not survive the round trip")
 
 
 def formatted(conversations: DataFrame) -> DataFrame:
