@@ -48,6 +48,18 @@ def test_licence_notices(spark, odd_documents, no_documents):
     assert license_scan.licence_findings(no_documents).count() == 0
 
 
+def test_notices_among_other_words(spark):
+    # Notices made up for the test.
+    mit = dict(license_scan.LICENCE_NOTICES)["MIT"]
+    texts = ["Copyright (c) 2020 Example Ltd. All rights reserved.", "This project is licensed under the MIT License - see the LICENSE file for details.",
+             "Some words before. " + mit + " And many more words " + "that follow it " * 40,
+             "Code is licensed under the MIT License. Texts are licensed under CC BY 4.0, pictures too."]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [(f.licence, f.passage) for f in r.findings] for r in license_scan.licence_findings(documents).select("row.doc_id", "findings").collect()}
+    assert found == {0: [("Proprietary", "All rights reserved")], 1: [("MIT", "licensed under the MIT License")], 2: [("MIT", mit.rstrip(":"))],
+                     3: [("MIT", "licensed under the MIT License"), ("CC-BY-4.0", "licensed under CC BY 4.0")]}
+
+
 def test_trigram_queries():
     assert secret_scan.trigram_query("AKIA[A-Z0-9]+") == [frozenset({b"aki", b"kia"})]
     assert secret_scan.trigram_query("[0-9a-f]{24,}") == []

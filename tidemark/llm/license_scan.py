@@ -1,8 +1,9 @@
 """Find licence notices in documents.
 
-Every line, and every paragraph of several lines, is normalised to words and compared with licence
-notices by the Dice coefficient over word bigrams. A notice can only reach the threshold if the two
-bigram counts are close, so most lines are ruled out by their size before anything is compared.
+Lines, paragraphs, whole texts and windows of words are compared with licence notices by the Dice
+coefficient over word bigrams. A window is as long as a notice and lies where one of the notice's rarer
+bigrams puts it, so a notice is found with any words around it. A passage that fits a notice always has
+one of these bigrams, so texts without any are ruled out before anything is compared.
 
 The scan is a projection of built-in functions over each document: no shuffle, and no join with the
 notices, which are a constant of the plan.
@@ -14,7 +15,10 @@ first by name is given; an empty table gives an empty result; further columns ar
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.texts import boxed
@@ -64,43 +68,97 @@ def notices() -> list[tuple[str, str]]:
     return cited + list(LICENCE_NOTICES.items())
 
 
-def normalised_words(text: Column) -> Column:
-    """Lower-case words without punctuation; version numbers stay whole."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+(?:\.\p{N}+)*"), F.lit(0))
+#: A word (version numbers stay whole).
+WORD = r"[\p{L}\p{N}]+(?:\.\p{N}+)*"
+#: A word, a blank line or the end of a line.
+TOKEN = rf"{WORD}|\n[\x20\x09-\x0D]*\n|\n"
 
 
-def bigrams(words: str) -> str:
-    """SQL for the distinct pairs of neighbouring words of the array ``words``."""
-    return f"array_distinct(zip_with(slice({words}, 1, size({words}) - 1), slice({words}, 2, size({words}) - 1), (a, b) -> concat(a, ' ', b)))"
+def word_pairs(words: str) -> str:
+    """SQL for a hash of each pair of neighbouring words of the array ``words``, in order and in lower case."""
+    return f"zip_with(slice({words}, 1, greatest(size({words}) - 1, 0)), slice({words}, 2, size({words})), (a, b) -> xxhash64(lower(concat(a, ' ', b))))"
 
 
-def licence_findings(documents: DataFrame, text: str = "text", min_dice: float = MIN_DICE) -> DataFrame:
-    """``row`` (the document) and ``findings``: the best ``licence`` for each fitting passage, with its ``dice`` and text."""
-    listed = F.array(*[F.struct(F.lit(licence).alias("licence"), normalised_words(F.lit(notice)).alias("words")) for licence, notice in notices()])
-    known = documents.sparkSession.range(1).select(F.explode(listed).alias("n")).selectExpr("n.licence", f"{bigrams('n.words')} AS pairs").collect()
-    constant = F.array(*[F.struct(F.lit(row.licence).alias("licence"), F.array(*map(F.lit, row.pairs)).alias("pairs")) for row in known])
-    sizes = [len(row.pairs) for row in known]
-    # With dice >= t, the larger bigram set has at most (2 - t) / t times the members of the smaller one.
+def bound(name: str, value: str, body: str) -> str:
+    """SQL for ``body`` with ``value`` computed once and known as ``name``."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def longs(values: Iterable[int]) -> str:
+    return f"CAST(split('{','.join(map(str, values))}', ',') AS ARRAY<BIGINT>)"
+
+
+def anchors(words: list[str], pairs: list[int], min_dice: float) -> tuple[int, list[int]]:
+    """How many of a notice's distinct pairs a fitting passage has at least, and pairs of which it has at least one.
+
+    With dice >= t a passage shares t / (2 - t) of the notice's pairs, so it cannot miss all of any larger rest.
+    Long words are rare in other texts, so the pairs with the longest shorter word are taken.
+    """
+    length = {pair: (min(map(len, both)), sum(map(len, both))) for pair, both in zip(pairs, zip(words, words[1:]))}
+    least = math.ceil(min_dice / (2 - min_dice) * len(length) - 1e-9)
+    return least, sorted(length, key=lambda pair: (length[pair], pair), reverse=True)[:len(length) - least + 1]
+
+
+def scored(spans: str, min_dice: float) -> str:
+    """SQL for the spans of words that fit a notice, each with its closest one."""
     spread = (2 - min_dice) / min_dice
+    closest = f"""array_max(transform(
+        filter(live, n -> greatest(size(n.pairs), size(own)) <= {spread}D * least(size(n.pairs), size(own))),
+        n -> {bound('both', 'size(array_intersect(own, n.pairs))', "struct(2D * both / (size(n.pairs) + size(own)) AS dice, -n.number AS place, both AS matched, n.licence AS licence, n.pairs AS pairs)")}))"""
+    return f"""filter(transform(filter({spans}, s -> s.b - s.a > 1), s -> struct(s.a AS a, s.b AS b,
+        {bound('own', 'array_distinct(slice(doc.pairs, s.a + 1, s.b - s.a - 1))', closest)} AS best)), f -> f.best.dice >= {min_dice}D)"""
+
+
+def licence_findings(documents: DataFrame, text: str = "text", min_dice: float = MIN_DICE) -> DataFrame:
+    """``row`` (the document) and ``findings``: each notice with its ``licence``, ``dice`` and ``passage``."""
+    listed = sorted(notices())
+    texts = F.array(*[F.regexp_extract_all(F.lit(notice), F.lit(WORD), F.lit(0)) for _, notice in listed])
+    words, hashed = documents.sparkSession.range(1).select(texts.alias("texts")).selectExpr("texts", f"transform(texts, t -> {word_pairs('t')})").first()
+    known, rare = [], set()
+    for number, ((licence, _), notice, pairs) in enumerate(zip(listed, words, hashed)):
+        least, some = anchors(notice, pairs, min_dice)
+        rare.update(some)
+        known.append(f"named_struct('number', {number}, 'licence', '{licence}', 'least', {least}, 'ordered', {longs(pairs)}, "
+                     f"'pairs', {longs(dict.fromkeys(pairs))}, 'anchors', {longs(some)})")
+    rare_pair = f"IN ({', '.join(f'{pair}L' for pair in sorted(rare))})"
+    any_pair = f"IN ({', '.join(f'{pair}L' for pair in sorted({pair for pairs in hashed for pair in pairs}))})"
+
+    def between(breaks: str) -> str:
+        return f"zip_with(concat(array(0), {breaks}), concat({breaks}, array(doc.n)), (a, b) -> struct(a AS a, b AS b))"
+
+    # Lines, paragraphs, the whole text, and windows as long as a notice where one of its rare pairs puts it.
+    windows = """flatten(transform(live, n -> transform(
+        array_distinct(transform(filter(doc.rare, r -> array_contains(n.anchors, r.pair)), r -> r.i + 1 - CAST(array_position(n.ordered, r.pair) AS INT))),
+        at -> struct(greatest(at, 0) AS a, least(at + size(n.ordered) + 1, doc.n) AS b))))"""
+    spans = f"array_distinct(concat({between('doc.breaks.at')}, {between('filter(doc.breaks, k -> k.blank).at')}, array(struct(0 AS a, doc.n AS b)), {windows}))"
+    # Words at either end that the notice does not have are no part of the finding.
+    trimmed = f"""array_distinct(transform({scored(spans, min_dice)}, f -> {bound('own', 'slice(doc.pairs, f.a + 1, f.b - f.a - 1)', '''struct(
+        f.a - 1 + CAST(array_position(own, array_intersect(own, f.best.pairs)[0]) AS INT) AS a,
+        f.b + 1 - CAST(array_position(reverse(own), array_intersect(reverse(own), f.best.pairs)[0]) AS INT) AS b)''')}))"""
+    # Of findings that mostly cover each other, the one that shares most with its notice stays.
+    apart = bound("fits", f"array_sort(transform({scored(trimmed, min_dice)}, f -> struct(f.a AS a, f.b AS b, f.best.matched AS matched, f.best.dice AS dice, f.best.licence AS licence)))", """
+        aggregate(fits, slice(fits, 1, 0), (kept, f) -> CASE
+            WHEN size(kept) = 0 THEN array(f)
+            WHEN 2 * (least(kept[size(kept) - 1].b, f.b) - greatest(kept[size(kept) - 1].a, f.a)) <= least(kept[size(kept) - 1].b - kept[size(kept) - 1].a, f.b - f.a)
+                THEN concat(kept, array(f))
+            WHEN struct(f.matched, f.dice) > struct(kept[size(kept) - 1].matched, kept[size(kept) - 1].dice) THEN concat(slice(kept, 1, size(kept) - 1), array(f))
+            ELSE kept END)""")
+    search = bound("doc", f"""struct(_pairs AS pairs, size(_words) AS n,
+        filter(transform(_pairs, (p, i) -> struct(p AS pair, i AS i)), r -> r.pair {rare_pair}) AS rare,
+        transform(filter(transform(_tokens, (t, i) -> struct(t AS t, i AS i)), k -> startswith(k.t, '\\n')), (k, before) -> struct(k.i - before AS at, length(k.t) > 1 AS blank)) AS breaks)""",
+                   bound("live", f"""{bound('shared', f'array_distinct(filter(doc.pairs, p -> p {any_pair}))',
+                                            f"filter(array({', '.join(known)}), n -> size(array_intersect(n.pairs, shared)) >= n.least)")}""", apart))
     content = F.coalesce(F.col("row")[text], F.lit(""))
-    paragraphs = F.filter(F.split(content, r"\n[\x20\x09-\x0D]*\n", -1), lambda part: part.contains("\n"))
-    passages = F.transform(F.concat(F.split(content, "\n", -1), paragraphs),
-                           lambda part: F.struct(part.alias("passage"), normalised_words(part).alias("words")))
-    fitting = F.filter(passages, lambda part: F.size(part["words"]) > min(sizes) / spread)
+    # What stands between the words is put back into the passages.
+    passages = bound("gaps", "split(_content, _word, -1)", """transform(_found, f -> struct(f.licence AS licence, f.dice AS dice,
+        array_join(zip_with(slice(_words, f.a + 1, f.b - f.a), slice(gaps, f.a + 2, f.b - f.a - 1), (word, gap) -> concat(word, coalesce(gap, ''))), '') AS passage))""")
     return (boxed(documents)
-            .withColumn("_passages", fitting)
-            .withColumn("_passages", F.expr(
-                f"transform(_passages, p -> struct(p.passage, {bigrams('p.words')} AS pairs))"))
-            .withColumn("_passages", F.filter("_passages", lambda part: F.size(part["pairs"]) <= max(sizes) * spread))
-            .withColumn("_notices", constant)
-            .withColumn("findings", F.expr(f"""
-                filter(transform(_passages, p -> struct(
-                    array_max(transform(
-                        filter(_notices, n -> greatest(size(n.pairs), size(p.pairs)) <= {spread} * least(size(n.pairs), size(p.pairs))),
-                        n -> struct(2D * size(array_intersect(n.pairs, p.pairs)) / (size(n.pairs) + size(p.pairs)) AS dice, n.licence))) AS best,
-                    p.passage)), f -> f.best.dice >= {min_dice})"""))
-            .select("row", F.transform("findings", lambda found: F.struct(
-                found["best"]["licence"].alias("licence"), found["best"]["dice"].alias("dice"), found["passage"].alias("passage"))).alias("findings")))
+            .withColumn("_tokens", F.regexp_extract_all(content, F.lit(TOKEN), F.lit(0)))
+            .withColumn("_words", F.expr("filter(_tokens, t -> NOT startswith(t, '\\n'))"))
+            .withColumn("_pairs", F.expr(word_pairs("_words")))
+            .withColumn("_found", F.expr(f"CASE WHEN exists(_pairs, p -> p {rare_pair}) THEN {search} END"))
+            .withColumn("_content", content).withColumn("_word", F.lit(WORD))
+            .select("row", F.expr(f"CASE WHEN size(_found) > 0 THEN {passages} ELSE array() END").alias("findings")))
 
 
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
