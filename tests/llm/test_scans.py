@@ -48,6 +48,15 @@ def test_licence_notices(spark, odd_documents, no_documents):
     assert license_scan.licence_findings(no_documents).count() == 0
 
 
+def test_every_licence_by_its_text_and_header(spark):
+    # Documents made up for the test: each licence's text on one line, and each header, after other words.
+    texts = [(licence, "Example program, 2020.\n" + " ".join((license_scan.LICENCE_TEXTS / f"{licence}.txt").read_text().split())) for licence in license_scan.LICENCE_NAMES]
+    texts += [(licence, f"/* Example program. {notice} */ int main()") for licence, notice in license_scan.LICENCE_NOTICES.items()]
+    documents = spark.createDataFrame(texts, "licence string, text string")
+    found = license_scan.licence_findings(documents).selectExpr("row.licence", "findings.licence AS found").collect()
+    assert len(found) == len(texts) and [(r.licence, r.found) for r in found if r.found != [r.licence]] == []
+
+
 def test_notices_among_other_words(spark):
     # Notices made up for the test.
     mit = dict(license_scan.LICENCE_NOTICES)["MIT"]

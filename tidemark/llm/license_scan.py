@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,13 +60,42 @@ LICENCE_NOTICES = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
         "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
         "later version."),
+    "GPL-2.0": (
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
+        "License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any "
+        "later version."),
+    "LGPL-3.0": (
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
+        "later version."),
+    "AGPL-3.0": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public "
+        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
+        "later version."),
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
+    "CC0-1.0": (
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    "CC-BY-4.0": (
+        "This work is licensed under the Creative Commons Attribution 4.0 International License. To view a copy of "
+        "this license, visit http://creativecommons.org/licenses/by/4.0/"),
+    "CC-BY-NC-4.0": (
+        "This work is licensed under the Creative Commons Attribution-NonCommercial 4.0 International License. To view a copy of "
+        "this license, visit http://creativecommons.org/licenses/by-nc/4.0/"),
+    "CC-BY-SA-4.0": (
+        "This work is licensed under the Creative Commons Attribution-ShareAlike 4.0 International License. To view a copy of "
+        "this license, visit http://creativecommons.org/licenses/by-sa/4.0/"),
 }
 
+#: The full text of each licence, as ``<licence>.txt``.
+LICENCE_TEXTS = Path(__file__).with_name("licences")
+
 
 def notices() -> list[tuple[str, str]]:
     """``(licence, notice)`` for every notice that is looked for."""
     cited = [(licence, phrase.format(name)) for licence, names in LICENCE_NAMES.items() for name in names for phrase in PHRASES]
-    return cited + list(LICENCE_NOTICES.items())
+    return cited + list(LICENCE_NOTICES.items()) + [(licence, (LICENCE_TEXTS / f"{licence}.txt").read_text(encoding="utf-8")) for licence in LICENCE_NAMES]
 
 
 #: A word (version numbers stay whole).
