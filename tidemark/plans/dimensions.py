@@ -109,12 +109,12 @@ def _publish(spark: SparkSession, tables_dir: str, dataset: str) -> DataFrame:
     typed = cleaned_dimension(_landing(spark, tables_dir), dataset).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         table, quarantine = TABLES[dataset]
-        replace_table(accepted_rows(typed, dataset), table)
+        published = replace_table(accepted_rows(typed, dataset), table)
         replace_table(typed.where(F.col("reject_reason").isNotNull())
                       .select("file_name", "record_no", "record", "reject_reason"), quarantine)
     finally:
         typed.unpersist()
-    return spark.table(table)
+    return published
 
 
 def clean_territories(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark import settings
 from tidemark.plans.orders import CUSTOMER_CURRENT_STATE_SQL, customer_current_state
 from tidemark.sinks.catalog import documents_of
 from tidemark.sinks.files import read_json, write_json
+from tidemark.sinks.runs import complete, new_run
 
 CUSTOMER_SCHEMA = (
     "customerkey BIGINT, first_name STRING, last_name STRING, email STRING, birth_date DATE, "
@@ -18,8 +18,9 @@ CUSTOMER_SCHEMA = (
 
 def json_export_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export current customers as JSON records with explicit nulls and read them back."""
-    path = settings.output_path(spark, "exports", "customers_json")
+    path = new_run(spark, "exports", "customers_json")
     write_json(customer_current_state(spark, tables_dir), path)
+    complete(spark, path)
     return read_json(spark, path, CUSTOMER_SCHEMA)
 
 

@@ -28,6 +28,7 @@ from tidemark.functions.names import normalize_name_array
 from tidemark.functions.nulls import null_tokens_to_null
 from tidemark.sinks.catalog import replace_table
 from tidemark.sinks.files import read_csv, write_csv
+from tidemark.sinks.runs import complete, new_run
 from tidemark.sources.delimited import HEADER_RECORD, parse_csv_files
 from tidemark.sources.json_text import json_documents, json_records, parse_json_files
 from tidemark.sources.landing import CSV, JSON, discovered_files, with_naming
@@ -233,7 +234,7 @@ class PublishResult:
     file_error: str | None = None
 
 
-def _attempt(write: Callable[[], None], output: str) -> str | None:
+def _attempt(write: Callable[[], object], output: str) -> str | None:
     """Run one write; a failure is logged and returned, so that the other outputs still get written."""
     try:
         write()
@@ -444,11 +445,11 @@ def reseller_sales_staging_of(spark: SparkSession, landing: DataFrame,
         accepted = checked.where(F.col("reject_reason").isNull()).select(*RESELLER_COLUMNS)
         rejected = checked.where(F.col("reject_reason").isNotNull()).select(
             "file_name", "record_no", *[F.col(f"raw_{n}").alias(n) for n in RESELLER_FIELDS], "reject_reason")
-        replace_table(accepted, table)
+        staged = replace_table(accepted, table)
         replace_table(rejected, quarantine)
     finally:
         checked.unpersist()
-    return spark.table(table)
+    return staged
 
 
 def reseller_sales_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -493,8 +494,9 @@ RESELLER_SCHEMA = ("file_name STRING, record_no INT, sales_order_number STRING,
 
 def csv_export_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the reseller staging table as CSV and read it back unchanged."""
-    path = settings.output_path(spark, "exports", "reseller_sales_csv")
+    path = new_run(spark, "exports", "reseller_sales_csv")
     write_csv(reseller_sales_staging(spark, tables_dir), path)
+    complete(spark, path)
     return read_csv(spark, path, RESELLER_SCHEMA)
 
 

@@ -12,13 +12,13 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark import settings
 from tidemark.functions.dates import month_start, ts_literal
 from tidemark.functions.names import normalize_header_names
 from tidemark.functions.nulls import null_tokens_to_null
 from tidemark.operators.latest import latest_per_key
 from tidemark.plans.orders import CLEAN_SALES_LINES_SQL, clean_sales_lines
 from tidemark.sinks.files import write_csv
+from tidemark.sinks.runs import complete, new_run
 from tidemark.sources.tables import Tables
 
 AS_OF = "2024-07-01"
@@ -98,8 +98,9 @@ def stockout_risk_report(spark: SparkSession, tables_dir: str, level: str = "Hig
 
 def publish_stockout_report(spark: SparkSession, risk: DataFrame, level: str = "High") -> DataFrame:
     """Write ``stockout_predictions.csv`` and return its rows at ``level`` as read back."""
-    path = settings.output_path(spark, "stockout_predictions.csv")
+    path = new_run(spark, "stockout_predictions.csv")
     write_csv(risk, path)
+    complete(spark, path)
     raw = spark.read.options(header="true", quote='"', escape='"', multiLine="true",
                              ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
                              emptyValue="", inferSchema="false").csv(path)

@@ -21,7 +21,7 @@ from tidemark.functions.text import nfc, tidy_email, tidy_label
 from tidemark.operators.latest import latest_per_key
 from tidemark.sinks.catalog import quote_identifier, replace_table
 from tidemark.sources.tables import Tables
-from tidemark.streaming.upsert import VersionedTable, merge_delivery
+from tidemark.streaming.parts import PartTable, merge_keys, merge_newest
 
 ORDER_COLUMNS = [
     "salesorderkey", "order_number", "customerkey", "employeekey", "salesterritorykey", "channel",
@@ -118,14 +118,14 @@ def clean_sales_lines_of(lines: DataFrame, current: DataFrame) -> DataFrame:
 
 def current_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the delivered orders into the table of current orders: the newest arrival of each order wins."""
-    return merge_delivery(current_orders_of(Tables(spark, tables_dir).sales_orders),
-                          _target(spark, tables_dir, "orders"), ["salesorderkey"], "loaded_at")
+    table = _target(spark, tables_dir, "orders")
+    return merge_newest(Tables(spark, tables_dir).sales_orders.select(*ORDER_COLUMNS), table, table.next_version(), ["salesorderkey"], "loaded_at")
 
 
 def customer_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the customer change feed into the table of current customers: one tidied record per customer."""
-    return merge_delivery(customer_current_state_of(Tables(spark, tables_dir).customer_accounts),
-                          _target(spark, tables_dir, "customers"), ["customerkey"], "updated_at")
+    table = _target(spark, tables_dir, "customers")
+    return merge_newest(customer_current_state_of(Tables(spark, tables_dir).customer_accounts), table, table.next_version(), ["customerkey"], "updated_at")
 
 
 def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,22 +133,24 @@ def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     A late version takes its place between its neighbours; a delivery without new versions changes nothing.
     """
-    versions = tidy_customers(Tables(spark, tables_dir).customer_accounts.select(*CUSTOMER_COLUMNS)
-                              .dropDuplicates(["customerkey", "updated_at"])).withColumnRenamed("updated_at", "valid_from")
     table = _target(spark, tables_dir, "customer_history")
-    held = table.read()
-    if held is not None:
-        new = versions.join(held.select("customerkey", "valid_from"), ["customerkey", "valid_from"], "left_anti")
-        if new.isEmpty():
-            return held
-        versions = held.select(*versions.columns).union(new.select(*versions.columns))
-    next_from = F.lead("valid_from").over(Window.partitionBy("customerkey").orderBy("valid_from"))
-    table.write(versions.withColumn("valid_to", next_from).withColumn("is_current", F.col("valid_to").isNull()), table.next_version())
-    return table.read()
+    delivered = (Tables(spark, tables_dir).customer_accounts.select(*CUSTOMER_COLUMNS).dropDuplicates(["customerkey", "updated_at"])
+                 .withColumnRenamed("updated_at", "valid_from"))
+    order = Window.partitionBy("customerkey").orderBy("valid_from")
 
+    def newer(rows: DataFrame, held: DataFrame | None) -> DataFrame:
+        new = rows if held is None else rows.join(held.select("customerkey", "valid_from"), ["customerkey", "valid_from"], "left_anti")
+        tidied = tidy_customers(new.withColumnRenamed("valid_from", "updated_at")).withColumnRenamed("updated_at", "valid_from")
+        return tidied.withColumn("valid_to", F.lit(None).cast(tidied.schema["valid_from"].dataType)).withColumn("is_current", F.lit(None).cast("boolean"))
 
-def _target(spark: SparkSession, tables_dir: str, name: str) -> VersionedTable:
-    return VersionedTable(spark, settings.output_path(spark, "current", name, settings.source_tag(tables_dir)))
+    def merged(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("valid_to", F.lead("valid_from").over(order)).withColumn("is_current", F.col("valid_to").isNull())
+
+    return merge_keys(delivered, table, table.next_version(), ["customerkey"], newer, merged)
+
+
+def _target(spark: SparkSession, tables_dir: str, name: str) -> PartTable:
+    return PartTable(spark, settings.output_path(spark, "current", name, settings.source_tag(tables_dir)))
 
 
 SALES_FACT_TABLE_KEY = "spark.tidemark.salesFactTable"
@@ -173,9 +175,9 @@ def clean_sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_sales_fact(spark: SparkSession, table: str, tables_dir: str, buckets: int) -> DataFrame:
     """Derive the sales fact from its sources and write it as ``table``, bucketed by order."""
-    replace_table(derive_sales_lines(spark, tables_dir), table, bucket_by=(buckets, "salesorderkey"))
+    fact = replace_table(derive_sales_lines(spark, tables_dir), table, bucket_by=(buckets, "salesorderkey"))
     spark.sql(f"ALTER TABLE {quote_identifier(table)} SET TBLPROPERTIES ('{FACT_SOURCE}' = '{settings.source_tag(tables_dir)}')")
-    return spark.table(table)
+    return fact
 
 
 def derive_sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -50,18 +50,15 @@ def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     by_territory = sales.trend_seasonal_forecast(
         sales.monthly_sales_by_territory_of(fact), "Actual", sales.FORECAST_CUTOFF, sales.FORECAST_LAST_MONTH,
         by=["salesterritorykey"])
-    replace_table(by_territory, "sales_forecast_by_territory")
-    record("sales_forecast_by_territory", "sales_forecast_by_territory", spark.table("sales_forecast_by_territory"))
+    record("sales_forecast_by_territory", "sales_forecast_by_territory", replace_table(by_territory, "sales_forecast_by_territory"))
 
     features = customer_features_of(sales.orders_of(fact.where("customerkey IS NOT NULL")))
     record("clv_predictions", "clv_predictions.csv", models.publish_clv_predictions(spark, features, tables_dir))
-    replace_table(models.churn_predictions_of(features), "churn_predictions")
-    record("churn_predictions", "churn_predictions", spark.table("churn_predictions"))
+    record("churn_predictions", "churn_predictions", replace_table(models.churn_predictions_of(features), "churn_predictions"))
 
     t = Tables(spark, tables_dir)
     risk = inventory.stockout_risk_of(t.products, inventory.latest_stock_position_of(t.inventory_snapshots), fact)
-    replace_table(risk, "stockout_risk")
-    record("stockout_risk", "stockout_risk", spark.table("stockout_risk"))
-    record("stockout_risk_report", "stockout_predictions.csv",
-           inventory.publish_stockout_report(spark, spark.table("stockout_risk")))
+    risk = replace_table(risk, "stockout_risk")
+    record("stockout_risk", "stockout_risk", risk)
+    record("stockout_risk_report", "stockout_predictions.csv", inventory.publish_stockout_report(spark, risk))
     return spark.createDataFrame(steps, "step STRING, output STRING, rows BIGINT")

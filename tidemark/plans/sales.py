@@ -28,6 +28,7 @@ from tidemark.plans.orders import (
     customer_current_state_of,
 )
 from tidemark.sinks.files import read_csv, write_csv
+from tidemark.sinks.runs import complete, new_run
 from tidemark.sources.tables import Tables
 
 FORECAST_CUTOFF = "2024-01-01"
@@ -59,7 +60,7 @@ def sales_forecast_of(monthly: DataFrame) -> DataFrame:
 def sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Actual-versus-forecast monthly sales six months past the cutoff, published as a CSV file.
 
-    The series is written to ``<output>/monthly_forecast.csv`` (header ``Month,Actual,Forecast``)
+    The series is written to this run's folder below ``<output>/monthly_forecast.csv`` (header ``Month,Actual,Forecast``)
     and the published file is what the job returns.
     """
     return publish_sales_forecast(spark, sales_forecast_of(monthly_sales(spark, tables_dir)))
@@ -67,8 +68,9 @@ def sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_sales_forecast(spark: SparkSession, series: DataFrame) -> DataFrame:
     """Write the monthly series (a few dozen rows) as one CSV file and return it as read back."""
-    path = settings.output_path(spark, "monthly_forecast.csv")
+    path = new_run(spark, "monthly_forecast.csv")
     write_csv(series.coalesce(1).orderBy("Month"), path)
+    complete(spark, path)
     return read_csv(spark, path, FORECAST_SCHEMA)
 
 

@@ -18,8 +18,7 @@ def write_dimension(rows: DataFrame, table: str, key: str) -> DataFrame:
     """Replace a dimension table by ``rows`` and one row for unknown keys; returns the table."""
     unknown = rows.sparkSession.range(1).select(*[
         F.lit(UNKNOWN if field.name == key else None).cast(field.dataType).alias(field.name) for field in rows.schema])
-    replace_table(rows.where(F.col(key).isNotNull()).unionByName(unknown), table)
-    return rows.sparkSession.table(table)
+    return replace_table(rows.where(F.col(key).isNotNull()).unionByName(unknown), table)
 
 
 def version_in_force(versions: Column, at: Column) -> Column:
@@ -48,8 +47,7 @@ def sales_warehouse_load(spark: SparkSession, tables_dir: str) -> DataFrame:
         "salesorderkey", "line_number", F.to_date("order_date").alias("order_day"), known("customerkey", F.col("starts")),
         version_in_force(F.col("starts"), F.col("order_date")).alias("customer_valid_from"),
         *[known(key, F.col(f"known_{key}")) for key in dimensions], "order_qty", "net_amount")
-    replace_table(fact, "fact_sales")
-    return spark.table("fact_sales")
+    return replace_table(fact, "fact_sales")
 
 
 #: The fact table stated in SQL (DuckDB dialect), compared with the Spark job by the tests.

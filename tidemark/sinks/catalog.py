@@ -1,8 +1,9 @@
 """Publishing targets: staging tables in the session catalog and document collections.
 
-* Staging tables are replaced whole (``saveAsTable`` in overwrite mode drops and recreates the table,
-  so a smaller second load leaves only its own rows). Pass a JDBC URL to publish to a database
-  instead; Spark then batches inserts per partition.
+* A staging table is replaced whole, so a smaller second load leaves only its own rows. Its rows lie in a
+  folder of their own run; replacing the table only changes what its name stands for, and queries that still
+  read the old rows go on. Pass a JDBC URL to publish to a database instead; Spark then batches inserts per
+  partition.
 * A document collection is one JSON object per row with every column present, nulls included.
   Offline it is a folder of JSON lines; with a document-store connector on the classpath, pass its
   format name and options.
@@ -10,37 +11,45 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark import settings
+from tidemark.sinks.runs import new_run
 
 
 def quote_identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+#: The catalog can't swap tables in one step, so jobs of this process take turns.
+_SWAP = threading.Lock()
+
+
 def replace_table(df: DataFrame, table: str, jdbc_url: str | None = None,
                   jdbc_properties: dict[str, str] | None = None,
-                  bucket_by: tuple[int, str] | None = None,
-                  location: str | None = None) -> None:
-    """Drop and recreate ``table`` with the rows of ``df`` (no positional index column).
-
-    Catalog tables are external tables at ``location`` (default ``<output>/tables/<table>``): a new
-    session, whose catalog may not know the table yet, can still replace it, because writing over
-    its own path is allowed where creating a managed table over an existing folder is not.
-    ``bucket_by=(n, column)`` writes ``n`` buckets on ``column`` (sorted within buckets), so later
-    aggregations and joins on that column read the table without a shuffle.
+                  bucket_by: tuple[int, str] | None = None) -> DataFrame:
+    """Make ``table`` hold the rows of ``df`` (no positional index column) and return what was written.
+
+    Catalog tables are external tables below ``<output>/tables/<table>``. ``bucket_by=(n, column)`` writes ``n``
+    buckets on ``column`` (sorted within buckets), so later aggregations and joins on that column read
+    the table without a shuffle.
     """
     if jdbc_url:
         df.write.jdbc(jdbc_url, table, mode="overwrite", properties=jdbc_properties or {})
-        return
-    path = location or settings.output_path(df.sparkSession, "tables", table.lower())
-    writer = df.write.mode("overwrite").option("path", path)
+        return df
+    spark, name = df.sparkSession, quote_identifier(table)
+    path = new_run(spark, "tables", table.lower())
     if bucket_by:
         n, column = bucket_by
-        writer = writer.bucketBy(n, column).sortBy(column)
-    writer.saveAsTable(quote_identifier(table))
+        with _SWAP:
+            df.write.mode("overwrite").option("path", path).bucketBy(n, column).sortBy(column).saveAsTable(name)
+            return spark.table(name)
+    df.write.parquet(path)
+    with _SWAP:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        return spark.catalog.createTable(name, path, "parquet")
 
 
 def documents_of(df: DataFrame, key: str | None = None) -> DataFrame:

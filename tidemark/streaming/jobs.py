@@ -26,6 +26,7 @@ from tidemark.plans.orders import (
 )
 from tidemark.sources.delimited import HEADER_RECORD, parse_csv_files
 from tidemark.sources.tables import table_path
+from tidemark.streaming.parts import PartTable
 from tidemark.streaming.sources import exists, file_stream, source_generation
 from tidemark.streaming.upsert import VersionedTable, upsert_stream, version_number
 
@@ -46,9 +47,10 @@ def _state(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
     return settings.output_path(spark, "streams", job, tag), settings.checkpoint_path(spark, "streams", job, tag)
 
 
-def _current_or_empty(spark: SparkSession, target: str, schema: StructType | str) -> DataFrame:
+def _current_or_empty(spark: SparkSession, target: str, schema: StructType | str,
+                      kind: type[VersionedTable] | type[PartTable] = VersionedTable) -> DataFrame:
     """The target's current version, or an empty frame of ``schema`` before the first batch."""
-    current = VersionedTable(spark, target).read()
+    current = kind(spark, target).read()
     return current if current is not None else spark.createDataFrame([], schema)
 
 
@@ -75,7 +77,7 @@ def order_upsert(spark: SparkSession, source: str, target: str, checkpoint: str,
     generation, checkpoint = source_generation(spark, source, checkpoint)
     upsert_stream(stream.select(*ORDER_COLUMNS), target, checkpoint, ["salesorderkey"], "loaded_at",
                   generation=generation).awaitTermination()
-    return _current_or_empty(spark, target, StructType([schema[c] for c in ORDER_COLUMNS]))
+    return _current_or_empty(spark, target, StructType([schema[c] for c in ORDER_COLUMNS]), PartTable)
 
 
 def customer_upsert(spark: SparkSession, source: str, target: str, checkpoint: str,
@@ -87,7 +89,7 @@ def customer_upsert(spark: SparkSession, source: str, target: str, checkpoint: s
     query = upsert_stream(stream.select(*CUSTOMER_COLUMNS), target, checkpoint, ["customerkey"], "updated_at",
                           prepare=tidy_customers, generation=generation)
     query.awaitTermination()
-    return _current_or_empty(spark, target, StructType([schema[c] for c in CUSTOMER_COLUMNS]))
+    return _current_or_empty(spark, target, StructType([schema[c] for c in CUSTOMER_COLUMNS]), PartTable)
 
 
 def streaming_order_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,32 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create (or replace) a small text file."""
+    p, fs = _path(spark, path)
+    out = fs.create(p, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    p, fs = _path(spark, path)
+    stream = fs.open(p)
+    text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    stream.close()
+    return text
+
+
+def content_tag(spark: SparkSession, *paths: str) -> str:
+    """Short name for what now lies at some files or folders; it changes when a file comes, goes or is replaced."""
+    known = []
+    for path in paths:
+        p, fs = _path(spark, path)
+        for status in fs.listStatus(p):
+            known.append((path.rstrip("/"), status.getPath().getName(), status.getModificationTime(), status.getLen()))
+    return hashlib.sha1(repr(sorted(known)).encode()).hexdigest()[:12]
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     p, fs = _path(spark, path)
     if not fs.exists(p):

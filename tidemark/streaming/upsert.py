@@ -1,12 +1,11 @@
-"""Upserting a change feed into a keyed table, one micro-batch at a time.
-
-The target is a Parquet table kept as numbered versions (``<target>/v=<batch id>``). Micro-batch
-``n`` reads the newest version written before ``n``, keeps the newest row per key from it and the
-batch (:func:`tidemark.operators.latest.latest_per_key`), and overwrites version ``n``. Because the
-inputs of version ``n`` never change, replaying a batch after a failure rewrites the same rows;
-because the newest version wins per key, an older version arriving late never overwrites a newer
-one. Readers use the highest committed version. A table format with MERGE (Delta Lake, Iceberg)
-can replace this folder layout where it is installed; the merge rule stays the same.
+"""Upserting a change feed into a keyed table, one micro-batch at a time, and tables written as whole versions.
+
+A keyed table is split into parts by key hash (:mod:`tidemark.streaming.parts`). Micro-batch ``n`` keeps the newest row
+per key of the version before ``n`` and the batch, and rewrites only the parts that change. The inputs of a version never
+change, so a replayed batch gives the same rows; the newest version wins per key, so an older one that
+arrives late overwrites nothing. A table format with MERGE can replace the folder layout where it is installed.
+
+``VersionedTable`` is for small results that change as a whole.
 """
 
 from __future__ import annotations
@@ -14,10 +13,9 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.operators.latest import latest_per_key
+from tidemark.streaming.parts import PartTable, merge_newest
 from tidemark.streaming.sources import child_names, exists, touch
 
 VERSION_PREFIX = "v="
@@ -63,17 +61,9 @@ def version_number(generation: int, batch_id: int) -> int:
     return (generation << 32) + batch_id
 
 
-def merge_newest(batch: DataFrame, target: VersionedTable, batch_id: int, keys: Sequence[str],
-                 version: str) -> None:
-    """Write version ``batch_id`` of ``target``: newest row per key of the previous version and ``batch``."""
-    previous = target.read(before=batch_id)
-    combined = batch if previous is None else previous.unionByName(batch.select(*previous.columns))
-    target.write(latest_per_key(combined, keys, version), batch_id)
-
-
 def upsert_stream(stream: DataFrame, target_path: str, checkpoint: str, keys: Sequence[str], version: str,
                   prepare: Callable[[DataFrame], DataFrame] | None = None, generation: int = 0) -> StreamingQuery:
-    """Start a query that merges every micro-batch of ``stream`` into the versioned target.
+    """Start a query that merges every micro-batch of ``stream`` into the keyed table at ``target_path``.
 
     ``prepare`` tidies each batch before the merge (it must not change keys or versions). A source
     that starts over with a new checkpoint needs a higher ``generation``, so that its batches come
@@ -81,7 +71,7 @@ def upsert_stream(stream: DataFrame, target_path: str, checkpoint: str, keys: Se
     pick up new files.
     """
     spark = stream.sparkSession
-    target = VersionedTable(spark, target_path)
+    target = PartTable(spark, target_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = prepare(batch) if prepare else batch
@@ -89,18 +79,3 @@ def upsert_stream(stream: DataFrame, target_path: str, checkpoint: str, keys: Se
 
     return (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
-
-
-def merge_delivery(delivery: DataFrame, target: VersionedTable, keys: Sequence[str], version: str) -> DataFrame:
-    """Merge one delivered batch into ``target`` and return what it now holds.
-
-    A delivery without newer rows leaves the target as it is.
-    """
-    held = target.read()
-    if held is not None:
-        known = held.select(*keys, F.col(version).alias("_held"))
-        newer = F.col("_held").isNull() | (F.col("_held") < F.col(version))
-        if delivery.join(known, list(keys), "left").where(newer).isEmpty():
-            return held
-    merge_newest(delivery, target, target.next_version(), keys, version)
-    return target.read()
