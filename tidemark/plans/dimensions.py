@@ -12,8 +12,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark import settings
 from tidemark.operators.quarantine import cast_and_reject
-from tidemark.operators.transpositions import record_support, repair_map
+from tidemark.operators.single_edits import one_edit_apart
+from tidemark.operators.transpositions import AMBIGUOUS, REAL, REPAIRED, UNMATCHED, record_support, repair_map
 from tidemark.plans.orders import CLEAN_SALES_LINES_SQL, CURRENT_ORDERS_SQL, clean_sales_lines, current_orders_of
 from tidemark.sinks.catalog import replace_table
 from tidemark.sources.packed import ASSIGNMENT, SALESPERSON, TERRITORY, packed_records
@@ -90,6 +92,19 @@ def repair_transpositions(spark: SparkSession, tables_dir: str, min_support: int
         "dataset", "record", "support", "repaired", "status")
 
 
+def repair_single_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records that no swap repairs, mapped to the one frequent record with a character more, less or other than theirs."""
+    settings.checkpoint_root(spark)
+    known = repair_transpositions(spark, tables_dir).checkpoint()
+    rare = known.where(F.col("status") == UNMATCHED).select("dataset", "record", "support")
+    real = known.where(F.col("status") == REAL).select("dataset", F.col("record").alias("candidate"))
+    found = (one_edit_apart(rare, real, "record", "candidate", ["dataset"]).groupBy("dataset", "record")
+             .agg(F.count("*").alias("n"), F.min("candidate").alias("candidate")))
+    status = F.when(F.col("n") == 1, REPAIRED).when(F.col("n") > 1, AMBIGUOUS).otherwise(UNMATCHED)
+    return rare.join(found, ["dataset", "record"], "left").select(
+        "dataset", "record", "support", F.when(F.col("n") == 1, F.col("candidate")).otherwise(F.col("record")).alias("repaired"), status.alias("status"))
+
+
 def cleaned_dimension(landing: DataFrame, dataset: str, min_support: int = MIN_SUPPORT) -> DataFrame:
     """Typed rows of one dataset after trim and repair, with ``reject_reason`` (null if accepted)."""
     records = trimmed_records(landing).where(F.col("dataset") == dataset)
