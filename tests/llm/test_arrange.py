@@ -34,6 +34,27 @@ def test_mix_comes_near_its_targets(spark, odd_documents, no_documents):
     assert mixing.mix(no_documents).count() == 0
 
 
+def test_a_long_document_does_not_end_the_mix(spark):
+    """30 short documents and one that never fits, beside a source large enough to set the target."""
+    rows = [(k, "w " * 10, "a") for k in range(30)] + [(30, "w " * 1000, "a")] + [(100 + k, "w " * 20, "b") for k in range(40)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for seed in range(4):
+        found = mixing.mixed(documents, weights=(1, 4), seed=seed).where("row.source = 'a'").collect()
+        assert 300 < found[0].target < 1000 and sum(row.size * row.times for row in found) == 300
+
+
+def test_partial_pass_over_many_ranges(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "RANGE_ROWS", 50)
+    documents = spark.createDataFrame(
+        [(k, "w " * (k % 11) + "# " * (k % 3 * 4), "ab"[k % 5 == 0]) for k in range(3000)], "doc_id long, text string, source string")
+    rows = mixing.mixed(documents, weights=(1, 3)).selectExpr("row.source", "size", "target", "times").collect()
+    for source in "ab":
+        own = [row for row in rows if row.source == source]
+        assert 0 <= own[0].target - sum(row.size * row.times for row in own) <= 18 and max(row.times for row in own) <= 3
+    # Empty documents are no reason to pass over a source once more.
+    assert max(row.times for row in rows if row.size == 0) <= 3
+
+
 def test_encoder_agrees_with_the_tokenizer():
     encoder = packing.Encoder(os.environ["TOKENIZER_DIR"])
     random.seed(1)

@@ -2,8 +2,8 @@
 
 Each source gets a word budget from its weight. A budget larger than the source is filled with whole
 passes over it (epochs) first; the rest is a weighted sample without replacement: every document draws
-an exponential key divided by its quality weight (Efraimidis-Spirakis), and the smallest keys are taken
-until their words reach the budget.
+an exponential key divided by its quality weight (Efraimidis-Spirakis), and documents are taken from the smallest
+key on while their words fit the budget. One that doesn't fit is left out, and later ones are taken.
 
 Texts are never shuffled or sorted. Keys are counted in narrow ranges, the budget's end is located in
 one range per source, and only that range is sorted; what comes out is one cut-off per source, which
@@ -17,6 +17,8 @@ taken or left together; an empty table gives an empty mix; further columns pass
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ from tidemark.sources.tables import read_table
 WEIGHTS = (5, 2, 1)
 #: No source is used more often than this.
 MAX_EPOCHS = 3
-#: Documents in one key range, on average.
+#: Documents in one key range, at most about so many.
 RANGE_ROWS = 4096
 
 
@@ -69,24 +71,40 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epo
             .select("source", "source_size", F.least("limit", F.col("level") * F.col("weight")).alias("target")))
 
 
-def cut_offs(keyed: DataFrame, targets: DataFrame) -> DataFrame:
-    """Per source: whole ``epochs``, and the key range and key at which the last, partial pass ends."""
+def key_range() -> Column:
+    """The range that a document's key falls in, for rows with their source's number of ``documents``.
+
+    Ranges are evenly wide in the logarithm of the key. No range then holds more than about ``RANGE_ROWS`` documents,
+    whatever their quality weights. A source with no more documents than that has a single range.
+    """
+    n_ranges = F.col("documents") / F.lit(float(RANGE_ROWS))
+    return F.when(n_ranges <= 1, 0).otherwise(F.floor(F.log("key") * n_ranges / F.lit(math.e))).cast("long")
+
+
+def cut_offs(keys: DataFrame, targets: DataFrame) -> DataFrame:
+    """Per source: whole ``epochs``, the words left for a partial pass (``rest``) and where that pass ends.
+
+    It takes all documents before ``last_range`` and those ``chosen`` within, which are the ones that still fit when
+    they are offered in the order of their keys. Documents larger than the rest take no part.
+    """
     budgets = (targets
                .withColumn("epochs", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("int"))
                .withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size")))
+    fitting = (_by_source(budgets.select("source", "documents", "rest"), keys).where(F.col("size") <= F.col("rest"))
+               .select("source", "rest", "size", "key", "tie", key_range().alias("key_range")))
     along = Window.partitionBy("source").orderBy("key_range").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = (keyed.groupBy("source", "key_range").agg(F.sum("size").alias("range_size"))
-              .withColumn("before", F.coalesce(F.sum("range_size").over(along), F.lit(0))))
-    last = (_by_source(budgets, ranges)
+    last = (fitting.groupBy("source", "rest", "key_range").agg(F.sum("size").alias("range_size"))
+            .withColumn("before", F.coalesce(F.sum("range_size").over(along), F.lit(0)))
             .where((F.col("before") <= F.col("rest")) & (F.col("rest") < F.col("before") + F.col("range_size")))
-            .select("source", F.col("key_range").alias("last_range"), "before", "rest"))
-    within = Window.partitionBy("source").orderBy("key", "tie", "size").rowsBetween(Window.unboundedPreceding, -1)
-    ends = (_by_source(last, keyed).where(F.col("key_range") == F.col("last_range"))
-            .withColumn("before", F.col("before") + F.coalesce(F.sum("size").over(within), F.lit(0)))
-            .withColumn("left_out", F.col("before") + F.col("size") / 2 > F.col("rest"))
-            .groupBy("source", "last_range")
-            .agg(F.min(F.when(F.col("left_out"), F.struct("key", "tie"))).alias("first_left_out")))
-    return _by_source(budgets.drop("rest"), ends, "left")
+            .select("source", F.col("key_range").alias("last_range"), (F.col("rest") - F.col("before")).alias("room")))
+    offered = (_by_source(last, fitting.select("source", "key_range", "size", "key", "tie")).where(F.col("key_range") == F.col("last_range"))
+               .groupBy("source", "last_range", "room", "key", "tie").agg(F.sum("size").alias("size"))
+               .groupBy("source", "last_range", "room").agg(F.array_sort(F.collect_list(F.struct("key", "tie", "size"))).alias("offered")))
+    nothing = F.struct(F.col("room"), F.array().cast("array<long>").alias("ties"))
+    take = lambda taken, document: F.when(document["size"] <= taken["room"], F.struct(
+        (taken["room"] - document["size"]).alias("room"), F.array_append(taken["ties"], document["tie"]).alias("ties"))).otherwise(taken)
+    chosen = offered.select("source", "last_range", F.aggregate("offered", nothing, take)["ties"].alias("chosen"))
+    return _by_source(budgets, chosen, "left")
 
 
 def _by_source(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
@@ -101,16 +119,14 @@ def mixed(documents: DataFrame, text: str = "text", source: str = "source", weig
     settings.checkpoint_root(documents.sparkSession)
     all_drawn = drawn(documents, text, source, seed)
     keys = all_drawn.select("source", "size", "key", "tie").checkpoint()
-    n_ranges = keys.count() // RANGE_ROWS + 1
-    key_range = F.floor((1 - F.exp(-F.col("key"))) * n_ranges).alias("key_range")
-    sizes = keys.groupBy("source").agg(F.sum("size").alias("source_size"))
-    ends = cut_offs(keys.select("*", key_range), source_targets(sizes, weights, max_epochs)).checkpoint()
-    in_rest = ((F.col("key_range") < F.col("last_range"))
-               | (F.col("key_range") == F.col("last_range"))
-               & F.coalesce(F.struct("key", "tie") < F.col("first_left_out"), F.lit(True)))
-    return (_by_source(all_drawn.select("*", key_range), ends)
+    sizes = keys.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
+    ends = cut_offs(keys, _by_source(source_targets(sizes.drop("documents"), weights, max_epochs), sizes.drop("source_size"))).checkpoint()
+    in_rest = (F.col("size") <= F.col("rest")) & (
+        F.col("last_range").isNull() | (key_range() < F.col("last_range"))
+        | (key_range() == F.col("last_range")) & F.array_contains("chosen", F.col("tie")))
+    return (_by_source(all_drawn, ends)
             .select("row", "size", "source_size", "target",
-                    (F.col("epochs") + F.coalesce(in_rest, F.lit(False)).cast("int")).alias("times")))
+                    F.least(F.col("epochs") + F.coalesce(in_rest, F.lit(False)).cast("int"), F.lit(max_epochs)).alias("times")))
 
 
 def mix(documents: DataFrame, text: str = "text", source: str = "source", weights: tuple[int, ...] = WEIGHTS,
