@@ -57,6 +57,22 @@ def test_every_licence_by_its_text_and_header(spark):
     assert len(found) == len(texts) and [(r.licence, r.found) for r in found if r.found != [r.licence]] == []
 
 
+def test_versions_are_those_that_the_text_states(spark):
+    # Notices made up for the test from the wording of other versions.
+    header = license_scan.LICENCE_NOTICES
+    texts = {
+        header["LGPL-3.0"].replace("version 3", "version 2.1"): "LGPL-2.1", header["GPL-3.0"]: "GPL-3.0",
+        "Licensed under the Creative Commons Attribution-ShareAlike 3.0 International License.": "CC-BY-SA-3.0",
+        "Licensed under CC BY-SA 3.0": "CC-BY-SA-3.0", "Released under the GNU General Public License, version 1": "GPL-1.0",
+        "Licensed under the Apache License, Version 1.1": "Apache-1.1", "Licensed under the Mozilla Public License, version 1.1": "MPL-1.1",
+        "This work is licensed under the GNU General Public License.": "GPL",
+        "# SPDX-License-Identifier: MIT": "MIT", "SPDX-License-Identifier: GPL-2.0-only": "GPL-2.0", "SPDX-License-Identifier: Apache-2.0": "Apache-2.0",
+        "Distributed under the MIT license.": "MIT", "Licensed under GPLv3": "GPL-3.0", "licensed under GPLv2, see there": "GPL-2.0"}
+    documents = spark.createDataFrame([(licence, text) for text, licence in texts.items()], "licence string, text string")
+    found = license_scan.licence_findings(documents).selectExpr("row.licence", "row.text", "findings.licence AS found").collect()
+    assert [(r.licence, r.found, r.text) for r in found if r.found != [r.licence]] == []
+
+
 def test_notices_among_other_words(spark):
     # Notices made up for the test.
     mit = dict(license_scan.LICENCE_NOTICES)["MIT"]

@@ -19,7 +19,7 @@ import math
 from collections.abc import Iterable
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.texts import boxed
@@ -27,23 +27,24 @@ from tidemark.sources.tables import read_table
 
 MIN_DICE = 0.8
 
-#: SPDX identifier and the names under which notices cite the licence.
+#: SPDX identifier and the names under which notices cite the licence. Names without a version find other versions too.
 LICENCE_NAMES = {
     "AGPL-3.0": ("GNU Affero General Public License, version 3",),
     "Apache-2.0": ("Apache License, Version 2.0",),
     "BSD-2-Clause": ("BSD 2-Clause License",),
     "BSD-3-Clause": ("BSD 3-Clause License",),
-    "CC-BY-4.0": ("CC BY 4.0", "Creative Commons Attribution 4.0 International License"),
-    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"),
-    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"),
+    "CC-BY-4.0": ("CC BY 4.0", "Creative Commons Attribution 4.0 International License", "Creative Commons Attribution License"),
+    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License", "Creative Commons Attribution-NonCommercial License"),
+    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License", "Creative Commons Attribution-ShareAlike License"),
     "CC0-1.0": ("CC0 1.0 Universal",),
-    "GPL-2.0": ("GNU General Public License, version 2",),
-    "GPL-3.0": ("GNU General Public License, version 3",),
+    "GPL-2.0": ("GNU General Public License, version 2", "GPLv2"),
+    "GPL-3.0": ("GNU General Public License, version 3", "GPLv3"),
     "LGPL-3.0": ("GNU Lesser General Public License, version 3",),
     "MIT": ("MIT License",),
     "MPL-2.0": ("Mozilla Public License, version 2.0",),
 }
-PHRASES = ("Licensed under {}", "Licensed under the {}", "Released under the {}", "This work is licensed under the {}")
+PHRASES = ("Licensed under {}", "Licensed under the {}", "Released under the {}", "Distributed under the {}", "This work is licensed under the {}")
+SPDX = "SPDX-License-Identifier: {}"
 
 #: Longer notices, as the licences give them.
 LICENCE_NOTICES = {
@@ -88,13 +89,15 @@ LICENCE_NOTICES = {
         "this license, visit http://creativecommons.org/licenses/by-sa/4.0/"),
 }
 
-#: The full text of each licence, as ``<licence>.txt``.
+#: A text of each licence, as ``<licence>.txt``. They serve for comparison, not for quotation: those of AGPL-3.0, CC-BY-4.0 and
+#: CC-BY-NC-4.0 are no official copies.
 LICENCE_TEXTS = Path(__file__).with_name("licences")
 
 
 def notices() -> list[tuple[str, str]]:
     """``(licence, notice)`` for every notice that is looked for."""
     cited = [(licence, phrase.format(name)) for licence, names in LICENCE_NAMES.items() for name in names for phrase in PHRASES]
+    cited += [(licence, SPDX.format(licence)) for licence in LICENCE_NAMES]
     return cited + list(LICENCE_NOTICES.items()) + [(licence, (LICENCE_TEXTS / f"{licence}.txt").read_text(encoding="utf-8")) for licence in LICENCE_NAMES]
 
 
@@ -104,6 +107,25 @@ WORD = r"[\p{L}\p{N}]+(?:\.\p{N}+)*"
 TOKEN = rf"{WORD}|\n[\x20\x09-\x0D]*\n|\n"
 
 
+#: The version in a licence's name, and version numbers in a text whose words are joined by blanks.
+NAMED_VERSION = r"-(\d+\.\d+)$"
+STATED_VERSION = r"(?i)(?<=\bversion |\bv |GPLv)\d+(?:\.\d+)*|\b\d+\.\d+\b"
+#: Licences of a single version are cited without it.
+ONE_VERSION = ("CC0-1.0",)
+
+
+def as_stated(licence: Column, words: Column) -> Column:
+    """The licence with the version that the words state, or without one if they state none.
+
+    Versions of a licence are worded so alike that similarity doesn't tell them apart.
+    """
+    full = lambda version: F.when(F.contains(version, F.lit(".")), version).otherwise(F.concat(version, F.lit(".0")))
+    stated = F.transform(F.regexp_extract_all(F.array_join(words, " "), F.lit(STATED_VERSION), F.lit(0)), full)
+    own, family = F.regexp_extract(licence, NAMED_VERSION, 1), F.regexp_replace(licence, NAMED_VERSION, "")
+    return (F.when((own == "") | licence.isin(*ONE_VERSION) | F.array_contains(stated, own), licence)
+            .when(F.size(stated) == 0, family).otherwise(F.concat_ws("-", family, F.get(stated, F.lit(0)))))
+
+
 def word_pairs(words: str) -> str:
     """SQL for a hash of each pair of neighbouring words of the array ``words``, in order and in lower case."""
     return f"zip_with(slice({words}, 1, greatest(size({words}) - 1, 0)), slice({words}, 2, size({words})), (a, b) -> xxhash64(lower(concat(a, ' ', b))))"
@@ -188,6 +210,9 @@ def licence_findings(documents: DataFrame, text: str = "text", min_dice: float =
             .withColumn("_pairs", F.expr(word_pairs("_words")))
             .withColumn("_found", F.expr(f"CASE WHEN exists(_pairs, p -> p {rare_pair}) THEN {search} END"))
             .withColumn("_content", content).withColumn("_word", F.lit(WORD))
+            # A version that the closest notice doesn't have ends up behind the passage.
+            .withColumn("_found", F.transform("_found", lambda f: f.withField(
+                "licence", as_stated(f["licence"], F.slice("_words", f["a"] + 1, f["b"] - f["a"] + 1)))))
             .select("row", F.expr(f"CASE WHEN size(_found) > 0 THEN {passages} ELSE array() END").alias("findings")))
 
 
