@@ -84,8 +84,8 @@ def key_range() -> Column:
 def cut_offs(keys: DataFrame, targets: DataFrame) -> DataFrame:
     """Per source: whole ``epochs``, the words left for a partial pass (``rest``) and where that pass ends.
 
-    It takes all documents before ``last_range`` and those ``chosen`` within, which are the ones that still fit when
-    they are offered in the order of their keys. Documents larger than the rest take no part.
+    It takes all documents before the first one ``left_out`` in ``last_range`` and those of this range that still fit
+    ``later``. Documents larger than the rest take no part.
     """
     budgets = (targets
                .withColumn("epochs", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("int"))
@@ -97,13 +97,17 @@ def cut_offs(keys: DataFrame, targets: DataFrame) -> DataFrame:
             .withColumn("before", F.coalesce(F.sum("range_size").over(along), F.lit(0)))
             .where((F.col("before") <= F.col("rest")) & (F.col("rest") < F.col("before") + F.col("range_size")))
             .select("source", F.col("key_range").alias("last_range"), (F.col("rest") - F.col("before")).alias("room")))
-    offered = (_by_source(last, fitting.select("source", "key_range", "size", "key", "tie")).where(F.col("key_range") == F.col("last_range"))
+    offered = (_by_source(last, fitting.select("source", "key_range", "size", "key", "tie")).where((F.col("key_range") == F.col("last_range")) & (F.col("size") > 0))
                .groupBy("source", "last_range", "room", "key", "tie").agg(F.sum("size").alias("size"))
                .groupBy("source", "last_range", "room").agg(F.array_sort(F.collect_list(F.struct("key", "tie", "size"))).alias("offered")))
-    nothing = F.struct(F.col("room"), F.array().cast("array<long>").alias("ties"))
-    take = lambda taken, document: F.when(document["size"] <= taken["room"], F.struct(
-        (taken["room"] - document["size"]).alias("room"), F.array_append(taken["ties"], document["tie"]).alias("ties"))).otherwise(taken)
-    chosen = offered.select("source", "last_range", F.aggregate("offered", nothing, take)["ties"].alias("chosen"))
+    # Up to the first document that doesn't fit all are taken, so only the few taken after it are listed.
+    state = lambda room, left_out, later: F.struct(room.alias("room"), left_out.alias("left_out"), later.alias("later"))
+    nothing = state(F.col("room"), F.lit(None).cast("struct<key: double, tie: long>"), F.array().cast("array<long>"))
+    take = lambda taken, document: F.when(document["size"] > taken["room"], state(
+        taken["room"], F.coalesce(taken["left_out"], F.struct(document["key"].alias("key"), document["tie"].alias("tie"))), taken["later"])).otherwise(state(
+            taken["room"] - document["size"], taken["left_out"],
+            F.when(taken["left_out"].isNull(), taken["later"]).otherwise(F.array_append(taken["later"], document["tie"]))))
+    chosen = offered.select("source", "last_range", F.aggregate("offered", nothing, take).alias("end")).select("source", "last_range", "end.left_out", "end.later")
     return _by_source(budgets, chosen, "left")
 
 
@@ -121,9 +125,9 @@ def mixed(documents: DataFrame, text: str = "text", source: str = "source", weig
     keys = all_drawn.select("source", "size", "key", "tie").checkpoint()
     sizes = keys.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
     ends = cut_offs(keys, _by_source(source_targets(sizes.drop("documents"), weights, max_epochs), sizes.drop("source_size"))).checkpoint()
-    in_rest = (F.col("size") <= F.col("rest")) & (
-        F.col("last_range").isNull() | (key_range() < F.col("last_range"))
-        | (key_range() == F.col("last_range")) & F.array_contains("chosen", F.col("tie")))
+    before_end = F.col("left_out").isNull() | (F.struct("key", "tie") < F.col("left_out")) | F.array_contains("later", F.col("tie"))
+    in_rest = (F.col("size") == 0) | (F.col("size") <= F.col("rest")) & (
+        F.col("last_range").isNull() | (key_range() < F.col("last_range")) | (key_range() == F.col("last_range")) & before_end)
     return (_by_source(all_drawn, ends)
             .select("row", "size", "source_size", "target",
                     F.least(F.col("epochs") + F.coalesce(in_rest, F.lit(False)).cast("int"), F.lit(max_epochs)).alias("times")))
