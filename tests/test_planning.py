@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import json
 import math
 import random
 
@@ -115,4 +116,15 @@ def test_single_edits_equal_a_comparison_of_all_pairs(spark, tables_dir):
             status = "repaired" if len(near) == 1 else "ambiguous" if near else "unmatched"
             expected.append((row.dataset, row.record, row.support, near[0] if len(near) == 1 else row.record, status))
     assert sorted(map(tuple, dimensions.repair_single_edits(spark, tables_dir).collect())) == sorted(expected)
-    assert any(row[4] == "repaired" for row in expected)
+
+
+def test_surplus_and_missing_characters_are_repaired(spark, tmp_path):
+    """A made-up file: one territory four times, and once each with a surplus tab, a missing letter and another territory's name."""
+    header = "SalesTerritoryKey\tRegion\tCountry\tGroup"
+    real = "1\tNorthwest\tUnited States\tNorth America"
+    records = [real] * 4 + [real + "\t", real.replace("west", "wst"), "2\tNowhere\tUnited States\tNorth America"]
+    content = json.dumps([{header: record} for record in records])
+    landed = spark.createDataFrame([("Region_dirty.json", dt.datetime(2024, 1, 1), content)], "file_name string, landed_at timestamp_ntz, content string")
+    landed.write.parquet(str(tmp_path / "landing_files.parquet"))
+    found = {row.record: (row.repaired, row.status) for row in dimensions.repair_single_edits(spark, str(tmp_path)).collect()}
+    assert found == {records[4]: (real, "repaired"), records[5]: (real, "repaired"), records[6]: (records[6], "unmatched")}

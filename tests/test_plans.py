@@ -4,9 +4,9 @@ import inspect
 
 import pytest
 
-from tidemark.plans import customers, dimensions, exports, ingest, inventory, orders, quality, sales
+from tidemark.plans import customers, dimensions, exports, ingest, inventory, orders, patterns, planning, quality, reach, sales, valuation
 
-MODULES = [orders, sales, customers, inventory, ingest, dimensions, exports, quality]
+MODULES = [orders, sales, customers, inventory, ingest, dimensions, exports, quality, planning, patterns, reach, valuation]
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 

@@ -25,16 +25,21 @@ from tidemark.plans import (
     inventory,
     models,
     orders,
+    patterns,
+    planning,
     quality,
+    reach,
     refresh,
     revenue,
     sales,
+    valuation,
     warehouse,
 )
+from tidemark.streaming import alarms
 from tidemark.streaming import jobs as streams
 
 JOB_MODULES = [orders, sales, customers, inventory, ingest, dimensions, exports, quality, models, refresh,
-               revenue, fulfilment, warehouse, streams]
+               revenue, fulfilment, warehouse, planning, patterns, reach, valuation, streams, alarms]
 
 
 def available_jobs() -> dict:

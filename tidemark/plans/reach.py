@@ -48,12 +48,12 @@ def keep_reach(table: PartTable, lines: DataFrame) -> DataFrame:
 
 def reach_of(summaries: DataFrame) -> DataFrame:
     """Different customers per month, year and overall, for each territory and for all together."""
-    earliest = summaries.agg(F.trunc(F.min("day"), "month").alias("earliest"))
+    earliest = F.lit(summaries.agg(F.trunc(F.min("day"), "month")).first()[0]).cast("date")
     period = lambda name, start: F.struct(F.lit(name).alias("period"), start.alias("period_start"))
-    periods = F.array(period("month", F.trunc("day", "month")), period("year", F.trunc("day", "year")), period("all", F.col("earliest")))
+    periods = F.array(period("month", F.trunc("day", "month")), period("year", F.trunc("day", "year")), period("all", earliest))
     scopes = F.array(F.struct(F.lit(True).alias("whole"), F.lit(None).cast("long").alias("territory")),
                      F.struct(F.lit(False).alias("whole"), F.col("salesterritorykey").alias("territory")))
-    rows = (summaries.join(F.broadcast(earliest)).select("salesterritorykey", "customers", F.inline(periods))
+    rows = (summaries.select("salesterritorykey", "customers", F.inline(periods))
             .select("period", "period_start", "customers", F.inline(scopes)).where("whole OR territory IS NOT NULL"))
     return (rows.groupBy("period", "period_start", "territory").agg(F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("approx_customers"))
             .withColumnRenamed("territory", "salesterritorykey"))

@@ -1,9 +1,9 @@
 """Alarms for resellers that fall silent, from the order feed read as a stream.
 
 Each micro-batch updates a table of first arrivals, one row per order, in which an earlier version read later takes the
-place of a later one. The latest arrival of any order is the clock. A silence is a gap of ``silence_days`` after a reseller's last arrival that
-the clock has passed, so the alarm needs no further order of that reseller, one that a late row disproves is gone, and a
-restart changes nothing.
+place of a later one. The latest arrival of any order is the clock. A silence is a gap of ``silence_days`` after
+an arrival that the clock has passed. So an alarm needs no further order of that reseller, one that a late row
+disproves is gone, and a restart changes nothing.
 
 Arrivals are counted per reseller and day before they are put in order, so a reseller with very many orders
 is a few hundred rows a year.
@@ -28,7 +28,7 @@ ARRIVAL_COLUMNS = ["salesorderkey", "loaded_at", "last_loaded_at", "customerkey"
 
 def silences(arrivals: DataFrame, silence_days: int = SILENCE_DAYS, min_orders: int = MIN_ORDERS) -> DataFrame:
     """The silences among the first arrivals of all orders."""
-    clock = arrivals.agg(F.max("last_loaded_at").alias("clock"))
+    clock = F.lit(arrivals.agg(F.max("last_loaded_at").cast("string")).first()[0]).cast("timestamp_ntz")
     days = (arrivals.where((F.col("channel") == "Reseller") & F.col("customerkey").isNotNull())
             .groupBy("customerkey", F.to_date("loaded_at").alias("day"))
             .agg(F.count("*").alias("n"), F.min("loaded_at").alias("first"), F.max("loaded_at").alias("silent_since")))
@@ -36,7 +36,7 @@ def silences(arrivals: DataFrame, silence_days: int = SILENCE_DAYS, min_orders:
     known = days.select("customerkey", "silent_since", (F.col("silent_since") + F.expr(f"INTERVAL {silence_days} DAY")).alias("alarm_at"),
                         F.sum("n").over(by_day).alias("orders"), F.lead("first").over(by_day).alias("next"))
     return (known.where((F.col("orders") >= min_orders) & (F.col("next").isNull() | (F.col("next") > F.col("alarm_at"))))
-            .join(F.broadcast(clock)).where("alarm_at <= clock").select("customerkey", "silent_since", "alarm_at", "orders"))
+            .where(F.col("alarm_at") <= clock).select("customerkey", "silent_since", "alarm_at", "orders"))
 
 
 def silence_alarms(spark: SparkSession, source: str, target: str, checkpoint: str, silence_days: int = SILENCE_DAYS,
