@@ -3,7 +3,8 @@
     python -m tidemark <job> <tables_dir> [--output DIR] [--show N] [--save PATH]
 
 ``<job>`` is a job name such as ``ingest_landing_directory`` (full landing refresh),
-``daily_refresh`` or ``monthly_sales``; ``python -m tidemark --list`` prints them all. The job's
+``daily_refresh`` or ``monthly_sales``; ``python -m tidemark --list`` prints them all. ``ingest_folder <folder>``
+reads a real folder of CSV and JSON files instead of a landing log, and can publish to a database. The job's
 result is shown (``--show``) or written as Parquet (``--save``); without either its rows are
 counted. Session settings come from the usual ``spark-submit``/``--conf`` mechanisms.
 """
@@ -13,6 +14,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -60,9 +62,12 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output", help="root folder for exports and stream targets")
     parser.add_argument("--show", type=int, default=0, help="print the first N rows")
     parser.add_argument("--save", help="write the result as Parquet to this path")
+    parser.add_argument("--jdbc-url", help="database for the staging tables of ingest_folder")
+    parser.add_argument("--jdbc-property", action="append", default=[], metavar="NAME=VALUE", help="driver, user, password and the like")
     parser.add_argument("--list", action="store_true", help="list the job names")
     args = parser.parse_args(argv)
-    jobs = available_jobs()
+    properties = dict(given.split("=", 1) for given in args.jdbc_property)
+    jobs = available_jobs() | {"ingest_folder": partial(ingest.ingest_folder, jdbc_url=args.jdbc_url, jdbc_properties=properties)}
     if args.list or not args.job:
         print("\n".join(sorted(jobs)))
         return 0

@@ -31,7 +31,7 @@ from tidemark.sinks.files import read_csv, write_csv
 from tidemark.sinks.runs import complete, new_run
 from tidemark.sources.delimited import HEADER_RECORD, parse_csv_files
 from tidemark.sources.json_text import json_documents, json_records, parse_json_files
-from tidemark.sources.landing import CSV, JSON, discovered_files, with_naming
+from tidemark.sources.landing import CSV, JSON, discovered_files, read_landing_directory, with_naming
 from tidemark.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -262,7 +262,8 @@ def _publish_all(files: list, publish: Callable[[Row], PublishResult]) -> list[P
 
 
 def publish_csv_datasets(spark: SparkSession, landing: DataFrame, out_root: str,
-                         jdbc_url: str | None = None, parsed: DataFrame | None = None) -> list[PublishResult]:
+                         jdbc_url: str | None = None, parsed: DataFrame | None = None,
+                         jdbc_properties: dict[str, str] | None = None) -> list[PublishResult]:
     """Replace the typed table ``staging_<dataset>`` and export ``cleaned/<clean_file_name>`` for loaded CSV files.
 
     ``parsed`` is the output of :func:`parsed_csv`; when omitted the files are parsed (once) here. The
@@ -286,7 +287,7 @@ def publish_csv_datasets(spark: SparkSession, landing: DataFrame, out_root: str,
         export = own.select(*[text.alias(name) for text, name in zip(texts, names)])
         return PublishResult(
             f["file_name"], CSV, f["target"], f["clean_file_name"], int(f["rows"]), names,
-            _attempt(lambda: replace_table(table, f["target"], jdbc_url), f["target"]),
+            _attempt(lambda: replace_table(table, f["target"], jdbc_url, jdbc_properties), f["target"]),
             _attempt(lambda: write_csv(export, f"{out_root}/cleaned/{f['clean_file_name']}"), f["clean_file_name"]))
 
     return _publish_all(files, publish)
@@ -315,15 +316,18 @@ def publish_json_datasets(spark: SparkSession, landing: DataFrame, out_root: str
 
 
 def ingest_landing(spark: SparkSession, landing: DataFrame, out_root: str | None = None,
-                   jdbc_url: str | None = None) -> DataFrame:
-    """Full refresh of a landing zone; returns the manifest (one row per discovered file)."""
+                   jdbc_url: str | None = None, jdbc_properties: dict[str, str] | None = None) -> DataFrame:
+    """Full refresh of a landing zone; returns the manifest (one row per discovered file).
+
+    With ``jdbc_url`` the staging tables go to that database; ``jdbc_properties`` name its driver, user and so on.
+    """
     out_root = out_root or settings.output_path(spark, "landing")
     # One parse per run: publishing and the manifest read the same checkpointed copy, which also
     # keeps the Python CSV pass from being repeated after an executor loss.
     settings.checkpoint_root(spark)
     csv_parsed = parsed_csv(landing).checkpoint()
     json_parsed = parsed_json(landing).checkpoint()
-    publish_csv_datasets(spark, landing, out_root, jdbc_url, parsed=csv_parsed)
+    publish_csv_datasets(spark, landing, out_root, jdbc_url, parsed=csv_parsed, jdbc_properties=jdbc_properties)
     publish_json_datasets(spark, landing, out_root, parsed=json_parsed)
     return manifest_of(landing, csv_parsed, json_parsed)
 
@@ -333,6 +337,14 @@ def ingest_landing_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_landing(spark, landing_files(spark, tables_dir))
 
 
+def ingest_folder(spark: SparkSession, folder: str, jdbc_url: str | None = None,
+                  jdbc_properties: dict[str, str] | None = None) -> DataFrame:
+    """Full refresh from the CSV and JSON files that lie in a real folder."""
+    settings.checkpoint_root(spark)
+    # The folder may change during the run; all steps work on the files as they were read first.
+    return ingest_landing(spark, read_landing_directory(spark, folder).checkpoint(), None, jdbc_url, jdbc_properties)
+
+
 def _held(results: list[PublishResult]) -> list[PublishResult]:
     """The result that each table or collection now holds: the last one written to it."""
     return list({result.target.lower(): result for result in results if result.table_error is None}.values())
