@@ -147,16 +147,23 @@ def clean_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _publish(spark, tables_dir, ASSIGNMENT)
 
 
-def _clean(spark: SparkSession, tables_dir: str, dataset: str) -> DataFrame:
-    return accepted_rows(cleaned_dimension(_landing(spark, tables_dir), dataset), dataset)
+def _clean(spark: SparkSession, tables_dir: str, *datasets: str) -> list[DataFrame]:
+    """The accepted rows of each dataset, from one reading of the landed files.
+
+    They don't depend on how often a record is repeated, so each distinct one is repaired and typed once.
+    """
+    settings.checkpoint_root(spark)
+    records = repair_map(trimmed_records(_landing(spark, tables_dir)), "record", ["dataset"], MIN_SUPPORT)
+    known = records.select("dataset", F.col("repaired").alias("record")).distinct().checkpoint()
+    return [accepted_rows(cast_and_reject(known.where(F.col("dataset") == name).select("record"), "record", FIELDS[name], REQUIRED[name]), name)
+            for name in datasets]
 
 
 def orphan_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Assignments naming a salesperson or territory that does not exist."""
-    assignments = _clean(spark, tables_dir, ASSIGNMENT)
-    people = _clean(spark, tables_dir, SALESPERSON).select("employeekey").distinct().withColumn("_p", F.lit(True))
-    places = (_clean(spark, tables_dir, TERRITORY).select("salesterritorykey").distinct()
-              .withColumn("_t", F.lit(True)))
+    assignments, people, places = _clean(spark, tables_dir, ASSIGNMENT, SALESPERSON, TERRITORY)
+    people = people.select("employeekey").distinct().withColumn("_p", F.lit(True))
+    places = places.select("salesterritorykey").distinct().withColumn("_t", F.lit(True))
     joined = assignments.join(people, "employeekey", "left").join(places, "salesterritorykey", "left")
     missing = (F.when(F.col("_p").isNull() & F.col("_t").isNull(), F.lit("both"))
                .when(F.col("_p").isNull(), F.lit("salesperson"))
@@ -166,9 +173,9 @@ def orphan_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def territory_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct territories, salespersons and assignments per territory group (valid links only)."""
-    assignments = _clean(spark, tables_dir, ASSIGNMENT)
-    people = _clean(spark, tables_dir, SALESPERSON).select("employeekey").distinct()
-    places = _clean(spark, tables_dir, TERRITORY).select("salesterritorykey", "group").distinct()
+    assignments, people, places = _clean(spark, tables_dir, ASSIGNMENT, SALESPERSON, TERRITORY)
+    people = people.select("employeekey").distinct()
+    places = places.select("salesterritorykey", "group").distinct()
     linked = assignments.join(people, "employeekey").join(places, "salesterritorykey")
     return linked.groupBy("group").agg(
         F.count_distinct("salesterritorykey").alias("territories"),
@@ -181,7 +188,7 @@ def orders_outside_assignment(spark: SparkSession, tables_dir: str) -> DataFrame
     """Orders booked by a salesperson in a territory that salesperson is not assigned to."""
     orders = current_orders_of(Tables(spark, tables_dir).sales_orders).where(
         F.col("employeekey").isNotNull() & F.col("salesterritorykey").isNotNull())
-    assignments = _clean(spark, tables_dir, ASSIGNMENT).select(
+    assignments = _clean(spark, tables_dir, ASSIGNMENT)[0].select(
         F.col("employeekey").cast("bigint").alias("employeekey"),
         F.col("salesterritorykey").cast("bigint").alias("salesterritorykey"))
     outside = orders.join(assignments, ["employeekey", "salesterritorykey"], "left_anti")
@@ -204,7 +211,7 @@ def sales_by_territory_group(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("net_amount").alias("revenue"),
         F.count_distinct("salesorderkey").alias("orders"),
     )
-    places = _clean(spark, tables_dir, TERRITORY).groupBy("salesterritorykey").agg(
+    places = _clean(spark, tables_dir, TERRITORY)[0].groupBy("salesterritorykey").agg(
         F.min(F.struct("group", "country")).alias("_g"))
     places = places.select(F.col("salesterritorykey").cast("bigint").alias("salesterritorykey"),
                            F.col("_g.group").alias("group"), F.col("_g.country").alias("country"))
@@ -226,7 +233,7 @@ def salesperson_territory_compliance(spark: SparkSession, tables_dir: str) -> Da
         F.col("employeekey").isNotNull() & F.col("salesterritorykey").isNotNull())
     per = lines.groupBy("employeekey", "salesterritorykey", F.trunc(F.to_date("order_date"), "month").alias("Month")
                         ).agg(F.sum("net_amount").alias("revenue"))
-    assigned = _clean(spark, tables_dir, ASSIGNMENT).select(
+    assigned = _clean(spark, tables_dir, ASSIGNMENT)[0].select(
         F.col("employeekey").cast("bigint").alias("employeekey"),
         F.col("salesterritorykey").cast("bigint").alias("salesterritorykey"),
         F.lit(True).alias("_assigned")).distinct()
