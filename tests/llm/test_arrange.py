@@ -87,6 +87,40 @@ def test_local_search_empties_bins():
     assert all(sum(lengths[item] for item in items) <= 10 for items in better)
 
 
+@pytest.mark.parametrize("longest", [1, 3, 40, 700, 2048])
+def test_exchanges_pack_what_input_order_wastes(longest):
+    random.seed(longest)
+    lengths = [random.randint(1, longest) for _ in range(3000)]
+    plain = packing.in_order(lengths, 2048)
+    found = packing.local_search(plain, lengths, 2048)
+    assert sorted(item for items in found for item in items) == list(range(3000))
+    assert all(sum(lengths[item] for item in items) <= 2048 for items in found)
+    if longest < 2048:
+        assert len(found) == -(-sum(lengths) // 2048)
+    else:
+        # Nearly half of the pieces are longer than half a sequence, so not every sequence can be full.
+        assert len(found) < 0.85 * len(plain) and len(found) <= 1.02 * max(sum(lengths) / 2048, sum(n > 1024 for n in lengths))
+
+
+def test_the_search_needs_as_few_sequences_as_trying_everything():
+    def fewest(lengths, rooms=()):
+        if not lengths:
+            return len(rooms)
+        first, rest = lengths[0], lengths[1:]
+        options = [rooms[:k] + (room - first,) + rooms[k + 1:] for k, room in enumerate(rooms) if room >= first]
+        return min(fewest(rest, option) for option in [*options, (*rooms, 10 - first)])
+
+    random.seed(5)
+    extra = 0
+    for _ in range(60):
+        lengths = [random.randint(1, 9) for _ in range(7)]
+        found = len(packing.local_search(packing.in_order(lengths, 10), lengths, 10))
+        extra += found - fewest(lengths)
+        assert found <= fewest(lengths) + 1
+    assert extra <= 6
+    assert packing.local_search([], [], 10) == []
+
+
 def test_shards_are_equal_and_gapless(odd_documents, odd_rows, no_documents):
     rows = sharding.sharded(odd_documents, 4).select("row.text", "shard", "slot").collect()
     slots = defaultdict(list)

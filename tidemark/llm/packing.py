@@ -1,9 +1,9 @@
 """Pack tokenized documents into as few fixed-length training sequences as possible.
 
 Documents longer than a sequence are cut into full sequences and one shorter first piece; all other
-documents stay whole. Pieces are placed best-fit, then improved by local search: the emptiest sequence
-gives pieces to fuller ones, by moving one, exchanging one for one, or exchanging one for two. Every
-step makes a fuller sequence fuller (the sum of squared fills grows), until the emptiest one is empty.
+documents stay whole. Pieces fill sequences in input order, and a local search then does the packing:
+underfull sequences move a piece, or exchange one for one or two for one, where that fits best. Every
+step adds to the sum of squared fills, so room gathers in few sequences until these are empty.
 
 Each task packs what it reads, in groups of some thousand pieces, so nothing is shuffled and memory
 does not grow with the corpus; a group wastes less than one sequence.
@@ -13,7 +13,7 @@ encodes every distinct word once and looks the others up. Texts where that canno
 of white space, characters outside Latin script, control marks) are encoded whole.
 
 Defined results for odd input: a null or empty text is one piece with only the end mark; texts of any
-length are encoded whole; repeated rows are packed as often as they come; equal lengths are placed in
+length are encoded whole; repeated rows are packed as often as they come; equal lengths are taken in
 input order; an empty table gives no sequences; further columns are ignored.
 """
 
@@ -21,7 +21,6 @@ from __future__ import annotations
 
 import base64
 import os
-from bisect import bisect_left, insort
 from collections.abc import Iterator
 
 import numpy as np
@@ -100,65 +99,77 @@ class Encoder:
         return found
 
 
-def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
-    """Bins of item numbers: each item, longest first, goes where it leaves the least room."""
+def in_order(lengths: list[int], capacity: int) -> list[list[int]]:
+    """Bins of item numbers in input order; an item that does not fit opens the next bin."""
     bins: list[list[int]] = []
-    room: list[tuple[int, int]] = []
-    for item in sorted(range(len(lengths)), key=lambda k: -lengths[k]):
-        at = bisect_left(room, (lengths[item], -1))
-        if at < len(room):
-            left, which = room.pop(at)
-            bins[which].append(item)
-        else:
-            left, which = capacity, len(bins)
-            bins.append([item])
-        if left > lengths[item]:
-            insort(room, (left - lengths[item], which))
+    room = -1
+    for item, length in enumerate(lengths):
+        if length > room:
+            bins.append([])
+            room = capacity
+        bins[-1].append(item)
+        room -= length
     return bins
 
 
-def _best_exchange(full: list[int], poor: list[int], lengths: list[int], room: int) -> tuple[int, tuple, tuple]:
-    """The exchange that adds most to ``full`` within its room: ``(gain, items out, items in)``."""
-    best = (0, (), ())
-    gives = [(lengths[a], (a,)) for a in poor]
-    pairs = [(lengths[a] + lengths[b], (a, b)) for k, a in enumerate(poor) for b in poor[:k]]
-    takes = [(0, ())] + [(lengths[a], (a,)) for a in full]
-    for out_length, out in takes:
-        for in_length, into in gives + pairs if out else gives:
-            if best[0] < in_length - out_length <= room:
-                best = (in_length - out_length, out, into)
-    for k, a in enumerate(full):
-        for b in full[:k]:
-            for in_length, into in gives:
-                if best[0] < in_length - lengths[a] - lengths[b] <= room:
-                    best = (in_length - lengths[a] - lengths[b], (a, b), into)
-    return best
+def _leaving(items: list[int], sizes: np.ndarray) -> dict[int, tuple[int, ...]]:
+    """None, one or two of the items for each total length that these can have, the fewest items first."""
+    alike: dict[int, list[int]] = {}
+    for item in items:
+        alike.setdefault(int(sizes[item]), []).append(item)
+    some = [item for same in alike.values() for item in same[:2]]
+    choices: dict[int, tuple[int, ...]] = {0: ()}
+    for item in some:
+        choices.setdefault(int(sizes[item]), (item,))
+    for k, one in enumerate(some):
+        for other in some[:k]:
+            choices.setdefault(int(sizes[one] + sizes[other]), (one, other))
+    return choices
 
 
 def local_search(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
-    """Empty one bin after the other into the room that the others have left."""
-    fill = [sum(lengths[item] for item in items) for items in bins]
-    least = -(-sum(fill) // capacity)
-    order = sorted(range(len(bins)), key=fill.__getitem__)
-    for poor in order:
-        if len(order) - order.index(poor) <= least or not bins[poor]:
-            break
-        changed = True
-        while changed and bins[poor]:
-            changed = False
-            for other in reversed(order):
-                room = capacity - fill[other]
-                if other == poor or not room or fill[other] < fill[poor]:
-                    continue
-                gain, out, into = _best_exchange(bins[other], bins[poor], lengths, room)
-                if gain:
-                    bins[other] = [item for item in bins[other] if item not in out] + list(into)
-                    bins[poor] = [item for item in bins[poor] if item not in into] + list(out)
-                    fill[other], fill[poor], changed = fill[other] + gain, fill[poor] - gain, True
-                    if not bins[poor]:
+    """Fill bins by exchanges with other underfull ones until as many as possible are empty.
+
+    Bins with the longest items come first, as the fewest items fit beside those. Each takes one item at a time and
+    gives none, one or two for it: the step that fills it most among those that add to the sum of squared fills.
+    """
+    bins, sizes = [list(items) for items in bins], np.array(lengths, np.int64)
+    owner = np.zeros(len(sizes), np.int64)
+    for which, items in enumerate(bins):
+        owner[items] = which
+    fill = np.bincount(owner, sizes, len(bins)).astype(np.int64)
+    least, improved = -(-int(fill.sum()) // capacity), True
+    while improved and np.count_nonzero(fill) > least:
+        improved = False
+        giving = (fill > 0) & (fill < capacity)
+        longest = np.zeros(len(bins), np.int64)
+        np.maximum.at(longest, owner, sizes)
+        for turn, taker in enumerate(np.argsort(-longest, kind="stable")):
+            if turn % 256 == 0:
+                offered = np.flatnonzero(giving[owner])
+            if not giving[taker] or not fill[taker]:
+                continue
+            giving[taker] = False
+            while fill[taker] < capacity:
+                room, givers = capacity - fill[taker], owner[offered]
+                # Squared fills grow when the taker ends fuller than the giver was.
+                too_little = np.where(giving[givers], np.maximum(fill[givers] - fill[taker], 0), capacity)
+                gain, taken, given = 0, -1, ()
+                for length, leaving in _leaving(bins[taker], sizes).items():
+                    gains = sizes[offered] - length
+                    gains[(gains > room) | (gains <= too_little)] = 0
+                    best = int(gains.argmax())
+                    if gains[best] > gain:
+                        gain, taken, given = int(gains[best]), int(offered[best]), leaving
+                    if gain == room:
                         break
-        if bins[poor]:
-            break
+                if not gain:
+                    break
+                giver = owner[taken]
+                bins[giver] = [item for item in bins[giver] if item != taken] + list(given)
+                bins[taker] = [item for item in bins[taker] if item not in given] + [taken]
+                owner[taken], owner[list(given)] = taker, giver
+                fill[taker], fill[giver], improved = fill[taker] + gain, fill[giver] - gain, True
     return [items for items in bins if items]
 
 
@@ -181,7 +192,7 @@ def packed(documents: DataFrame, tokenizer_dir: str | None = None, text: str = "
                 start.append(a)
                 ids.append(tokens[a:b].tobytes())
         lengths = [len(value) // 4 for value in ids]
-        bins = local_search(best_fit(lengths, capacity), lengths, capacity)
+        bins = local_search(in_order(lengths, capacity), lengths, capacity)
         sequence, offset = np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64)
         for which, items in enumerate(bins):
             sequence[items] = first_sequence + which
