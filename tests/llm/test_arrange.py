@@ -133,6 +133,18 @@ def test_shards_are_equal_and_gapless(odd_documents, odd_rows, no_documents):
     assert sharding.sharded(no_documents).count() == 0
 
 
+def test_shards_of_many_buckets(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "BUCKET_BYTES", 500)
+    monkeypatch.setattr(sharding, "RUN_BUCKETS", 7)
+    documents = spark.createDataFrame([(k, "w" * (k % 50)) for k in range(2000)], "doc_id long, text string")
+    rows = sharding.sharded(documents, 3).select("row.doc_id", "shard", "slot").collect()
+    assert sorted(row.doc_id for row in rows) == list(range(2000))
+    assert sorted(row.slot * 3 + row.shard for row in rows) == list(range(2000))
+    in_order = [row.doc_id for row in sorted(rows, key=lambda row: (row.slot, row.shard))]
+    # About half of all neighbours stand in descending order in a random sequence.
+    assert 900 < sum(a > b for a, b in zip(in_order, in_order[1:])) < 1100
+
+
 def test_written_shards_read_back(spark, odd_documents, tmp_path):
     sharding.write_shards(odd_documents.select("doc_id", "text"), str(tmp_path / "shards"), 3)
     assert spark.read.parquet(str(tmp_path / "shards")).select(F.count("slot")).first()[0] == odd_documents.count()

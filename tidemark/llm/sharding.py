@@ -5,8 +5,8 @@ document, so each bucket is a uniform sample small enough for memory, however of
 source repeats. The second pass shuffles each bucket (Fisher-Yates) and lays the buckets end to end;
 rows then go to the shards in turn, so shard sizes differ by at most one row.
 
-Only the sizes of the buckets travel outside the buckets: 16 bytes for each ``BUCKET_BYTES`` of text,
-which is why that table can be broadcast.
+The place of a bucket is the number of rows before it: those of earlier runs of ``RUN_BUCKETS`` buckets, and those of
+earlier buckets in its own run. So no task numbers all buckets, and their places are joined like any table.
 
 Defined results for odd input: a null text is an empty one; a text of any length stays whole; repeated
 rows are separate rows with places of their own; an empty table gives no rows; further columns pass
@@ -23,22 +23,30 @@ from tidemark.sources.tables import read_table
 
 N_SHARDS = 8
 BUCKET_BYTES = 8 << 20
+#: Buckets that one task shuffles on average, and buckets whose rows are counted up together.
+TASK_BUCKETS = 16
+RUN_BUCKETS = 4096
 
 
 def sharded(documents: DataFrame, n_shards: int = N_SHARDS, text: str = "text", seed: int = 0) -> DataFrame:
     """Every document as ``row`` with its ``shard`` and its ``slot`` there, counted from 0."""
     n_bytes = documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    n_buckets = n_bytes // BUCKET_BYTES + 1
     content = F.xxhash64(F.lit(seed), F.col("row.doc_id"), F.col("row")[text])
-    rows = boxed(documents).select("row", F.pmod(content, F.lit(n_bytes // BUCKET_BYTES + 1)).alias("bucket"), content.alias("order"))
+    rows = boxed(documents).select("row", F.pmod(content, F.lit(n_buckets)).alias("bucket"), content.alias("order"))
 
-    before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = rows.groupBy("bucket").count().select("bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first"))
+    counts = rows.groupBy("bucket").count().withColumn("run", F.floor(F.col("bucket") / RUN_BUCKETS))
+    earlier = lambda window: F.coalesce(F.sum("count").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    runs = counts.groupBy("run").agg(F.sum("count").alias("count")).select("run", earlier(Window.orderBy("run")).alias("before"))
+    in_run = earlier(Window.partitionBy("run").orderBy("bucket"))
+    starts = counts.withColumn("within", in_run).join(runs, "run").select("bucket", (F.col("before") + F.col("within")).alias("first"))
 
     by_order = "(a, b) -> CASE WHEN a.order < b.order THEN -1 WHEN a.order > b.order THEN 1 ELSE 0 END"
-    shuffled = (rows.repartition("bucket")
+    n_tasks = max(n_buckets // TASK_BUCKETS, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    shuffled = (rows.repartition(n_tasks, "bucket")
                 .groupBy("bucket").agg(F.collect_list(F.struct("order", "row")).alias("rows"))
                 .withColumn("rows", F.shuffle(F.expr(f"array_sort(rows, {by_order})"), F.lit(seed))))
-    return (shuffled.join(F.broadcast(starts), "bucket")
+    return (shuffled.join(starts, "bucket")
             .select("first", F.posexplode("rows").alias("at", "item"))
             .withColumn("place", F.col("first") + F.col("at"))
             .select("item.row", F.pmod("place", F.lit(n_shards)).cast("int").alias("shard"),
