@@ -135,7 +135,7 @@ def test_shards_are_equal_and_gapless(odd_documents, odd_rows, no_documents):
 
 def test_shards_of_many_buckets(spark, monkeypatch):
     monkeypatch.setattr(sharding, "BUCKET_BYTES", 500)
-    monkeypatch.setattr(sharding, "RUN_BUCKETS", 7)
+    monkeypatch.setattr(sharding, "RUN_BITS", 3)
     documents = spark.createDataFrame([(k, "w" * (k % 50)) for k in range(2000)], "doc_id long, text string")
     rows = sharding.sharded(documents, 3).select("row.doc_id", "shard", "slot").collect()
     assert sorted(row.doc_id for row in rows) == list(range(2000))

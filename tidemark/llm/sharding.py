@@ -5,7 +5,7 @@ document, so each bucket is a uniform sample small enough for memory, however of
 source repeats. The second pass shuffles each bucket (Fisher-Yates) and lays the buckets end to end;
 rows then go to the shards in turn, so shard sizes differ by at most one row.
 
-The place of a bucket is the number of rows before it: those of earlier runs of ``RUN_BUCKETS`` buckets, and those of
+The place of a bucket is the number of rows before it: those of earlier runs of ``2 ** RUN_BITS`` buckets, and those of
 earlier buckets in its own run. So no task numbers all buckets, and their places are joined like any table.
 
 Defined results for odd input: a null text is an empty one; a text of any length stays whole; repeated
@@ -23,9 +23,10 @@ from tidemark.sources.tables import read_table
 
 N_SHARDS = 8
 BUCKET_BYTES = 8 << 20
-#: Buckets that one task shuffles on average, and buckets whose rows are counted up together.
+#: Buckets that one task shuffles on average.
 TASK_BUCKETS = 16
-RUN_BUCKETS = 4096
+#: Buckets are counted up in runs of two to the power of this.
+RUN_BITS = 12
 
 
 def sharded(documents: DataFrame, n_shards: int = N_SHARDS, text: str = "text", seed: int = 0) -> DataFrame:
@@ -33,9 +34,11 @@ def sharded(documents: DataFrame, n_shards: int = N_SHARDS, text: str = "text",
     n_bytes = documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
     n_buckets = n_bytes // BUCKET_BYTES + 1
     content = F.xxhash64(F.lit(seed), F.col("row.doc_id"), F.col("row")[text])
-    rows = boxed(documents).select("row", F.pmod(content, F.lit(n_buckets)).alias("bucket"), content.alias("order"))
+    # Spark takes pmod for nullable and would add null filters that keep it from reusing the counts.
+    bucket = F.coalesce(F.pmod(content, F.lit(n_buckets)), F.lit(0))
+    rows = boxed(documents).select("row", bucket.alias("bucket"), content.alias("order"))
 
-    counts = rows.groupBy("bucket").count().withColumn("run", F.floor(F.col("bucket") / RUN_BUCKETS))
+    counts = rows.groupBy("bucket").count().withColumn("run", F.shiftright("bucket", RUN_BITS))
     earlier = lambda window: F.coalesce(F.sum("count").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     runs = counts.groupBy("run").agg(F.sum("count").alias("count")).select("run", earlier(Window.orderBy("run")).alias("before"))
     in_run = earlier(Window.partitionBy("run").orderBy("bucket"))
