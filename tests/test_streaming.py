@@ -1,5 +1,7 @@
 import os
 import tempfile
+from collections import Counter
+from datetime import datetime, timedelta
 
 import pytest
 from oracle import assert_same_rows, duckdb_frame
@@ -103,6 +105,38 @@ def test_late_order_drop_counts_at_most_all_orders(spark, tables_dir):
         assert r.orders <= per_day[r.order_day]
 
 
+def test_late_orders_are_dropped_and_open_days_reported(spark, tmp_path):
+    """Made-up orders that arrive in three runs."""
+    def run(number, *rows):
+        values = ", ".join(f"({key}L, TIMESTAMP_NTZ'2024-03-{day:02d} 12:00:00')" for key, day in rows)
+        spark.sql(f"SELECT * FROM VALUES {values} AS t(salesorderkey, order_date)").coalesce(1).write.mode("append").parquet(feed)
+        found = jobs.late_order_counts(spark, feed, str(tmp_path / "target"), str(tmp_path / "checkpoint")).collect()
+        return {row.order_day.day: row.orders for row in found}
+
+    feed = str(tmp_path / "feed")
+    assert run(1, (1, 1), (2, 1), (3, 9), (4, 10)) == {1: 2, 9: 1, 10: 1}
+    # Order 5 is late by more than two days, 6 by less; 4 comes once more.
+    assert run(2, (5, 2), (6, 9), (4, 10), (7, 12)) == {1: 2, 9: 2, 10: 1, 12: 1}
+    assert run(3, (8, 9), (9, 12), (10, 20)) == {1: 2, 9: 2, 10: 1, 12: 2, 20: 1}
+
+
+def test_late_orders_of_a_feed_in_order_of_arrival(spark, tables_dir, tmp_path):
+    raw = spark.read.parquet(f"{tables_dir}/sales_orders.parquet").where("order_date IS NOT NULL").dropDuplicates(["salesorderkey"])
+    parts = _split(raw, str(tmp_path / "parts"), F.struct("loaded_at", "salesorderkey"), 6)[::-1]
+    feed, expected, newest = tmp_path / "feed", Counter(), datetime.min
+    feed.mkdir()
+    for number, part in enumerate(parts):
+        for name in os.listdir(part):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(part, name), feed / f"f{number}-{name}")
+        got = jobs.late_order_counts(spark, str(feed), str(tmp_path / "target"), str(tmp_path / "checkpoint"))
+        dates = [row.order_date for row in spark.read.parquet(part).select("order_date").collect()]
+        expected.update(date.date() for date in dates if newest == datetime.min or date > newest - timedelta(days=2))
+        newest = max(newest, *dates)
+    assert {row.order_day: row.orders for row in got.collect()} == expected
+    assert sum(expected.values()) < raw.count()
+
+
 def test_streams_read_a_replaced_file(spark, tables_dir, small_tables_dir, tmp_path):
     import shutil
 

@@ -26,7 +26,7 @@ from tidemark.plans.orders import (
 )
 from tidemark.sources.delimited import HEADER_RECORD, parse_csv_files
 from tidemark.sources.tables import table_path
-from tidemark.streaming.parts import PartTable
+from tidemark.streaming.parts import PartTable, merge_newest
 from tidemark.streaming.sources import exists, file_stream, source_generation
 from tidemark.streaming.upsert import VersionedTable, upsert_stream, version_number
 
@@ -145,34 +145,35 @@ def streaming_hourly_product_units(spark: SparkSession, tables_dir: str) -> Data
 
 
 def late_order_counts(spark: SparkSession, source: str, target: str, checkpoint: str,
-                      lateness: str = "2 days", max_files_per_trigger: int | None = None,
-                      options: dict[str, str] | None = None) -> DataFrame:
+                      lateness: str = "2 days", max_files_per_trigger: int | None = None) -> DataFrame:
     """Orders per order day, dropping orders that arrive after the watermark has passed their day.
 
-    Each order counts once (its first arrival within the watermark). Days are appended to the target
-    once the watermark closes them, so the result holds the finalised days.
+    Each order counts once (its first arrival within the watermark). The result holds closed days and, with what has
+    arrived so far, days that are still open: each micro-batch replaces the counts of the days it changes.
     """
-    schema = spark.read.options(**(options or {})).parquet(source).schema
-    stream = file_stream(spark, source, schema, max_files_per_trigger=max_files_per_trigger, options=options)
+    stream = file_stream(spark, source, _schema(spark, source), max_files_per_trigger=max_files_per_trigger)
     orders = (stream.select("salesorderkey", wall_clock_as_instant("order_date").alias("event_time"))
               .withWatermark("event_time", lateness)
               .dropDuplicatesWithinWatermark(["salesorderkey"]))
-    daily = orders.groupBy(F.window("event_time", "1 day").alias("w")).agg(F.count(F.lit(1)).alias("orders"))
+    daily = (orders.groupBy(F.window("event_time", "1 day").alias("w")).agg(F.count(F.lit(1)).alias("orders"))
+             .select(instant_utc_date(F.col("w.start")).alias("order_day"), "orders"))
     generation, checkpoint = source_generation(spark, source, checkpoint)
-    if generation:
-        # A file sink remembers the batches it holds, so each content of a single file has its own folder.
-        target = f"{target}/{generation}"
-    out = daily.select(instant_utc_date(F.col("w.start")).alias("order_day"), "orders")
-    query = (out.writeStream.outputMode("append").format("parquet").option("path", target)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
-    return _files_or_empty(spark, target, "order_day DATE, orders BIGINT")
+    # Days of a replaced file must not stay beside those of the new one.
+    table = PartTable(spark, f"{target}/{generation}" if generation else target)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_newest(batch.withColumn("batch", F.lit(batch_id)), table, batch_id, ["order_day"], "batch")
+
+    (daily.writeStream.outputMode("update").foreachBatch(merge)
+     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
+    counts = table.read()
+    return spark.createDataFrame([], "order_day DATE, orders BIGINT") if counts is None else counts.select("order_day", "orders")
 
 
 def streaming_late_order_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders per day from the order stream with a two-day watermark on the order date."""
     source = table_path(tables_dir, "sales_orders")
-    target, checkpoint = _state(spark, "late_order_drop", source)
+    target, checkpoint = _state(spark, "daily_order_counts", source)
     return late_order_counts(spark, source, target, checkpoint)
 
 
