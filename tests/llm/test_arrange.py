@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import os
 import random
+import subprocess
+import sys
 import zlib
 from collections import defaultdict
+from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -80,6 +84,51 @@ def test_sequences_hold_whole_documents_without_gaps(odd_documents, no_documents
     assert packing.packed(no_documents).count() == 0
 
 
+def test_packing_holds_little_besides_token_ids():
+    """Peak memory of a fresh process that packs 30 MB of text, above that of the text and the vocabulary."""
+    code = """if True:
+        import os, random, resource
+        import pyarrow as pa
+        from tidemark.llm import packing
+
+        random.seed(3)
+        words = ["".join(random.choices("abcdefghij", k=random.randint(1, 9))) for _ in range(20_000)]
+        texts = [" ".join(random.choices(words, k=500)) for _ in range(10_000)]
+        batch = pa.record_batch({"doc_id": pa.array(range(10_000)), "text": pa.array(texts)})
+        del texts
+        packing.Encoder(os.environ["TOKENIZER_DIR"])
+        before = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss
+        rows = list(map(len, packing.packed_batches(iter([batch]), os.environ["TOKENIZER_DIR"], 2048, 0)))
+        print(sum(rows), max(rows), (resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before) // 1024)"""
+    found = subprocess.run([sys.executable, "-c", code], cwd=Path(packing.__file__).parents[2], capture_output=True, text=True, check=True)
+    n_rows, most_at_once, megabytes = map(int, found.stdout.split())
+    assert n_rows == 10_000 and most_at_once < 2_000 and megabytes < 120
+
+
+def test_parts_and_groups_keep_every_piece(spark, monkeypatch):
+    texts = [(k, "word " * (k * 37 % 300) if k % 9 else None) for k in range(400)]
+    documents = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)
+    whole = {(row.doc_id, row.piece, row.start, bytes(row.ids)) for row in packing.packed(documents, capacity=128).collect()}
+    monkeypatch.setattr(packing, "PART_BYTES", 1000)
+    monkeypatch.setattr(packing, "GROUP_BYTES", 20_000)
+    rows = packing.packed(documents, capacity=128).collect()
+    assert len(rows) == len(whole) and {(row.doc_id, row.piece, row.start, bytes(row.ids)) for row in rows} == whole
+    filled = defaultdict(list)
+    for row in rows:
+        filled[row.sequence_id].append((row.offset, row.offset + len(row.ids) // 4))
+    for places in map(sorted, filled.values()):
+        assert [a for a, _ in places] == [0] + [b for _, b in places[:-1]] and places[-1][1] <= 128
+
+
+def test_runs_cover_all_items():
+    assert packing.runs(np.array([], np.int64), 10) == []
+    assert packing.runs(np.array([0, 0]), 10) == [(0, 2)]
+    sizes = np.array([3, 3, 3, 25, 0, 1, 9, 9])
+    found = packing.runs(sizes, 10)
+    assert [k for a, b in found for k in range(a, b)] == list(range(8))
+    assert all(sizes[a + 1:b].sum() <= 10 for a, b in found)
+
+
 def test_local_search_empties_bins():
     lengths = [7, 2, 3, 6, 2]
     better = packing.local_search([[0, 1], [3, 4], [2]], lengths, 10)

@@ -6,10 +6,11 @@ underfull sequences move a piece, or exchange one for one or two for one, where
 step adds to the sum of squared fills, so room gathers in few sequences until these are empty.
 
 Each task packs what it reads, in groups of some thousand pieces, so nothing is shuffled and memory
-does not grow with the corpus; a group wastes less than one sequence.
+does not grow with the corpus; a group wastes less than one sequence. Texts are tokenized a few
+megabytes at a time, and of a group only token ids are kept until it is packed.
 
-Tokenizing is the main cost. Byte-level BPE never merges across a space or line break, so each group
-encodes every distinct word once and looks the others up. Texts where that cannot be relied on (runs
+Tokenizing is the main cost. Byte-level BPE never merges across a space or line break, so each part
+of a group encodes every distinct word once and looks the others up. Texts where that cannot be relied on (runs
 of white space, characters outside Latin script, control marks) are encoded whole.
 
 Defined results for odd input: a null or empty text is one piece with only the end mark; texts of any
@@ -34,9 +35,11 @@ from tidemark.workers import ship_with_tasks
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
-#: Texts that are tokenized and packed together, and their bytes at most (but for one longer text).
+#: Texts that are packed together, and their bytes at most (but for one longer text).
 GROUP_ROWS = 10_000
 GROUP_BYTES = 32 << 20
+#: Bytes of text that are tokenized at once, and of token ids that are handed on at once.
+PART_BYTES = 2 << 20
 
 #: How the vocabulary splits text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -62,6 +65,8 @@ class Encoder:
         self.starts_with_space = np.zeros(len(ranks) + 1, bool)
         self.starts_with_space[[rank for token, rank in ranks.items() if token.startswith(b" ")]] = True
         self.line_break = ranks[b"\n"]
+        #: The smallest type that holds every id.
+        self.id_type = np.min_scalar_type(max(END_ID, *self.whole.get_vocab().values()))
 
     def _distinct(self, words: pa.Array) -> pa.ListArray:
         """Ids of each distinct word; a word may start with a space, or be a line break or empty."""
@@ -173,6 +178,61 @@ def local_search(bins: list[list[int]], lengths: list[int], capacity: int) -> li
     return [items for items in bins if items]
 
 
+def runs(sizes: np.ndarray, most: int) -> list[tuple[int, int]]:
+    """Ranges of neighbouring items that cover all, each of at most ``most`` in total besides its first item."""
+    window = np.cumsum(sizes, dtype=np.int64) // most
+    cuts = [0, *(np.flatnonzero(np.diff(window)) + 1).tolist(), len(sizes)]
+    return [(a, b) for a, b in zip(cuts, cuts[1:]) if a < b]
+
+
+def pieces_of(encoder: Encoder, keys: pa.Array, texts: pa.Array, capacity: int) -> tuple[pa.Array, list[tuple[int, int, np.ndarray]]]:
+    """The key of each piece, and its number, start and token ids; nothing refers to the memory of the input."""
+    owner, pieces = [], []
+    for row, found in enumerate(encoder.encode(texts)):
+        tokens = np.append(found, END_ID).astype(encoder.id_type)
+        cuts = range(len(tokens) % capacity or capacity, len(tokens), capacity)
+        for piece, (a, b) in enumerate(zip([0, *cuts], [*cuts, len(tokens)])):
+            owner.append(row)
+            pieces.append((piece, a, tokens[a:b]))
+    return keys.take(pa.array(owner, pa.int64())), pieces
+
+
+def placed(keys: pa.Array, pieces: list[tuple[int, int, np.ndarray]], capacity: int, first_sequence: int) -> Iterator[pa.RecordBatch]:
+    """Output rows of a group of pieces; returns the number after its last sequence."""
+    number, start, ids = zip(*pieces)
+    lengths = [len(tokens) for tokens in ids]
+    bins = local_search(in_order(lengths, capacity), lengths, capacity)
+    sequence, offset = np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64)
+    for which, items in enumerate(bins):
+        sequence[items] = first_sequence + which
+        offset[items] = np.cumsum([0] + [lengths[item] for item in items[:-1]])
+    for a, b in runs(4 * np.array(lengths), PART_BYTES):
+        yield pa.RecordBatch.from_arrays(
+            [keys[a:b], pa.array(number[a:b], pa.int32()), pa.array(start[a:b], pa.int64()),
+             pa.array([tokens.astype("<u4").tobytes() for tokens in ids[a:b]], pa.binary()), pa.array(sequence[a:b]), pa.array(offset[a:b])],
+            ["doc_id", "piece", "start", "ids", "sequence_id", "offset"])
+    return first_sequence + len(bins)
+
+
+def packed_batches(batches: Iterator[pa.RecordBatch], folder: str, capacity: int, sequence: int) -> Iterator[pa.RecordBatch]:
+    """Output rows for batches of keys and texts; sequences are numbered from ``sequence`` on."""
+    encoder = Encoder(folder)
+    keys, pieces, rows, size = [], [], 0, 0
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy()
+        for a, b in runs(sizes, PART_BYTES):
+            n_bytes = int(sizes[a:b].sum(dtype=np.int64))
+            if pieces and (rows + b - a > GROUP_ROWS or size + n_bytes > GROUP_BYTES):
+                sequence = yield from placed(pa.concat_arrays(keys), pieces, capacity, sequence)
+                keys, pieces, rows, size = [], [], 0, 0
+            found = pieces_of(encoder, batch.column(0)[a:b], batch.column(1)[a:b], capacity)
+            keys.append(found[0])
+            pieces += found[1]
+            rows, size = rows + b - a, size + n_bytes
+    if pieces:
+        yield from placed(pa.concat_arrays(keys), pieces, capacity, sequence)
+
+
 def packed(documents: DataFrame, tokenizer_dir: str | None = None, text: str = "text", capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """One row per piece: its place in its document and in its sequence, and its token ids.
 
@@ -181,55 +241,14 @@ def packed(documents: DataFrame, tokenizer_dir: str | None = None, text: str = "
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
 
-    def packed_group(encoder: Encoder, first_sequence: int, keys: pa.Array, texts: pa.Array) -> tuple[int, pa.RecordBatch]:
-        owner, number, start, ids = [], [], [], []
-        for row, found in enumerate(encoder.encode(texts)):
-            tokens = np.append(found, END_ID).astype("<u4")
-            cuts = range(len(tokens) % capacity or capacity, len(tokens), capacity)
-            for piece, (a, b) in enumerate(zip([0, *cuts], [*cuts, len(tokens)])):
-                owner.append(row)
-                number.append(piece)
-                start.append(a)
-                ids.append(tokens[a:b].tobytes())
-        lengths = [len(value) // 4 for value in ids]
-        bins = local_search(in_order(lengths, capacity), lengths, capacity)
-        sequence, offset = np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64)
-        for which, items in enumerate(bins):
-            sequence[items] = first_sequence + which
-            offset[items] = np.cumsum([0] + [lengths[item] for item in items[:-1]])
-        return len(bins), pa.RecordBatch.from_arrays(
-            [keys.take(pa.array(owner, pa.int64())), pa.array(number, pa.int32()), pa.array(start, pa.int64()),
-             pa.array(ids, pa.binary()), pa.array(sequence), pa.array(offset)],
-            ["doc_id", "piece", "start", "ids", "sequence_id", "offset"])
-
     def packed_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, sequence = Encoder(folder), TaskContext.get().partitionId() << 32
-        for group in grouped(batches):
-            used, rows = packed_group(encoder, sequence, group.column(0).combine_chunks(), group.column(1).combine_chunks())
-            sequence += used
-            yield rows
+        return packed_batches(batches, folder, capacity, TaskContext.get().partitionId() << 32)
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(text).cast("string").alias("text")).mapInArrow(packed_task, SCHEMA)
 
 
-def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The same rows in tables of up to ``GROUP_ROWS`` rows and about ``GROUP_BYTES`` bytes."""
-    held, rows, size = [], 0, 0
-    for batch in batches:
-        step = max(1, min(batch.num_rows, GROUP_BYTES * batch.num_rows // max(1, 4 * batch.nbytes)))
-        for at in range(0, batch.num_rows, step):
-            part = batch.slice(at, step)
-            if held and (rows + part.num_rows > GROUP_ROWS or size + part.nbytes > GROUP_BYTES):
-                yield pa.Table.from_batches(held)
-                held, rows, size = [], 0, 0
-            held.append(part)
-            rows, size = rows + part.num_rows, size + part.nbytes
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies, with a checksum of its token ids."""
     return packed(read_table(spark, tables_dir, "documents")).select(
