@@ -62,3 +62,12 @@ def spark(scratch_root: str) -> SparkSession:
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
+
+
+@pytest.fixture
+def written(spark, monkeypatch):
+    """The frames written to the checkpoint folder while a test runs."""
+    frames, frame = [], type(spark.range(1))
+    write = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda self, *args, **kwargs: frames.append(self) or write(self, *args, **kwargs))
+    return frames

Global positions: count rows where their range lies instead of moving them again

Symptom: customer_segment_migration and customer_rfm_segments shuffle every row twice for each ranking.
Evidence: the window that numbered a range asked for a hash exchange on the range number, right after the range exchange. On 0.01 GB of input customer_segment_migration wrote 72 MB of shuffle data.
Fix: each range is sorted and numbered in the partition where it already lies. Rankings with running sums keep their window.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1163 -> 1523 s, shuffle 7.53 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 6730 -> 4975 s, shuffle 45.49 -> 15.62 GB, spill 0.00 -> 0.00 GB, read 2.20 -> 2.20 GB, longest task 31 -> 23 s, peak JVM execution memory of a task 587 -> 587 MB; with hot keys, at 1 GB of input CPU 1571 -> 1284 s, shuffle 7.03 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -6,6 +6,9 @@ the per-range counts and sums (one row per range, so bounded by the partition co
 offsets that are added back. Ranges are contiguous in sort order, so this is exact. The sort key must
 be a total order (end it with a unique column) for positions to be deterministic.
 
+Positions are counted where a range lies after sorting. Only running sums need a window over the ranges, for which Spark
+moves all rows a second time.
+
 The locally numbered ranges are written once to the session's checkpoint folder: the offsets and
 the final rows both read that copy, so the input is range-partitioned exactly once and chained calls
 (several ranks of the same rows) do not re-plan each other's inputs.
@@ -38,11 +41,16 @@ def with_global_position(
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order_by).withColumn("_range", F.spark_partition_id())
 
-    local_window = Window.partitionBy("_range").orderBy(*order_by)
-    cumulative = local_window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = ranged.withColumn("_local_pos", F.row_number().over(local_window))
-    for out, src in running_sums.items():
-        local = local.withColumn(f"_local_{out}", F.sum(src).over(cumulative))
+    if running_sums:
+        local_window = Window.partitionBy("_range").orderBy(*order_by)
+        cumulative = local_window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        local = ranged.withColumn("_local_pos", F.row_number().over(local_window))
+        for out, src in running_sums.items():
+            local = local.withColumn(f"_local_{out}", F.sum(src).over(cumulative))
+    else:
+        # These ids hold the partition in their upper bits and count its rows from 0 in the lower 33.
+        local = ranged.sortWithinPartitions(*order_by).withColumn(
+            "_local_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_range").cast("long"), 33) + 1)
     settings.checkpoint_root(spark)
     local = local.checkpoint()
 
