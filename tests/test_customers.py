@@ -1,3 +1,7 @@
+import datetime as dt
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from oracle import assert_same_rows, duckdb_frame
 from pyspark.sql import functions as F
@@ -101,3 +105,30 @@ def test_identity_clusters_match_sql(spark, request, scale):
     folder = request.getfixturevalue(scale)
     assert_same_rows(customers.customer_identity_clusters(spark, folder),
                      duckdb_frame(folder, customers.CUSTOMER_IDENTITY_CLUSTERS_SQL), ["customerkey"])
+
+
+def _sales_tables(folder, orders):
+    """Made-up orders with a line each, every row delivered twice: (customer, day, price)."""
+    at = dt.datetime(2024, 8, 1)
+    order_rows = [{"salesorderkey": k, "order_number": f"SO{k}", "customerkey": who, "employeekey": 1, "salesterritorykey": 1, "channel": "web",
+                   "order_date": day and dt.datetime.fromisoformat(day), "due_date": at, "ship_date": at, "status": "shipped", "currency": "USD",
+                   "freight": 1.0, "loaded_at": at} for k, (who, day, _) in enumerate(orders)]
+    line_rows = [{"salesorderkey": k, "line_number": 1, "productkey": 1, "order_qty": 1, "unit_price": price, "unit_price_discount": None, "loaded_at": at}
+                 for k, (_, _, price) in enumerate(orders)]
+    kinds = {"order_qty": pa.int32(), "unit_price": pa.float64(), "unit_price_discount": pa.float64(), "freight": pa.float64(), "line_number": pa.int32()}
+    texts, times = {"order_number", "channel", "status", "currency"}, {"order_date", "due_date", "ship_date", "loaded_at"}
+    for name, rows in (("sales_orders", order_rows), ("sales_order_lines", line_rows)):
+        schema = pa.schema([(c, pa.string() if c in texts else pa.timestamp("us") if c in times else kinds.get(c, pa.int64())) for c in rows[0]])
+        pq.write_table(pa.Table.from_pylist(rows * 2, schema), f"{folder}/{name}.parquet")
+
+
+@pytest.mark.parametrize("count", [1, 3, 12])
+def test_segment_migration_of_few_customers(spark, tmp_path, written, count):
+    orders = [(who, f"202{2 + who % 2}-{1 + n * who % 12:02d}-{1 + who:02d}", None if who == 2 else float(who * n % 5)) for who in range(count) for n in (1, 2, 3)]
+    _sales_tables(tmp_path, [*orders, (None, "2023-01-01", 5.0), (0, None, 5.0), (1, "2019-05-01", 5.0), (0, "2024-07-01", 5.0)])
+    # Customers without any price stand before the others.
+    sql = customers.CUSTOMER_SEGMENT_MIGRATION_SQL.replace("ORDER BY monetary", "ORDER BY monetary NULLS FIRST")
+    moved = customers.customer_segment_migration(spark, str(tmp_path))
+    assert_same_rows(moved, duckdb_frame(str(tmp_path), sql), ["Month", "from_segment", "to_segment"])
+    rankings = [{c for c in frame.columns if c[0] != "_"} for frame in written if "_range" in frame.columns]
+    assert rankings == [{"Month", "customerkey", measure} for measure in ("last_order", "frequency", "monetary")]
