@@ -28,6 +28,31 @@ def test_matches_sql(spark, request, scale, job, sql, keys):
     assert_same_rows(job(spark, folder), expected, keys)
 
 
+def test_purchase_sequences_read_purchases_once(spark, tmp_path):
+    # made-up purchases on few days: products bought again, twice on a day, and without a date
+    draw = random.Random(5)
+    rows = [(draw.randrange(30), draw.randrange(4), draw.choice([None, *range(1, 9)])) for _ in range(400)] + [(40, 9, None), (41, 9, None)]
+    days = [(who, product, day and dt.datetime(2024, 1, day)) for who, product, day in rows]
+    spark.createDataFrame(days * 2, "customerkey long, productkey long, order_date timestamp_ntz").write.parquet(f"{tmp_path}/purchases")
+    bought = {(who, product): sorted({d for w, p, d in rows if (w, p) == (who, product) and d}) for who, product, _ in rows}
+    customers = {who for who, _ in bought}
+
+    def followers(*products):
+        # After each product, go on from the earliest day on which it could be bought.
+        day = dict.fromkeys(customers, 0)
+        for product in products:
+            day = {who: later[0] for who, since in day.items() if (later := [d for d in bought.get((who, product), []) if d > since])}
+        return len(day)
+
+    buyers = {p: len({who for who, product in bought if product == p}) for _, p in bought}
+    enough = lambda n: n >= 2 and n * 2 >= len(customers)
+    pairs = {(p, q, None): (n, n / buyers[p]) for p in buyers for q in buyers if enough(buyers[p]) and enough(buyers[q]) and enough(n := followers(p, q))}
+    triples = {(p, q, r): (n, n / pairs[p, q, None][0]) for p, q, _ in pairs for r in buyers if (q, r, None) in pairs and enough(n := followers(p, q, r))}
+    found = patterns.purchase_sequences_of(spark.read.parquet(f"{tmp_path}/purchases"), customers_per_follower=2)
+    assert triples and {tuple(r)[:3]: tuple(r)[3:] for r in found.collect()} == pairs | triples
+    assert "parquet" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_reconciled_values_are_the_least_squares_solution(spark):
     draw = random.Random(2)
     month = dt.date(2024, 1, 1)

product_purchase_sequences: derive the purchases once, and look up only repeat purchases

Symptom: product_purchase_sequences writes seven times its input to shuffle files.
Evidence: the sales fact was derived twice, all products of a customer were dealt out by product for joins that then turned into broadcasts, and every pair of products went through a window with all purchases: 520 MB of shuffle data and 5.9 million rows read on 0.07 GB of input.
Fix: purchases are written once with the first and last date of each customer and product. The products that enough customers bought are broadcast; as each needs its share of all customers, they don't become more with them. Only pairs whose second product was also bought before the first still go through the window.
Effect: at 1 GB of input CPU 1268 -> 1029 s, shuffle 5.14 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.33 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 403 -> 369 MB; at 6 GB of input CPU 5404 -> 3425 s, shuffle 31.35 -> 16.35 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 2.00 GB, longest task 27 -> 17 s, peak JVM execution memory of a task 671 -> 504 MB; with hot keys, at 1 GB of input CPU 1086 -> 794 s, shuffle 4.35 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.33 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 403 -> 336 MB.

@@ -75,26 +75,32 @@ def purchase_sequences_of(purchases: DataFrame, customers_per_follower: int = CU
     is only extended while enough customers follow it.
     """
     settings.checkpoint_root(purchases.sparkSession)
-    bought = purchases.select("customerkey", "productkey", "order_date").distinct()
-    spans = bought.groupBy("customerkey", "productkey").agg(F.min("order_date").alias("first"), F.max("order_date").alias("last")).checkpoint()
+    by_date = Window.partitionBy("customerkey", "productkey").orderBy("order_date")
+    all_dates = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bought = purchases.select("customerkey", "productkey", "order_date", F.row_number().over(by_date).alias("nth"),
+                              F.min("order_date").over(all_dates).alias("first"), F.max("order_date").over(all_dates).alias("last")).checkpoint()
+    spans = bought.where("nth = 1").select("customerkey", "productkey", "first", "last")
     n_customers = spans.agg(F.count_distinct("customerkey")).first()[0]
     enough = (F.col("customers") >= 2) & (F.col("customers") * customers_per_follower >= n_customers)
     singles = spans.groupBy(F.col("productkey").alias("p1")).agg(F.count("*").alias("customers")).where(enough).checkpoint()
-    spans = spans.join(singles, spans.productkey == singles.p1, "left_semi")
-    last = lambda name: spans.select("customerkey", F.col("productkey").alias(name), "last")
+    # Each of these products has its share of all customers, so more customers don't make them more.
+    spans = spans.join(F.broadcast(singles), spans.productkey == singles.p1, "left_semi")
 
     followed = (spans.select("customerkey", F.col("productkey").alias("p1"), F.col("first").alias("done"))
-                .join(last("p2"), "customerkey").where("last > done").select("customerkey", "p1", "p2", "done"))
+                .join(spans.withColumnRenamed("productkey", "p2"), "customerkey").where("last > done"))
     pairs = followed.groupBy("p1", "p2").agg(F.count("*").alias("customers")).where(enough).checkpoint()
     followed = followed.join(pairs, ["p1", "p2"], "left_semi")
-    # When was the second product first bought after the first? Read backwards, it is the last purchase seen.
-    events = (followed.select("customerkey", "p2", F.col("done").alias("at"), "p1", F.lit(None).cast(bought.schema["order_date"].dataType).alias("bought"))
-              .unionByName(bought.join(pairs.select(F.col("p2").alias("productkey")).distinct(), "productkey", "left_semi")
+    # When was the second product first bought after the first? At its first purchase, if that came later.
+    at_first = followed.where("first > done").select("customerkey", "p1", "p2", F.col("first").alias("done"))
+    # Else at the next one: read backwards, the last purchase seen.
+    events = (followed.where("first <= done")
+              .select("customerkey", "p2", F.col("done").alias("at"), "p1", F.lit(None).cast(bought.schema["order_date"].dataType).alias("bought"))
+              .unionByName(bought.where("order_date > first").join(F.broadcast(singles), bought.productkey == singles.p1, "left_semi")
                            .select("customerkey", F.col("productkey").alias("p2"), F.col("order_date").alias("at"),
                                    F.lit(None).cast("long").alias("p1"), F.col("order_date").alias("bought"))))
     back = Window.partitionBy("customerkey", "p2").orderBy(F.desc("at"), F.col("bought").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
-    complete = events.withColumn("done", F.last("bought", ignorenulls=True).over(back)).where("p1 IS NOT NULL")
-    triples = (complete.join(last("p3"), "customerkey").where("last > done")
+    later = events.withColumn("done", F.last("bought", ignorenulls=True).over(back)).where("p1 IS NOT NULL").select("customerkey", "p1", "p2", "done")
+    triples = (at_first.unionByName(later).join(spans.select("customerkey", F.col("productkey").alias("p3"), "last"), "customerkey").where("last > done")
                .join(pairs.select(F.col("p1").alias("p2"), F.col("p2").alias("p3")), ["p2", "p3"], "left_semi")
                .groupBy("p1", "p2", "p3").agg(F.count("*").alias("customers")).where(enough))
     share = (F.col("customers") / F.col("all")).alias("continued")
