sales_data_quality_report: count all checks of a table in one pass

Symptom: sales_data_quality_report reads the order lines six times and the orders four times.
Evidence: each check was a query of its own with other columns, so Spark could not share their scans and distinct rows: 17.6 million rows read and 306 MB of shuffle data on 0.10 GB of input.
Fix: the distinct rows of a table carry a counter for each check. Orders and lines, and orders and customers, meet as sums per key in one aggregate instead of anti-joins. Only the current version of each order needs a second scan.
Effect: at 1 GB of input CPU 694 -> 513 s, shuffle 3.10 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 1.27 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 268 -> 571 MB; at 6 GB of input CPU 2404 -> 1978 s, shuffle 18.87 -> 13.99 GB, spill 0.45 -> 0.00 GB, read 21.47 -> 7.60 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 671 -> 571 MB; with hot keys, at 1 GB of input CPU 667 -> 537 s, shuffle 3.08 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 1.26 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 268 -> 571 MB.

@@ -1,10 +1,10 @@
 """Data-quality counters for the sales source tables, one number per named check.
 
-Every check is one aggregate: "rows minus distinct rows" is the sum of (copies - 1) over distinct
-rows, "distinct rows minus distinct keys" the sum of (versions - 1) over keys, and the rest are
-counts of offending rows (anti-joins against key sets for the referential checks). The eleven
-one-row results are unioned into one small frame. Duplicates are counted over whole rows, not keys,
-so a load that breaks the "copies are identical" rule shows up here instead of being hidden.
+Each table is counted in one pass for all of its checks; only the current version of each order needs a second look at the
+orders. Repeated rows collapse to distinct ones with their number of copies. Tables that refer to each other meet as counts
+per key, not in a join, so an order with very many lines or a customer with very many orders is spread over tasks.
+Duplicates are counted over whole rows, not keys, so a load that breaks the "copies are identical" rule shows up here
+instead of being hidden.
 """
 
 from __future__ import annotations
@@ -22,10 +22,10 @@ CHECKS = (
 )
 
 
-def _check(name: str, df: DataFrame, value: Column | None = None) -> DataFrame:
-    """One row ``(check, violations)``: ``value`` aggregated over ``df``, or its row count."""
-    agg = F.count(F.lit(1)) if value is None else F.coalesce(F.sum(value), F.lit(0))
-    return df.agg(agg.cast("bigint").alias("violations")).select(F.lit(name).alias("check"), "violations")
+def _check(df: DataFrame, **values: Column) -> DataFrame:
+    """A row ``(check, violations)`` for each name: its value summed up over ``df``."""
+    sums = df.agg(*[F.coalesce(F.sum(value), F.lit(0)).cast("bigint").alias(name) for name, value in values.items()])
+    return sums.unpivot([], list(values), "check", "violations")
 
 
 def _copies(df: DataFrame) -> DataFrame:
@@ -33,39 +33,42 @@ def _copies(df: DataFrame) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
 
 
+def _sums(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """One row per ``key`` of either table with the sums of all other columns, null for the table that lacks it."""
+    both = left.unionByName(right, allowMissingColumns=True)
+    return both.groupBy(key).agg(*[F.sum(c).alias(c) for c in both.columns if c != key])
+
+
 def sales_data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of the known defects of the sales sources; all eleven checks always appear."""
     t = Tables(spark, tables_dir)
     orders, lines = t.sales_orders, t.sales_order_lines
-    order_copies = _copies(orders)
-    line_copies = _copies(lines)
-    distinct_lines = line_copies.drop("_n")
-    versions = order_copies.groupBy("salesorderkey").agg(F.count(F.lit(1)).alias("_v"))
-    current = current_orders_of(orders)
-    snapshots = t.inventory_snapshots.distinct()
-
-    parts = [
-        _check("order_rows_repeated", order_copies, F.col("_n") - 1),
-        _check("order_versions_superseded", versions, F.col("_v") - 1),
-        _check("line_rows_repeated", line_copies, F.col("_n") - 1),
-        _check("lines_without_order",
-               distinct_lines.join(orders.select("salesorderkey"), "salesorderkey", "left_anti")),
-        _check("lines_null_product", distinct_lines.where(F.col("productkey").isNull())),
-        _check("lines_unknown_product",
-               distinct_lines.where(F.col("productkey").isNotNull())
-               .join(t.products.select("productkey"), "productkey", "left_anti")),
-        _check("lines_null_qty", distinct_lines.where(F.col("order_qty").isNull())),
-        _check("lines_negative_qty", distinct_lines.where(F.col("order_qty") < 0)),
-        _check("orders_null_customer", current.where(F.col("customerkey").isNull())),
-        _check("orders_unknown_customer",
-               current.where(F.col("customerkey").isNotNull())
-               .join(t.customer_accounts.select("customerkey"), "customerkey", "left_anti")),
-        _check("snapshots_negative_on_hand", snapshots.where(F.col("units_on_hand") < 0)),
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    order, product, customer, qty = F.col("salesorderkey"), F.col("productkey"), F.col("customerkey"), F.col("order_qty")
+    catalog = t.products.select("productkey").distinct().withColumn("known", F.lit(True))
+
+    order_counts = _copies(orders).select(order, F.lit(1).alias("versions"), (F.col("_n") - 1).alias("order_rows_repeated"))
+    line_counts = _copies(lines).join(catalog, "productkey", "left").select(
+        order,
+        F.lit(1).alias("lines"),
+        (F.col("_n") - 1).alias("line_rows_repeated"),
+        product.isNull().cast("int").alias("lines_null_product"),
+        (product.isNotNull() & F.col("known").isNull()).cast("int").alias("lines_unknown_product"),
+        qty.isNull().cast("int").alias("lines_null_qty"),
+        (qty < 0).cast("int").alias("lines_negative_qty"),
+    )
+    by_order = _sums(order_counts, line_counts, "salesorderkey")
+    by_customer = _sums(current_orders_of(orders).select(customer, F.lit(1).alias("orders")),
+                        t.customer_accounts.select(customer, F.lit(1).alias("accounts")), "customerkey")
+    return (
+        _check(by_order,
+               order_versions_superseded=F.col("versions") - 1,
+               lines_without_order=F.when(F.col("versions").isNull() | order.isNull(), F.col("lines")),
+               **{name: F.col(name) for name in CHECKS if name in by_order.columns})
+        .unionByName(_check(by_customer,
+                            orders_null_customer=F.when(customer.isNull(), F.col("orders")),
+                            orders_unknown_customer=F.when(customer.isNotNull() & F.col("accounts").isNull(), F.col("orders"))))
+        .unionByName(_check(t.inventory_snapshots.distinct(), snapshots_negative_on_hand=(F.col("units_on_hand") < 0).cast("int")))
+    )
 
 
 SALES_DATA_QUALITY_REPORT_SQL = f"""
